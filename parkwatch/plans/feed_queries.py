@@ -76,3 +76,16 @@ def backfill_ticket_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Transport.files(f"{root}/topic")
     jobs.backfill_ticket_csv(load(spark, tables_dir, TICKET_LINES), topic, f"{root}/quarantine")
     return jobs.published_lines(read_topics(spark, topic, [TICKET_TOPIC], with_headers=True))
+
+
+# Recipient of alert notifications in the outbox.
+DEFAULT_RECIPIENT = "alerts@parkwatch.invalid"
+
+
+def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole flow from both CSV feeds and return the four reports."""
+    from parkwatch.plans.end_to_end import run_csv_to_reports
+
+    outputs = run_csv_to_reports(spark, load(spark, tables_dir, DRONE_LINES), load(spark, tables_dir, TICKET_LINES),
+                                 work_dir(spark, "csv-to-reports"), DEFAULT_RECIPIENT)
+    return jobs.read_violation_reports(spark, outputs.reports)

@@ -19,7 +19,7 @@ from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, publi
 QUARANTINE_COLUMNS = ["feed", "file", "line_no", "line"]
 
 
-def _line_headers() -> F.Column:
+def line_headers() -> F.Column:
     """Record headers naming the source file and line of a published message."""
     return F.array(
         F.struct(F.lit("file").alias("key"), F.col("file").cast("binary").alias("value")),
@@ -39,7 +39,7 @@ def ingest_drone_csv(lines: DataFrame, transport: Transport, quarantine_path: st
     try:
         tables.write_table(ingest.rejected_lines(bound, "drone"), quarantine_path)
         payloads = ingest.drone_payloads(ingest.drone_messages(bound))
-        publish(payloads.withColumn("headers", _line_headers()), transport, topic)
+        publish(payloads.withColumn("headers", line_headers()), transport, topic)
     finally:
         bound.unpersist()
 
@@ -52,7 +52,7 @@ def backfill_ticket_csv(lines: DataFrame, transport: Transport, quarantine_path:
     try:
         tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
         payloads = ingest.ticket_payloads(ingest.ticket_messages(bound))
-        publish(payloads.withColumn("headers", _line_headers()), transport, topic)
+        publish(payloads.withColumn("headers", line_headers()), transport, topic)
     finally:
         bound.unpersist()
 
@@ -124,3 +124,37 @@ def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:
 def publish_messages(messages: DataFrame, transport: Transport, topic: str) -> None:
     """Publish each message row as a compact JSON record; null fields are omitted."""
     publish(messages.select(encode_message().alias("value")), transport, topic)
+
+
+TICKET_KEY = ["file", "line_no"]
+
+
+def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Merge accepted ticket lines into a table keyed by (file, line_no).
+
+    The table is partitioned by source file. Only the files present in
+    ``lines`` are rewritten: their stored rows whose key is not re-sent are
+    kept, re-sent keys are replaced, and other files' partitions are left
+    untouched, so re-sending or re-running a file adds nothing twice. The
+    merged rows are checkpointed before the partitions they came from are
+    overwritten.
+    """
+    require_headers(lines, "ticket", TICKET_REQUIRED)
+    bound = ingest.bind_ticket_lines(lines)
+    tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
+    incoming = ingest.ticket_messages(bound).select(*TICKET_KEY, "location", "time", "violationCode")
+    try:
+        stored = spark.read.parquet(table_path)
+    except Exception:
+        stored = None
+    if stored is not None:
+        touched = incoming.select("file").distinct()
+        kept = (stored.join(touched, "file", "left_semi")
+                .join(incoming.select(*TICKET_KEY), TICKET_KEY, "left_anti"))
+        incoming = incoming.unionByName(kept.select(*incoming.columns)).checkpoint()
+    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file").parquet(table_path))
+
+
+def read_ticket_messages(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*TICKET_KEY, "location", "time", "violationCode")

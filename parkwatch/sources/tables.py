@@ -59,10 +59,16 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_table(df, path, fmt="csv", mode=mode, options=REPORT_CSV_OPTIONS)
 
 
+# Reading back, an unquoted empty field is null and a quoted one ("") the
+# empty string. The reader maps unquoted empty fields to its null marker, so
+# the marker must be a text no report key can hold for the two to differ.
+REPORT_CSV_READ_OPTIONS = dict(REPORT_CSV_OPTIONS, nullValue="\u0000")
+
+
 def read_report_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headerless report folder back with every column as text."""
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**REPORT_CSV_READ_OPTIONS).csv(path)
 
 
 def preview(df: DataFrame, rows: int = 20) -> None:

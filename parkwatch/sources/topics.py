@@ -110,19 +110,26 @@ def read_topics(spark: SparkSession, transport: Transport, topics: list[str],
 
 def stream_topics(spark: SparkSession, transport: Transport, topics: list[str],
                   max_files_per_trigger: int | None = None,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming read of ``topics`` from their earliest records.
-
-    For overlapping dumps, repeated copies of a record are dropped with state
-    that is bounded by the watermark on the record timestamp.
+                  lateness: str = DEFAULT_LATENESS, exact_copies: bool = False) -> DataFrame:
+    """Streaming read of ``topics`` from their earliest records, with a watermark.
+
+    For overlapping dumps, copies of a record are dropped. With
+    ``exact_copies`` the state remembers every record key, so a copy is
+    caught however late it comes; archives use this, as they must never lose
+    a record. Otherwise the state is bounded by the watermark on the record
+    timestamp, which windowed analytics need.
     """
     if transport.kind == "kafka":
-        return _kafka_reader(spark.readStream, transport, topics, streaming=True)
+        records = _kafka_reader(spark.readStream, transport, topics, streaming=True)
+        return records.withWatermark("timestamp", lateness)
     reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.options(**transport.options).parquet(transport.location)
-    records = records.where(F.col("topic").isin(topics)).withWatermark("timestamp", lateness)
+    records = records.where(F.col("topic").isin(topics))
+    if transport.overlapping and exact_copies:
+        return records.dropDuplicates(RECORD_KEY).withWatermark("timestamp", lateness)
+    records = records.withWatermark("timestamp", lateness)
     return records.dropDuplicatesWithinWatermark(RECORD_KEY) if transport.overlapping else records
 
 
