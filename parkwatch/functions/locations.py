@@ -13,13 +13,19 @@ number of spellings rather than rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks carry this module's Python code with them, so executors run it
+# without an installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Final street-type words and their abbreviations.
 STREET_TYPE_ABBREVIATIONS = {
     "street": "st",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from parkwatch.functions.dates import DAY_FIRST, parse_date
 from parkwatch.operators.joins import join_dimension
 
-# Relative standard error of the distinct-count sketches. At 0.5% a 2% error
-# is four standard errors away.
-DISTINCT_RSD = 0.005
+# Relative standard error of the distinct-count sketches. At 1% a 2% error
+# is two standard errors away, and small counts are near exact.
+DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -16,13 +16,19 @@ timeout drops a quiet bucket, so state stays bounded in time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Tasks carry this module's Python code with them, so executors run it
+# without an installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RETRY_WINDOW_MS = 10 * 60 * 1000
 DEFAULT_BUCKETS = 256
 

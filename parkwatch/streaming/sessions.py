@@ -12,15 +12,21 @@ session per drone, closed by an event-time timeout.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parkwatch.functions.messages import decode_payload, is_alert, payload_text
 
+# Tasks carry this module's Python code with them, so executors run it
+# without an installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GAP_US = 30 * 60 * 1_000_000
 
 SESSION_SCHEMA = ("droneID string, session_start timestamp, session_end timestamp, "
