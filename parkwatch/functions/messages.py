@@ -79,11 +79,12 @@ def payload_members(text: Column | str) -> Column:
 def is_alert(code: Column | str = "violationCode") -> Column:
     """True when the violation code is exactly the text ``00``.
 
-    ``0``, `` 00`` and null are not alerts. The comparison is between strings,
-    never numbers, so ``'00' = 0`` style coercion cannot happen.
+    ``0``, `` 00`` and ``000`` are not alerts; a null code gives null, which
+    a filter treats as false. The plain string equality lets Parquet scans
+    skip row groups, and no ``'00' = 0`` style number coercion can happen.
     """
     code = F.col(code) if isinstance(code, str) else code
-    return F.coalesce(code == F.lit(ALERT_CODE), F.lit(False))
+    return code == F.lit(ALERT_CODE)
 
 
 def all_fields_null(fields: list[str] | None = None) -> Column:

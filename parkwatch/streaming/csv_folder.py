@@ -61,12 +61,18 @@ def publish_batch(lines: DataFrame, topic_path: str, quarantine_path: str, rejec
 def start_csv_folder_ingest(spark: SparkSession, landing: str, topic_path: str, quarantine_path: str,
                             rejected_headers_path: str, checkpoint: str, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start watching ``landing`` (searched recursively) for new CSV files."""
+    """Start watching ``landing`` (searched recursively) for new CSV files.
+
+    The landing folder is created when it does not exist yet.
+    """
+    jvm = spark.sparkContext._jvm
+    landing_path = jvm.org.apache.hadoop.fs.Path(landing)
+    landing_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(landing_path)
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    landing_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing).toUri().toString()
+    landing_uri = landing_path.toUri().toString()
     if landing_uri.startswith("/"):
         landing_uri = "file:" + landing_uri
 

@@ -69,7 +69,7 @@ def drone_sessions(records: DataFrame) -> DataFrame:
     """Session rows per drone; ``records`` must carry a watermark on ``timestamp``."""
     message = decode_payload(payload_text("value"))
     rows = records.select(message["droneID"].alias("droneID"), F.unix_micros("timestamp").alias("ts"),
-                          is_alert(message["violationCode"]).cast("int").alias("alert"), "timestamp")
+                          F.coalesce(is_alert(message["violationCode"]), F.lit(False)).cast("int").alias("alert"), "timestamp")
     rows = rows.where(F.col("droneID").isNotNull())
     return rows.groupBy("droneID").applyInPandasWithState(
         _sessionize, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)

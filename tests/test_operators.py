@@ -144,7 +144,8 @@ def test_encode_omits_nulls_and_keeps_empty_and_null_text(spark):
 
 def test_alert_filter_is_exact_text(spark):
     df = spark.createDataFrame([("00",), ("0",), (" 00",), ("000",), (None,)], "violationCode string")
-    assert [r.a for r in df.select(is_alert().alias("a")).collect()] == [True, False, False, False, False]
+    assert [bool(r.a) for r in df.select(is_alert().alias("a")).collect()] == [True, False, False, False, False]
+    assert df.where(is_alert()).count() == 1
 
 
 def test_dates_parse_per_feed_order(spark):
