@@ -24,9 +24,10 @@ def _col(c: Column | str) -> Column:
 
 
 def _parts(text: Column, order: str) -> tuple[Column, Column, Column]:
-    first = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    second = F.regexp_extract(text, DATE_TEXT_PATTERN, 2)
-    year = F.regexp_extract(text, DATE_TEXT_PATTERN, 3)
+    """Day, month and year of ``d/m/y`` or ``m/d/y`` text as nullable ints."""
+    parts = F.split(text, "/")
+    first, second = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
     if order == DAY_FIRST:
         return first, second, year
     if order == MONTH_FIRST:
@@ -38,20 +39,25 @@ def parse_date(text: Column | str, order: str) -> Column:
     """The calendar day named by ``text`` in the given order, else null.
 
     Null is returned when the text is null, does not match the strict
-    pattern, or names no real day such as ``31/02/2022``.
+    pattern, or names no real day such as ``31/02/2022``. The day is built
+    with date arithmetic from the first of its month, clamped so that no
+    input can raise an error; Catalyst may evaluate shared subexpressions
+    outside the guarding ``CASE``, so nothing here may fail on bad text.
     """
     text = _col(text)
     day, month, year = _parts(text, order)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    matched = text.rlike(DATE_TEXT_PATTERN) & (year != F.lit("0000"))
-    return F.when(matched, F.try_to_date(iso, "yyyy-MM-dd"))
+    safe_year = F.greatest(F.coalesce(year, F.lit(1)), F.lit(1))
+    safe_month = F.least(F.greatest(F.coalesce(month, F.lit(1)), F.lit(1)), F.lit(12))
+    first_of_month = F.make_date(safe_year, safe_month, F.lit(1))
+    valid = (text.rlike(DATE_TEXT_PATTERN) & (year >= 1) & month.between(1, 12) & (day >= 1)
+             & (day <= F.dayofmonth(F.last_day(first_of_month))))
+    return F.when(valid, F.date_add(first_of_month, day - 1))
 
 
 def is_padded_date(text: Column | str, order: str) -> Column:
-    """True when the valid date text has two-digit day and month."""
+    """True when the text is a valid date written with two-digit day and month."""
     text = _col(text)
-    day, month, _ = _parts(text, order)
-    return parse_date(text, order).isNotNull() & (F.length(day) == 2) & (F.length(month) == 2)
+    return parse_date(text, order).isNotNull() & text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
 
 
 def message_date(time: Column | str = "time", drone_id: Column | str = "droneID") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwatch.functions.messages import is_alert
-from parkwatch.operators import calendar, drones, places, quality, reports, sketches
+from parkwatch.operators import calendar, drones, models, places, quality, reports, sketches
 from parkwatch.plans.catalog import archive
 
 
@@ -170,3 +170,18 @@ def heavy_hitter_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_sample_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.stratified_sample_per_code(archive(spark, tables_dir))
+
+
+def alert_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert probability of later drone reports, from a model of earlier ones."""
+    return models.alert_likelihood(archive(spark, tables_dir))
+
+
+def code_from_location_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely violation code per normalised location and weekday."""
+    return models.code_classifier(archive(spark, tables_dir))
+
+
+def daily_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily violations per code, as seasonal weekday averages."""
+    return models.daily_forecast(archive(spark, tables_dir))
