@@ -31,7 +31,9 @@ def test_report_counts_scan_the_archive_once(spark, sf001):
 
 def test_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(archive_queries.filter_alerts(spark, sf001))
-    assert "PushedFilters: [IsNotNull(droneID), IsNotNull(violationCode), EqualTo(violationCode,00)]" in plan
+    pushed = plan[plan.index("PushedFilters: ["):].split("]", 1)[0]
+    for part in ("IsNotNull(droneID)", "IsNotNull(violationCode)", "EqualTo(violationCode,00)"):
+        assert part in pushed
 
 
 def test_feed_binding_broadcasts_the_small_header_table(spark, sf001):
