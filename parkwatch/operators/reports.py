@@ -71,9 +71,12 @@ def grouped_counts(messages: DataFrame) -> DataFrame:
         "count")
 
 
-def report_rows(messages: DataFrame) -> dict[str, DataFrame]:
-    """The four reports as ``report -> DataFrame`` of that report's columns."""
-    counts = grouped_counts(messages).persist()
+def report_rows(counts: DataFrame) -> dict[str, DataFrame]:
+    """The four reports, from :func:`grouped_counts`, as ``report -> DataFrame``.
+
+    Persist ``counts`` when several reports are computed from it, so the
+    archive is aggregated once.
+    """
     out = {}
     for name, (key, count_col, k) in REPORTS.items():
         dim = counts.where(F.col("dim") == key).select(F.col("key").alias(key), F.col("count").alias(count_col))

@@ -76,14 +76,17 @@ def write_violation_reports(spark: SparkSession, archive_path: str, output_path:
     Returns report name to folder.
     """
     messages = tables.read_archive(spark, archive_path, recursive=True)
-    built = reports.report_rows(messages)
-    folders = {}
-    for name, df in built.items():
-        folder = f"{output_path.rstrip('/')}/{name}"
-        tables.write_report_csv(df, folder, mode=mode)
-        folders[name] = folder
-        if preview and name != "violPerDate":
-            tables.preview(df)
+    counts = reports.grouped_counts(messages).persist()
+    try:
+        folders = {}
+        for name, df in reports.report_rows(counts).items():
+            folder = f"{output_path.rstrip('/')}/{name}"
+            tables.write_report_csv(df, folder, mode=mode)
+            folders[name] = folder
+            if preview and name != "violPerDate":
+                tables.preview(df)
+    finally:
+        counts.unpersist()
     return folders
 
 

@@ -27,6 +27,22 @@ DRONE_CUTOFF = "imageCode"
 TICKET_CUTOFF = "Street Name"
 
 
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Lines of every CSV file under ``path``: ``file, line_no, line``.
+
+    Each file is read whole, since its header line must travel with its rows
+    and line numbers start again in every file; feed exports are files of a
+    few megabytes, each one read by one task. ``file`` is the full path. A
+    final line feed ends the last line; a carriage return before it stays on
+    the line, where the parsers remove it.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))
+    lines = F.split(F.regexp_replace("text", "\n$", ""), "\n")
+    return files.select("file", F.posexplode(lines).alias("pos", "line")).select(
+        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 class MissingColumnsError(ValueError):
     """A feed file's header lacks a required column; nothing was ingested."""
 
