@@ -48,6 +48,8 @@ TOPIC_RECORD_WITH_HEADERS_SCHEMA = T.StructType(
     TOPIC_RECORD_SCHEMA.fields + [T.StructField("headers", HEADERS_TYPE, True)])
 
 MAX_RECORDS_PER_TRIGGER = 6000
+# A file topic bounds each micro-batch by files instead of records.
+MAX_FILES_PER_TRIGGER = 100
 
 # Record timestamps are producer create times and are not monotone within a
 # partition; the stream tolerates this much disorder before state is dropped.
@@ -62,14 +64,23 @@ class Transport:
     location: str
     options: dict[str, str] = field(default_factory=dict)
     overlapping: bool = False
+    copy_horizon: str | None = None
 
     @staticmethod
     def kafka(bootstrap_servers: str, **options: str) -> "Transport":
         return Transport("kafka", bootstrap_servers, dict(options))
 
     @staticmethod
-    def files(path: str, overlapping: bool = False, **options: str) -> "Transport":
-        return Transport("files", path, dict(options), overlapping)
+    def files(path: str, overlapping: bool = False, copy_horizon: str | None = None,
+              **options: str) -> "Transport":
+        """A folder of record files.
+
+        ``overlapping`` marks dumps that may repeat a record. ``copy_horizon``
+        (such as ``"2 days"``) promises that a copy arrives within that much
+        record time of the original, which lets even archives keep copy
+        state bounded; without it archives remember every record key.
+        """
+        return Transport("files", path, dict(options), overlapping, copy_horizon)
 
 
 def _kafka_reader(reader, transport: Transport, topics: list[str], streaming: bool):
@@ -116,18 +127,21 @@ def stream_topics(spark: SparkSession, transport: Transport, topics: list[str],
     For overlapping dumps, copies of a record are dropped. With
     ``exact_copies`` the state remembers every record key, so a copy is
     caught however late it comes; archives use this, as they must never lose
-    a record. Otherwise the state is bounded by the watermark on the record
-    timestamp, which windowed analytics need.
+    a record, unless the transport promises a copy horizon. Otherwise the
+    state is bounded by the watermark on the record timestamp, which windowed
+    analytics need.
     """
     if transport.kind == "kafka":
         records = _kafka_reader(spark.readStream, transport, topics, streaming=True)
         return records.withWatermark("timestamp", lateness)
-    reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER)))
     records = reader.options(**transport.options).parquet(transport.location)
     records = records.where(F.col("topic").isin(topics))
     if transport.overlapping and exact_copies:
+        if transport.copy_horizon:
+            return (records.withWatermark("timestamp", transport.copy_horizon)
+                    .dropDuplicatesWithinWatermark(RECORD_KEY))
         return records.dropDuplicates(RECORD_KEY).withWatermark("timestamp", lateness)
     records = records.withWatermark("timestamp", lateness)
     return records.dropDuplicatesWithinWatermark(RECORD_KEY) if transport.overlapping else records

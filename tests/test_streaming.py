@@ -128,3 +128,15 @@ def test_alert_router_keeps_exact_code_only(spark, sf0001):
         (F.col("topic") == "drone-messages") & (F.col("violationCode") == "00"))
     back = routed.select(F.from_json("value", MESSAGE_SCHEMA).alias("m")).select("m.*")
     assert spark_bag(back) == spark_bag(decoded.select(*MESSAGE_FIELDS))
+
+
+def test_bounded_copy_horizon_archives_the_same_records(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="horizon-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    dump = records(spark, sf0001, TOPIC_RECORDS)
+    topic_dir = os.path.join(root, "topic")
+    dump.write.parquet(topic_dir)
+    transport = Transport.files(topic_dir, overlapping=True, copy_horizon="1 day")
+    paths = StreamPaths(os.path.join(root, "archive"), os.path.join(root, "checkpoint"))
+    run_to_end(archive.start_unified_archive(spark, transport, paths))
+    got = spark_bag(spark.read.schema(MESSAGE_SCHEMA).parquet(paths.output))
+    assert got == spark_bag(rec.decode_records(dump).select(*MESSAGE_FIELDS))
