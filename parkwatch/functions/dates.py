@@ -81,3 +81,14 @@ def utc_hour(ts: Column | str) -> Column:
     """A timestamp truncated to its UTC hour, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def valid_date_group(date: Column | str, measure: Column | str) -> Column:
+    """Filter for aggregated rows: the group's date is valid and ``measure`` is set.
+
+    Written as one predicate over both columns so that Catalyst cannot push
+    the date test below the aggregation, where it would parse every row's
+    date a second time.
+    """
+    date, measure = _col(date), _col(measure)
+    return F.when(measure.isNotNull(), date).isNotNull()

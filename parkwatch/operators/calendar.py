@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.dates import feed_of, message_date
+from parkwatch.functions.dates import feed_of, message_date, valid_date_group
 from parkwatch.operators.ranking import top_k_per_group
 
 
@@ -20,9 +20,17 @@ def with_typed_date(messages: DataFrame, name: str = "date") -> DataFrame:
     return messages.withColumn(name, message_date())
 
 
-def dated_violations(messages: DataFrame) -> DataFrame:
-    """Messages with a non-null code and a valid typed date, with ``date``."""
-    return with_typed_date(messages).where(F.col("violationCode").isNotNull() & F.col("date").isNotNull())
+def daily_by(messages: DataFrame, *keys) -> DataFrame:
+    """``date, <keys>, violations`` for each valid date and key with a violation.
+
+    The date is parsed once per row inside the aggregation; filtering on it
+    before aggregating would make Catalyst parse it again in the filter.
+    Rows with a null code add nothing, and groups of invalid dates or without
+    violations are dropped after the aggregation, on one row per group.
+    """
+    counts = messages.groupBy(message_date().alias("date"), *keys).agg(
+        F.count("violationCode").alias("violations"))
+    return counts.where(valid_date_group("date", F.when(F.col("violations") > 0, F.col("violations"))))
 
 
 def violations_per_typed_day(messages: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def violations_per_typed_day(messages: DataFrame) -> DataFrame:
 
 def daily_counts(messages: DataFrame) -> DataFrame:
     """``date, violations`` for days that have at least one violation."""
-    return dated_violations(messages).groupBy("date").agg(F.count(F.lit(1)).alias("violations"))
+    return daily_by(messages)
 
 
 def top_typed_days(messages: DataFrame, k: int = 10) -> DataFrame:
@@ -89,8 +97,7 @@ def anomalous_days(messages: DataFrame, history: int = 28, sigmas: float = 3.0)
 
 def day_over_day_code_change(messages: DataFrame) -> DataFrame:
     """``violationCode, date, violations, previous, change`` per code and day."""
-    daily = dated_violations(messages).groupBy("violationCode", "date").agg(
-        F.count(F.lit(1)).alias("violations"))
+    daily = daily_by(messages, "violationCode")
     by_code = Window.partitionBy("violationCode").orderBy("date")
     prev_date = F.lag("date").over(by_code)
     prev_count = F.lag("violations").over(by_code)
@@ -102,17 +109,18 @@ def day_over_day_code_change(messages: DataFrame) -> DataFrame:
 
 def monthly_code_rollup(messages: DataFrame) -> DataFrame:
     """``level, month, violationCode, violations`` with monthly and grand totals."""
-    dated = dated_violations(messages).withColumn("month", F.trunc("date", "month"))
+    monthly = (daily_by(messages, "violationCode").groupBy(F.trunc("date", "month").alias("month"), "violationCode")
+               .agg(F.sum("violations").alias("violations")))
     gid = F.grouping_id("month", "violationCode")
-    rolled = dated.rollup("month", "violationCode").agg(F.count(F.lit(1)).alias("violations"), gid.alias("_g"))
+    rolled = monthly.rollup("month", "violationCode").agg(F.sum("violations").alias("violations"), gid.alias("_g"))
     level = F.when(F.col("_g") == 0, F.lit("code")).when(F.col("_g") == 1, F.lit("month")).otherwise(F.lit("total"))
     return rolled.select(level.alias("level"), "month", "violationCode", "violations")
 
 
 def top_codes_per_month(messages: DataFrame, k: int = 3) -> DataFrame:
     """``month, rank, violationCode, violations``: each month's ``k`` top codes."""
-    monthly = (dated_violations(messages).withColumn("month", F.trunc("date", "month"))
-               .groupBy("month", "violationCode").agg(F.count(F.lit(1)).alias("violations")))
+    monthly = (daily_by(messages, "violationCode").groupBy(F.trunc("date", "month").alias("month"), "violationCode")
+               .agg(F.sum("violations").alias("violations")))
     ranked = top_k_per_group(monthly, ["month"], [F.col("violations").desc(), F.col("violationCode").asc()],
                              k, spread_by=["violationCode"])
     return ranked.select("month", "rank", "violationCode", "violations")
@@ -120,23 +128,22 @@ def top_codes_per_month(messages: DataFrame, k: int = 3) -> DataFrame:
 
 def weekday_profile(messages: DataFrame) -> DataFrame:
     """``feed, weekday, violations, share`` with ISO weekdays, 1 Monday to 7 Sunday."""
-    counts = (dated_violations(messages)
-              .groupBy(feed_of().alias("feed"), (F.weekday("date") + 1).alias("weekday"))
-              .agg(F.count(F.lit(1)).alias("violations")))
+    counts = (daily_by(messages, feed_of().alias("feed"))
+              .groupBy("feed", (F.weekday("date") + 1).alias("weekday"))
+              .agg(F.sum("violations").alias("violations")))
     total = F.sum("violations").over(Window.partitionBy("feed"))
     return counts.withColumn("share", F.col("violations") / total)
 
 
 def cumulative_location_counts(messages: DataFrame) -> DataFrame:
     """``location, date, violations, cumulative``: running totals per location."""
-    daily = (dated_violations(messages).where(F.col("location").isNotNull())
-             .groupBy("location", "date").agg(F.count(F.lit(1)).alias("violations")))
+    daily = daily_by(messages.where(F.col("location").isNotNull()), "location")
     running = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative", F.sum("violations").over(running))
 
 
 def new_locations_per_day(messages: DataFrame) -> DataFrame:
     """``date, new_locations``: locations whose first violation falls on that day."""
-    firsts = (dated_violations(messages).where(F.col("location").isNotNull())
+    firsts = (daily_by(messages.where(F.col("location").isNotNull()), "location")
               .groupBy("location").agg(F.min("date").alias("date")))
     return firsts.groupBy("date").agg(F.count(F.lit(1)).alias("new_locations"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.dates import DAY_FIRST, parse_date
+from parkwatch.functions.dates import DAY_FIRST, parse_date, valid_date_group
 from parkwatch.functions.locations import location_key
 from parkwatch.functions.messages import is_alert
 from parkwatch.operators.graph import connected_components
@@ -65,8 +65,8 @@ def alert_streaks(messages: DataFrame) -> DataFrame:
     whose date minus their rank is constant (gaps and islands).
     """
     days = (drone_rows(messages).where(is_alert())
-            .select("droneID", parse_date("time", DAY_FIRST).alias("day"))
-            .where(F.col("day").isNotNull()).distinct())
+            .groupBy("droneID", parse_date("time", DAY_FIRST).alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(valid_date_group("day", "_n")).drop("_n"))
     ordered = Window.partitionBy("droneID").orderBy("day")
     islands = days.withColumn("_island", F.date_sub("day", F.row_number().over(ordered).cast("int")))
     runs = islands.groupBy("droneID", "_island").agg(F.count(F.lit(1)).alias("length"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.functions.dates import message_date
+from parkwatch.functions.dates import message_date, valid_date_group
 from parkwatch.functions.locations import house_number_of, location_key, street_of
 from parkwatch.operators.graph import connected_components
 from parkwatch.operators.ranking import top_k_per_group
@@ -50,10 +50,10 @@ def top_locations_per_code(messages: DataFrame, k: int = 3) -> DataFrame:
 
 def drone_ticket_overlap(messages: DataFrame) -> DataFrame:
     """``location_key, date, drone_reports, tickets`` where both feeds reported."""
-    dated = (located_violations(messages).withColumn("date", message_date()).where(F.col("date").isNotNull()))
     drone = F.col("droneID").isNotNull()
-    per_spelling = dated.groupBy("location", "date").agg(
-        F.count(F.when(drone, 1)).alias("drone_reports"), F.count(F.when(~drone, 1)).alias("tickets"))
+    per_spelling = (located_violations(messages).groupBy("location", message_date().alias("date"))
+                    .agg(F.count(F.when(drone, 1)).alias("drone_reports"), F.count(F.when(~drone, 1)).alias("tickets"))
+                    .where(valid_date_group("date", "tickets")))
     keys = per_spelling.select("location").distinct().withColumn("location_key", location_key("location"))
     per_key = per_spelling.join(keys, "location").groupBy("location_key", "date").agg(
         F.sum("drone_reports").alias("drone_reports"), F.sum("tickets").alias("tickets"))

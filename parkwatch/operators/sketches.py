@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.dates import DAY_FIRST, parse_date
+from parkwatch.functions.dates import DAY_FIRST, parse_date, valid_date_group
 from parkwatch.operators.joins import join_dimension
 
 # Relative standard error of the distinct-count sketches. At 1% a 2% error
@@ -29,10 +29,10 @@ def approx_distinct_locations_per_code(messages: DataFrame) -> DataFrame:
 
 def approx_distinct_drones_per_day(messages: DataFrame) -> DataFrame:
     """``date, drones``: estimated distinct drones per day-first violation date."""
-    rows = (messages.where(F.col("droneID").isNotNull())
-            .select("droneID", parse_date("time", DAY_FIRST).alias("date"))
-            .where(F.col("date").isNotNull()))
-    return rows.groupBy("date").agg(F.approx_count_distinct("droneID", DISTINCT_RSD).alias("drones"))
+    rows = messages.where(F.col("droneID").isNotNull())
+    per_day = rows.groupBy(parse_date("time", DAY_FIRST).alias("date")).agg(
+        F.approx_count_distinct("droneID", DISTINCT_RSD).alias("drones"))
+    return per_day.where(valid_date_group("date", "drones"))
 
 
 def location_count_quantiles(messages: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
