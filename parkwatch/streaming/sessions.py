@@ -35,8 +35,8 @@ STATE_SCHEMA = "start long, last long, records long, alerts long"
 
 
 def _row(drone: str, start: int, last: int, records: int, alerts: int) -> dict:
-    return {"droneID": drone, "session_start": pd.Timestamp(start, unit="us"),
-            "session_end": pd.Timestamp(last + GAP_US, unit="us"), "records": records, "alerts": alerts}
+    return {"droneID": drone, "session_start": pd.Timestamp(start, unit="us", tz="UTC"),
+            "session_end": pd.Timestamp(last + GAP_US, unit="us", tz="UTC"), "records": records, "alerts": alerts}
 
 
 def _sessionize(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
