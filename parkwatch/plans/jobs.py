@@ -146,11 +146,10 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
     bound = ingest.bind_ticket_lines(lines)
     tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
     incoming = ingest.ticket_messages(bound).select(*TICKET_KEY, "location", "time", "violationCode")
-    try:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    exists = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+    if exists:
         stored = spark.read.parquet(table_path)
-    except Exception:
-        stored = None
-    if stored is not None:
         touched = incoming.select("file").distinct()
         kept = (stored.join(touched, "file", "left_semi")
                 .join(incoming.select(*TICKET_KEY), TICKET_KEY, "left_anti"))

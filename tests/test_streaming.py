@@ -140,3 +140,16 @@ def test_bounded_copy_horizon_archives_the_same_records(spark, sf0001):
     run_to_end(archive.start_unified_archive(spark, transport, paths))
     got = spark_bag(spark.read.schema(MESSAGE_SCHEMA).parquet(paths.output))
     assert got == spark_bag(rec.decode_records(dump).select(*MESSAGE_FIELDS))
+
+
+def test_archive_fans_out_to_a_preview(spark, sf0001, capsys):
+    root = tempfile.mkdtemp(prefix="fanout-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    paths = StreamPaths(os.path.join(root, "archive"), os.path.join(root, "checkpoint"))
+    from parkwatch.plans.catalog import topic_dump
+    queries = archive.start_drone_archive(spark, topic_dump(sf0001, TOPIC_RECORDS), paths,
+                                          preview_checkpoint=os.path.join(root, "preview"))
+    run_to_end(queries)
+    assert len(queries) == 2
+    assert {q.name for q in queries} == {"drone-archive", "drone-archive-preview"}
+    batch = rec.decode_records(records(spark, sf0001, TOPIC_RECORDS).where("topic = 'drone-messages'"))
+    assert spark_bag(spark.read.schema(MESSAGE_SCHEMA).parquet(paths.output)) == spark_bag(batch.select(*MESSAGE_FIELDS))
