@@ -105,7 +105,7 @@ def append_code_counts(messages: DataFrame, folder: str) -> None:
 
 
 def rewrite_partitioned_by_code(messages: DataFrame, path: str) -> None:
-    """Write the archive with one folder per code value.
+    """Write the archive with one folder per code value into a new ``path``.
 
     Folder values are a copy of the code, while the exact code text stays in
     the data files, so ``''`` and null remain distinct and ``00``, ``0`` and
@@ -115,7 +115,7 @@ def rewrite_partitioned_by_code(messages: DataFrame, path: str) -> None:
     # large share of rows over several writers and merge rare codes.
     (messages.withColumn("code", F.col("violationCode"))
      .hint("rebalance", "code")
-     .write.mode("overwrite").partitionBy("code").parquet(path))
+     .write.mode("errorifexists").partitionBy("code").parquet(path))
 
 
 def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:
