@@ -174,3 +174,56 @@ def test_drone_location_groups_match_brute_force(spark, sf0001):
         for d in drones:
             want[d] = (drones[0], len(drones), len(locations))
     assert got == want
+
+
+FIELDS = ["droneID", "location", "time", "violationCode", "imageID", "image"]
+
+
+def _python_object(value):
+    if value is None or len(value) == 0:
+        return None, "bad"
+    try:
+        obj = json.loads(bytes(value).decode("utf-8"))
+    except ValueError:
+        return None, "bad"
+    return (obj, "ok") if isinstance(obj, dict) else (None, "bad")
+
+
+def _as_text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def _distinct_python_records(spark, tables_dir, *names):
+    seen = {}
+    for r in records(spark, tables_dir, *names).collect():
+        seen.setdefault((r.topic, r.partition, r.offset), r)
+    return seen
+
+
+def test_decoded_payloads_match_python_json(spark, sf001):
+    got = {(r.topic, r.partition, r.offset): tuple(r[f] for f in FIELDS)
+           for r in topic_queries.decode_payloads(spark, sf001).collect()}
+    want = {}
+    for key, r in _distinct_python_records(spark, sf001, TOPIC_RECORDS).items():
+        obj, _ = _python_object(r.value)
+        want[key] = tuple(_as_text(obj.get(f)) if obj else None for f in FIELDS)
+    assert got == want
+
+
+def test_payload_quality_matches_python_json(spark, sf001):
+    got = {(r.topic, r.partition): (r.records, r.bad, r.extra_members, r.non_string, r.no_code)
+           for r in topic_queries.payload_quality_by_partition(spark, sf001).collect()}
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for (topic, partition, _), r in _distinct_python_records(spark, sf001, TOPIC_RECORDS, ALERT_RECORDS).items():
+        counts = want[(topic, partition)]
+        counts[0] += 1
+        obj, status = _python_object(r.value)
+        if status == "bad":
+            counts[1] += 1
+            continue
+        counts[2] += any(k not in FIELDS for k in obj)
+        counts[3] += any(k in obj and obj[k] is not None and not isinstance(obj[k], str) for k in FIELDS)
+        counts[4] += obj.get("violationCode") is None
+    assert got == {k: tuple(v) for k, v in want.items()}
