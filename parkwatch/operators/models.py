@@ -8,18 +8,21 @@ distributed counting for the code classifier and the daily forecast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.dates import message_date
 from parkwatch.functions.locations import location_key
 from parkwatch.functions.messages import is_alert
+from parkwatch.operators.calendar import daily_by
 from parkwatch.operators.joins import join_dimension
 from parkwatch.operators.ranking import top_k_per_group
 
@@ -29,8 +32,12 @@ HASHED_FEATURES = 1 << 16
 
 
 def with_location_keys(rows: DataFrame) -> DataFrame:
-    """Rows with ``location_key``, keyed once per distinct spelling."""
-    spellings = rows.select("location").distinct().withColumn("location_key", location_key("location"))
+    """Rows with ``location_key``, keyed once per distinct spelling.
+
+    The spelling table is checkpointed, so the Python key function runs once
+    even though the table is first counted and then joined.
+    """
+    spellings = rows.select("location").distinct().withColumn("location_key", location_key("location")).checkpoint()
     return join_dimension(rows, spellings, on="location")
 
 
@@ -112,34 +119,33 @@ def _level_model(train: DataFrame, level: str) -> DataFrame:
                                           (F.col("n") / F.col("support")).alias("confidence"))
 
 
-def _predict(rows: DataFrame, train: DataFrame, level: str) -> DataFrame:
-    """``rows`` with ``predicted``: the level's code, backing off to coarser levels."""
-    names = list(LEVEL_KEYS)
+def _with_level_predictions(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """``rows`` with one predicted-code column per level, ``_pair`` to ``_overall``."""
     out = rows
-    used = []
-    for name in names[names.index(level):]:
-        keys = LEVEL_KEYS[name]
+    for name, keys in LEVEL_KEYS.items():
         model = _level_model(train, name).select(*keys, F.col("violationCode").alias(f"_{name}"))
         out = out.join(model, keys, "left") if keys else out.withColumn(
             f"_{name}", model.select(f"_{name}").scalar())
-        used.append(f"_{name}")
-    return out.withColumn("predicted", F.coalesce(*used)).drop(*used)
+    return out
 
 
-def _accuracy(predicted: DataFrame) -> float:
-    row = predicted.agg(F.avg((F.col("predicted") == F.col("violationCode")).cast("double"))).first()
-    return row[0] or 0.0
+def _prediction(level: str) -> F.Column:
+    """The level's prediction, backing off to coarser levels where it has none."""
+    names = list(LEVEL_KEYS)
+    return F.coalesce(*[F.col(f"_{name}") for name in names[names.index(level):]])
 
 
 def choose_level(train: DataFrame) -> str:
     """The level whose predictions score best on the last part of ``train``.
 
     Finer levels win only when they beat coarser ones on reports they did not
-    see; ties go to the coarser level.
+    see; ties go to the coarser level. All levels are scored in one pass.
     """
     fit, validation = _split(train)
-    scores = {level: _accuracy(_predict(validation, fit, level)) for level in LEVEL_KEYS}
-    return max(reversed(list(LEVEL_KEYS)), key=lambda level: scores[level])
+    scored = _with_level_predictions(validation, fit)
+    accuracy = scored.agg(*[F.avg((_prediction(level) == F.col("violationCode")).cast("double")).alias(level)
+                            for level in LEVEL_KEYS]).first().asDict()
+    return max(reversed(list(LEVEL_KEYS)), key=lambda level: accuracy[level] or 0.0)
 
 
 def code_classifier(messages: DataFrame) -> DataFrame:
@@ -170,7 +176,8 @@ def predict_codes(messages: DataFrame) -> DataFrame:
     """Held-out predictions: ``location_key, weekday, violationCode, predicted``."""
     rows = _classifier_rows(messages).checkpoint()
     train, test = _split(rows)
-    predicted = _predict(test, train, choose_level(train))
+    level = choose_level(train)
+    predicted = _with_level_predictions(test, train).withColumn("predicted", _prediction(level))
     return predicted.select("location_key", "weekday", "violationCode", "predicted")
 
 
@@ -185,18 +192,24 @@ def daily_forecast(messages: DataFrame, horizon: int = 7, weeks: int = 8, as_of=
     a report in the window are not forecast. Returns
     ``violationCode, date, forecast``.
     """
-    dated = (messages.where(F.col("violationCode").isNotNull()).withColumn("date", message_date())
-             .where(F.col("date").isNotNull()).select("violationCode", "date"))
-    last = F.lit(as_of) if as_of is not None else dated.select(F.max("date")).scalar()
-    days_in_window = weeks * 7
-    recent = dated.where((F.col("date") > F.date_sub(last, days_in_window)) & (F.col("date") <= last))
-    level = recent.groupBy("violationCode").agg((F.count(F.lit(1)) / F.lit(float(days_in_window))).alias("level"))
-    total = recent.select(F.count(F.lit(1))).scalar()
-    factors = recent.groupBy(F.dayofweek("date").alias("weekday")).agg(
-        (F.count(F.lit(1)) * F.lit(7.0) / total).alias("factor"))
-    days = level.select("violationCode", "level",
-                        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("date"))
-    return (days.withColumn("weekday", F.dayofweek("date"))
-            .join(F.broadcast(factors), "weekday", "left")
-            .select("violationCode", "date",
-                    (F.col("level") * F.coalesce("factor", F.lit(0.0))).alias("forecast")))
+    daily = daily_by(messages, "violationCode").persist()
+    try:
+        last = as_of if as_of is not None else daily.agg(F.max("date")).first()[0]
+        if last is None:
+            return daily.select("violationCode", "date", F.col("violations").cast("double").alias("forecast")).limit(0)
+        days_in_window = weeks * 7
+        recent = daily.where((F.col("date") > F.date_sub(F.lit(last), days_in_window)) & (F.col("date") <= F.lit(last)))
+        by_weekday = recent.groupBy(F.dayofweek("date").alias("weekday")).agg(F.sum("violations").alias("n"))
+        factors = by_weekday.select("weekday", (F.col("n") * F.lit(7.0) / F.sum("n").over(Window.partitionBy()))
+                                    .alias("factor")).collect()
+    finally:
+        daily.unpersist()
+    factor = {row.weekday: row.factor for row in factors}
+    future = [(last + dt.timedelta(days=i)) for i in range(1, horizon + 1)]
+    level = recent.groupBy("violationCode").agg((F.sum("violations") / F.lit(float(days_in_window))).alias("level"))
+    days = F.array(*[F.struct(F.lit(d).alias("date"),
+                              F.lit(float(factor.get((d.isoweekday() % 7) + 1, 0.0))).alias("factor"))
+                     for d in future])
+    return (level.select("violationCode", "level", F.explode(days).alias("_d"))
+            .select("violationCode", F.col("_d.date").alias("date"),
+                    (F.col("level") * F.col("_d.factor")).alias("forecast")))

@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.functions.dates import DAY_FIRST, MONTH_FIRST, is_padded_date, parse_date
+from parkwatch.functions.dates import message_date
 from parkwatch.functions.messages import MESSAGE_FIELDS, all_fields_null
 
 
 def date_text_quality(messages: DataFrame) -> DataFrame:
     """``feed, class, rows``: each feed's date texts as null, empty, padded, unpadded or invalid."""
-    rows = messages.where(~all_fields_null())
     drone = F.col("droneID").isNotNull()
+    # The typed date is projected once and then referenced; Catalyst keeps a
+    # costly expression that is used several times in its own projection.
+    rows = messages.where(~all_fields_null()).select(
+        F.when(drone, "drone").otherwise("ticket").alias("feed"), "time", message_date().alias("_date"))
     time = F.col("time")
-
-    def classify(order: str) -> F.Column:
-        return (F.when(time.isNull(), "null").when(time == "", "empty")
-                .when(is_padded_date(time, order), "padded")
-                .when(parse_date(time, order).isNotNull(), "unpadded")
-                .otherwise("invalid"))
-
-    cls = F.when(drone, classify(DAY_FIRST)).otherwise(classify(MONTH_FIRST))
-    feed = F.when(drone, "drone").otherwise("ticket")
-    return rows.groupBy(feed.alias("feed"), cls.alias("class")).agg(F.count(F.lit(1)).alias("rows"))
+    padded = time.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    cls = (F.when(time.isNull(), "null").when(time == "", "empty")
+           .when(F.col("_date").isNotNull() & padded, "padded")
+           .when(F.col("_date").isNotNull(), "unpadded")
+           .otherwise("invalid"))
+    return rows.groupBy("feed", cls.alias("class")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def repeated_report_groups(messages: DataFrame) -> DataFrame:
