@@ -83,36 +83,45 @@ class Transport:
         return Transport("files", path, dict(options), overlapping, copy_horizon)
 
 
-def _kafka_reader(reader, transport: Transport, topics: list[str], streaming: bool):
-    reader = (reader.format("kafka")
-              .option("kafka.bootstrap.servers", transport.location)
-              .option("subscribe", ",".join(topics))
-              .option("startingOffsets", "earliest"))
-    if streaming:
-        reader = reader.option("maxOffsetsPerTrigger", str(MAX_RECORDS_PER_TRIGGER))
-    else:
-        reader = reader.option("endingOffsets", "latest")
-    return reader.options(**transport.options).load()
-
+def kafka_source_options(transport: Transport, topics: list[str], streaming: bool = True,
+                         with_headers: bool = False) -> dict[str, str]:
+    """The options a Kafka read of ``topics`` is opened with.
 
-def kafka_source_options(transport: Transport, topics: list[str]) -> dict[str, str]:
-    """The options a Kafka stream of ``topics`` is opened with."""
+    Reads start at the earliest offsets; streams take at most 6000 offsets
+    per micro-batch and batch reads end at the latest offsets. Options given
+    with the transport override these.
+    """
     options = {
         "kafka.bootstrap.servers": transport.location,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_TRIGGER),
     }
+    if streaming:
+        options["maxOffsetsPerTrigger"] = str(MAX_RECORDS_PER_TRIGGER)
+    else:
+        options["endingOffsets"] = "latest"
+    if with_headers:
+        options["includeHeaders"] = "true"
     options.update(transport.options)
     return options
 
 
+def kafka_sink_options(transport: Transport, topic: str) -> dict[str, str]:
+    """The options a Kafka write to ``topic`` uses; records carry no key."""
+    options = {"kafka.bootstrap.servers": transport.location, "topic": topic}
+    options.update(transport.options)
+    return options
+
+
+def _kafka_reader(reader, transport: Transport, topics: list[str], streaming: bool, with_headers: bool = False):
+    return reader.format("kafka").options(**kafka_source_options(transport, topics, streaming, with_headers)).load()
+
+
 def read_topics(spark: SparkSession, transport: Transport, topics: list[str],
                 with_headers: bool = False) -> DataFrame:
     """Batch read of every record of ``topics``, one row per record."""
     if transport.kind == "kafka":
-        reader = spark.read.option("includeHeaders", "true") if with_headers else spark.read
-        return _kafka_reader(reader, transport, topics, streaming=False)
+        return _kafka_reader(spark.read, transport, topics, streaming=False, with_headers=with_headers)
     schema = TOPIC_RECORD_WITH_HEADERS_SCHEMA if with_headers else TOPIC_RECORD_SCHEMA
     records = spark.read.schema(schema).options(**transport.options).parquet(transport.location)
     records = records.where(F.col("topic").isin(topics))
@@ -186,8 +195,6 @@ def publish(values: DataFrame, transport: Transport, topic: str) -> None:
         cols = [F.col("value").cast("string").alias("value")]
         if "headers" in values.columns:
             cols.append(F.col("headers").cast(HEADERS_TYPE))
-        (values.select(*cols).write.format("kafka")
-         .option("kafka.bootstrap.servers", transport.location).option("topic", topic)
-         .options(**transport.options).save())
+        values.select(*cols).write.format("kafka").options(**kafka_sink_options(transport, topic)).save()
         return
     as_records(values, topic).write.mode("append").parquet(transport.location)

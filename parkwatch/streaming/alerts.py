@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from parkwatch.functions.html import alert_body
 from parkwatch.functions.messages import decode_messages, encode_message, is_alert, payload_members
 from parkwatch.operators.records import STATUS_OK, payload_status
-from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, Transport, as_records, stream_topics
+from parkwatch.sources.topics import (ALERT_TOPIC, DRONE_TOPIC, Transport, as_records, kafka_sink_options,
+                                      stream_topics)
 from parkwatch.streaming.sinks import StreamPaths, start_file_sink, start_preview
 
 SUBJECT = "Drone Alerting"
@@ -41,7 +42,7 @@ def start_alert_router(spark: SparkSession, source: Transport, sink: Transport,
     alerts = alert_records(stream_topics(spark, source, [DRONE_TOPIC], exact_copies=True))
     if sink.kind == "kafka":
         writer = (alerts.select(F.col("value").cast("string").alias("value")).writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", sink.location).option("topic", ALERT_TOPIC)
+                  .options(**kafka_sink_options(sink, ALERT_TOPIC))
                   .option("checkpointLocation", checkpoint).queryName("alert-router"))
         started = [writer.trigger(**(trigger or {"availableNow": True})).start()]
     else:

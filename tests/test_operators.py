@@ -186,3 +186,26 @@ def test_counts_skip_null_codes_and_keep_null_keys(spark):
     assert counts == {"a": 2, None: 0, "": 1}
     top = reports.top_k(reports.count_by_location(df), "location", reports.LOCATION_COUNT, 2).collect()
     assert [(r.rank, r.location) for r in top] == [(1, "x"), (2, "z")]
+
+
+def test_kafka_options_replay_from_earliest_in_bounded_batches():
+    from parkwatch.sources.topics import Transport, kafka_sink_options, kafka_source_options
+
+    broker = Transport.kafka("broker-1:9092")
+    stream = kafka_source_options(broker, ["ticket-messages", "drone-messages"])
+    assert stream == {"kafka.bootstrap.servers": "broker-1:9092", "subscribe": "ticket-messages,drone-messages",
+                      "startingOffsets": "earliest", "maxOffsetsPerTrigger": "6000"}
+    batch = kafka_source_options(broker, ["drone-alerts"], streaming=False, with_headers=True)
+    assert batch["endingOffsets"] == "latest" and batch["includeHeaders"] == "true"
+    assert "maxOffsetsPerTrigger" not in batch
+    tuned = kafka_source_options(Transport.kafka("b:9092", maxOffsetsPerTrigger="500"), ["drone-messages"])
+    assert tuned["maxOffsetsPerTrigger"] == "500"
+    assert kafka_sink_options(broker, "drone-alerts") == {"kafka.bootstrap.servers": "broker-1:9092",
+                                                           "topic": "drone-alerts"}
+
+
+def test_binary_record_values_decode_like_text(spark):
+    payload = '{"droneID":"D1","violationCode":"00","location":"1 Elm St"}'
+    df = spark.createDataFrame([(bytearray(payload.encode("utf-8")),)], "value binary")
+    (row,) = decode_messages(df).collect()
+    assert (row.droneID, row.violationCode, row.location) == ("D1", "00", "1 Elm St")
