@@ -1,10 +1,12 @@
 """Connected components of an undirected graph held as an edge table.
 
 Each node takes the smallest node id of its component as its label. Labels
-spread by repeated min-propagation over the edges: every round is a join and
-an aggregation, run until no label changes, with the label table
-checkpointed into the shared checkpoint folder every few rounds so lineage
-stays short and a lost executor costs at most those rounds.
+spread by repeated min-propagation over the edges, and each round then jumps
+every label to its own label's label (a node of the same component), so a
+long chain converges in far fewer rounds than its length. Every round is a
+few joins and an aggregation, run until no label changes, with the label
+table checkpointed into the shared checkpoint folder every few rounds so
+lineage stays short and a lost executor costs at most those rounds.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     """``node, component`` for every node of ``edges`` (``src``, ``dst``).
 
     ``nodes`` (column ``node``) adds isolated nodes. The loop ends when a
-    round changes no label, which takes at most the graph's diameter rounds.
+    round changes no label, which takes at most the graph's diameter rounds
+    and usually about its logarithm.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -40,9 +43,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         rounds += 1
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_changed")))
+        spread = (labels.join(offered, "node", "left")
+                  .select("node", F.col("component").alias("_old"),
+                          F.least("component", F.coalesce("offer", "component")).alias("component")))
+        # Jump through the label table of the previous round, which is
+        # already materialised, rather than recomputing this round's spread.
+        hops = labels.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        updated = (spread.join(hops, "component", "left")
+                   .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"), "_old")
+                   .select("node", "component", (F.col("component") < F.col("_old")).alias("_changed")))
         updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.persist()
         changed = updated.where(F.col("_changed")).count()
         if cached is not None:
