@@ -104,7 +104,8 @@ def day_over_day_code_change(messages: DataFrame) -> DataFrame:
     out = daily.withColumn(
         "previous",
         F.when(prev_date == F.date_sub("date", 1), prev_count).otherwise(F.lit(0)).cast("long"))
-    return out.withColumn("change", F.col("violations") - F.col("previous"))
+    return out.select("violationCode", "date", "violations", "previous",
+                      (F.col("violations") - F.col("previous")).alias("change"))
 
 
 def monthly_code_rollup(messages: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def cumulative_location_counts(messages: DataFrame) -> DataFrame:
     """``location, date, violations, cumulative``: running totals per location."""
     daily = daily_by(messages.where(F.col("location").isNotNull()), "location")
     running = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("cumulative", F.sum("violations").over(running))
+    return daily.select("location", "date", "violations", F.sum("violations").over(running).alias("cumulative"))
 
 
 def new_locations_per_day(messages: DataFrame) -> DataFrame:
