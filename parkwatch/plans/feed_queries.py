@@ -62,6 +62,29 @@ def ticket_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.where(F.col("lines") >= 2)
 
 
+def ticket_precinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted ticket lines per precinct, with streets and the most common code.
+
+    ``precinct`` is the Precinct field trimmed of spaces, null when empty or
+    absent. Per precinct: ``tickets``, its accepted lines (repeated lines
+    count); ``streets``, distinct non-empty Street Name texts; ``top_code``,
+    the most frequent non-empty Violation Code (ties by code); ``top_code_tickets``.
+    """
+    from parkwatch.operators.ranking import top_k_per_group
+
+    bound = ingest.bind_ticket_lines(load(spark, tables_dir, TICKET_LINES)).where(~F.col("short"))
+    rows = bound.select(F.when(F.trim("Precinct") != "", F.trim("Precinct")).alias("precinct"),
+                        F.when(F.col("Street Name") != "", F.col("Street Name")).alias("street"),
+                        F.when(F.col("Violation Code") != "", F.col("Violation Code")).alias("code"))
+    totals = rows.groupBy("precinct").agg(F.count(F.lit(1)).alias("tickets"),
+                                          F.countDistinct("street").alias("streets"))
+    codes = rows.where(F.col("code").isNotNull()).groupBy("precinct", "code").agg(F.count(F.lit(1)).alias("n"))
+    top = top_k_per_group(codes, ["precinct"], [F.col("n").desc(), F.col("code").asc()], 1, spread_by=["code"])
+    return (totals.join(top.select("precinct", F.col("code").alias("top_code"), F.col("n").alias("top_code_tickets")),
+                        totals["precinct"].eqNullSafe(top["precinct"]), "left")
+            .select(totals["precinct"], "tickets", "streets", "top_code", "top_code_tickets"))
+
+
 def ingest_drone_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the drone ingest into a new file topic and return what it published."""
     root = work_dir(spark, "ingest-drones")

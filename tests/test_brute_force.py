@@ -227,3 +227,25 @@ def test_payload_quality_matches_python_json(spark, sf001):
         counts[3] += any(k in obj and obj[k] is not None and not isinstance(obj[k], str) for k in FIELDS)
         counts[4] += obj.get("violationCode") is None
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_precinct_counts_match_python_csv(spark, sf001):
+    lines = load(spark, sf001, TICKET_LINES).collect()
+    parsed, rejected = python_parse(lines, TICKET_NAMES, "Street Name")
+    tickets, streets, codes = Counter(), defaultdict(set), defaultdict(Counter)
+    for key, fields in parsed.items():
+        if key in rejected:
+            continue
+        precinct = (fields[6] or "").strip() or None
+        tickets[precinct] += 1
+        if fields[5]:
+            streets[precinct].add(fields[5])
+        if fields[3]:
+            codes[precinct][fields[3]] += 1
+    want = {}
+    for precinct, n in tickets.items():
+        best = min(codes[precinct].items(), key=lambda kv: (-kv[1], kv[0])) if codes[precinct] else (None, None)
+        want[precinct] = (n, len(streets[precinct]), best[0], best[1])
+    got = {r.precinct: (r.tickets, r.streets, r.top_code, r.top_code_tickets)
+           for r in feed_queries.ticket_precinct_counts(spark, sf001).collect()}
+    assert got == want
