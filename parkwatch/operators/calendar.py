@@ -61,8 +61,11 @@ def complete_days(daily: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last date, with 0 for quiet days.
 
     The day spine is generated from the date range, so its size is bounded by
-    the calendar span, not by the number of messages.
+    the calendar span, not by the number of messages. The daily counts, one
+    row per day, are checkpointed because both the range and the join read
+    them; the archive is aggregated once.
     """
+    daily = daily.checkpoint()
     bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     spine = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
