@@ -54,12 +54,6 @@ def parse_date(text: Column | str, order: str) -> Column:
     return F.when(valid, F.date_add(first_of_month, day - 1))
 
 
-def is_padded_date(text: Column | str, order: str) -> Column:
-    """True when the text is a valid date written with two-digit day and month."""
-    text = _col(text)
-    return parse_date(text, order).isNotNull() & text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
-
-
 def message_date(time: Column | str = "time", drone_id: Column | str = "droneID") -> Column:
     """Typed date of an archived message: drone rows day-first, others month-first."""
     time, drone_id = _col(time), _col(drone_id)

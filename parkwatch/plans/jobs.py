@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkwatch.functions.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA, encode_message
+from parkwatch.functions.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA, encode_messages
 from parkwatch.operators import ingest, reports
 from parkwatch.sources import tables
 from parkwatch.sources.csv_feeds import DRONE_REQUIRED, TICKET_REQUIRED, require_headers
 from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, publish
 
-QUARANTINE_COLUMNS = ["feed", "file", "line_no", "line"]
-
-
 def line_headers() -> F.Column:
     """Record headers naming the source file and line of a published message."""
     return F.array(
@@ -126,7 +123,7 @@ def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_messages(messages: DataFrame, transport: Transport, topic: str) -> None:
     """Publish each message row as a compact JSON record; null fields are omitted."""
-    publish(messages.select(encode_message().alias("value")), transport, topic)
+    publish(encode_messages(messages), transport, topic)
 
 
 TICKET_KEY = ["file", "line_no"]
