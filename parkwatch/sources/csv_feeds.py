@@ -8,7 +8,7 @@ brings each data line its file's header positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.csv_text import all_empty_from, field_at, split_csv_line, strip_line_end
@@ -30,17 +30,24 @@ TICKET_CUTOFF = "Street Name"
 def read_feed_files(spark, path: str) -> DataFrame:
     """Lines of every CSV file under ``path``: ``file, line_no, line``.
 
-    Each file is read whole, since its header line must travel with its rows
-    and line numbers start again in every file; feed exports are files of a
-    few megabytes, each one read by one task. ``file`` is the full path. A
-    final line feed ends the last line; a carriage return before it stays on
-    the line, where the parsers remove it.
+    Files are read with the splittable text source, so a large export is
+    read by many tasks. Line numbers are rebuilt per file: rows of one split
+    keep their order, so a line's number is the count of lines in the file's
+    earlier splits plus its position in its own split. The per-split table
+    has one row per split and is joined back after a counted bound.
+    ``file`` is the full path; line separators (``\n``, ``\r\n``, ``\r``)
+    are removed by the reader.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))
-    lines = F.split(F.regexp_replace("text", "\n$", ""), "\n")
-    return files.select("file", F.posexplode(lines).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_row"),
+                   F.col("value").alias("line")))
+    splits = raw.groupBy("file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = join_dimension(raw, splits.select("file", "_split", "_first", "_before"), on=["file", "_split"])
+    return numbered.select("file", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")
 
 
 class MissingColumnsError(ValueError):

@@ -54,3 +54,26 @@ def test_report_csv_keeps_spaces_empty_text_and_nulls(spark):
     tables.write_report_csv(df, f"{root}/r")
     back = {r.location: r.n for r in tables.read_report_csv(spark, f"{root}/r", ["location", "n"]).collect()}
     assert back == {" OAK LN ": "2", "": "1", None: "0"}
+
+
+def test_feed_files_are_numbered_across_splits(spark):
+    from parkwatch.sources.csv_feeds import read_feed_files
+
+    root = scratch(spark)
+    # Made-up drone report lines, enough to span many input splits.
+    lines = ["id,address,date,violationCode,imageId,imageCode,"] + [
+        f"D{i},{i} Elm Road,01/02/2023,{i % 90},{i % 7},img{i}," for i in range(20000)]
+    os.makedirs(f"{root}/in/sub")
+    for name in ("a.csv", "sub/b.csv"):
+        with open(f"{root}/in/{name}", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_feed_files(spark, f"{root}/in")
+        assert got.rdd.getNumPartitions() > 4
+        rows = {(r.file.rsplit("/", 1)[-1], r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = {(name, i + 1): line for name in ("a.csv", "b.csv") for i, line in enumerate(lines)}
+    assert rows == expected
