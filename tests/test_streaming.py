@@ -153,3 +153,25 @@ def test_archive_fans_out_to_a_preview(spark, sf0001, capsys):
     assert {q.name for q in queries} == {"drone-archive", "drone-archive-preview"}
     batch = rec.decode_records(records(spark, sf0001, TOPIC_RECORDS).where("topic = 'drone-messages'"))
     assert spark_bag(spark.read.schema(MESSAGE_SCHEMA).parquet(paths.output)) == spark_bag(batch.select(*MESSAGE_FIELDS))
+
+
+def test_daily_hotspots_equal_batch_counts(spark, sf0001):
+    from parkwatch.functions.dates import utc_day
+    from parkwatch.functions.locations import location_key
+
+    streamed = stream_queries.stream_daily_hotspots(spark, sf0001, threshold=2)
+    decoded = rec.decode_records(records(spark, sf0001, TOPIC_RECORDS)).where(
+        (F.col("topic") == "drone-messages") & F.col("location").isNotNull())
+    batch = (decoded.groupBy(utc_day("timestamp").alias("day"), location_key("location").alias("location_key"))
+             .agg(F.count(F.lit(1)).alias("reports")).where("reports >= 2"))
+    assert spark_bag(streamed) == spark_bag(batch, streamed.columns)
+    assert streamed.count() > 0
+
+
+def test_csv_to_reports_equals_reports_over_parsed_feeds(spark, sf0001):
+    from parkwatch.operators import reports
+    from parkwatch.plans import feed_queries
+
+    flowed = feed_queries.csv_to_reports_end_to_end(spark, sf0001)
+    direct = reports.report_suite(reports.report_rows(reports.grouped_counts(feed_queries.union_feeds(spark, sf0001))))
+    assert spark_bag(flowed) == spark_bag(direct, flowed.columns)
