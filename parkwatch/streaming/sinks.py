@@ -31,9 +31,34 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+class CheckpointMismatchError(ValueError):
+    """A file sink folder already holds a commit log but its checkpoint is new."""
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def check_sink_and_checkpoint(spark: SparkSession, paths: StreamPaths) -> None:
+    """Refuse a new checkpoint for a sink folder that already has commits.
+
+    The file sink skips batch ids already in its log, so a fresh checkpoint
+    over an old sink folder would silently drop the first batches' rows.
+    A sink and its checkpoint are created together and reused together.
+    """
+    has_log = _exists(spark, f"{paths.output.rstrip('/')}/_spark_metadata")
+    has_offsets = _exists(spark, f"{paths.checkpoint.rstrip('/')}/offsets")
+    if has_log and not has_offsets:
+        raise CheckpointMismatchError(
+            f"{paths.output} already holds a streaming sink log but {paths.checkpoint} is a new checkpoint; "
+            "use the sink's own checkpoint or a new output folder")
+
+
 def start_file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: dict | None = None,
                     fmt: str = "parquet") -> StreamingQuery:
     """Append the stream to files, with its own checkpoint."""
+    check_sink_and_checkpoint(df.sparkSession, paths)
     writer = (df.writeStream.format(fmt).outputMode("append").queryName(name)
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, trigger).start(paths.output)

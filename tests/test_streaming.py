@@ -8,17 +8,21 @@ import tempfile
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from parkwatch.functions.dates import utc_day
+from parkwatch.functions.locations import location_key
 from parkwatch.functions.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from parkwatch.operators import records as rec
-from parkwatch.plans import stream_queries
-from parkwatch.plans.catalog import ALERT_RECORDS, TOPIC_RECORDS, records
+from parkwatch.operators import reports
+from parkwatch.plans import feed_queries, stream_queries
+from parkwatch.plans.catalog import ALERT_RECORDS, TOPIC_RECORDS, records, topic_dump
 from parkwatch.sources.topics import Transport
 from parkwatch.streaming import archive
 from parkwatch.streaming.retries import RETRY_WINDOW_MS
-from parkwatch.streaming.sinks import StreamPaths, run_to_end
+from parkwatch.streaming.sinks import CheckpointMismatchError, StreamPaths, run_to_end
 from tests.compare import spark_bag
 
 
@@ -145,7 +149,6 @@ def test_bounded_copy_horizon_archives_the_same_records(spark, sf0001):
 def test_archive_fans_out_to_a_preview(spark, sf0001, capsys):
     root = tempfile.mkdtemp(prefix="fanout-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     paths = StreamPaths(os.path.join(root, "archive"), os.path.join(root, "checkpoint"))
-    from parkwatch.plans.catalog import topic_dump
     queries = archive.start_drone_archive(spark, topic_dump(sf0001, TOPIC_RECORDS), paths,
                                           preview_checkpoint=os.path.join(root, "preview"))
     run_to_end(queries)
@@ -156,9 +159,6 @@ def test_archive_fans_out_to_a_preview(spark, sf0001, capsys):
 
 
 def test_daily_hotspots_equal_batch_counts(spark, sf0001):
-    from parkwatch.functions.dates import utc_day
-    from parkwatch.functions.locations import location_key
-
     streamed = stream_queries.stream_daily_hotspots(spark, sf0001, threshold=2)
     decoded = rec.decode_records(records(spark, sf0001, TOPIC_RECORDS)).where(
         (F.col("topic") == "drone-messages") & F.col("location").isNotNull())
@@ -169,9 +169,14 @@ def test_daily_hotspots_equal_batch_counts(spark, sf0001):
 
 
 def test_csv_to_reports_equals_reports_over_parsed_feeds(spark, sf0001):
-    from parkwatch.operators import reports
-    from parkwatch.plans import feed_queries
-
     flowed = feed_queries.csv_to_reports_end_to_end(spark, sf0001)
     direct = reports.report_suite(reports.report_rows(reports.grouped_counts(feed_queries.union_feeds(spark, sf0001))))
     assert spark_bag(flowed) == spark_bag(direct, flowed.columns)
+
+
+def test_a_new_checkpoint_on_an_old_sink_is_refused(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="mismatch-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    transport = topic_dump(sf0001, ALERT_RECORDS)
+    run_to_end(archive.start_alert_archive(spark, transport, StreamPaths(f"{root}/archive", f"{root}/c1")))
+    with pytest.raises(CheckpointMismatchError):
+        archive.start_alert_archive(spark, transport, StreamPaths(f"{root}/archive", f"{root}/c2"))
