@@ -99,6 +99,30 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_r", "batch"))
 
 
+def compact_changelog(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> int:
+    """Write the current table of a changelog to a new snapshot folder.
+
+    The snapshot holds the newest row per key with its batch id; readers then
+    combine it with the batches after it (:func:`read_compacted`), so a
+    long-running query's history is read once instead of on every read.
+    Nothing is deleted. Returns the newest batch id in the snapshot.
+    """
+    log = read_changelog(spark, log_path, schema)
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    current = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
+    current.write.mode("errorifexists").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path).agg(F.max("batch")).first()[0]
+
+
+def read_compacted(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> DataFrame:
+    """The current table from a snapshot plus the changelog batches after it."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
+    snapshot = spark.read.schema(full).parquet(snapshot_path)
+    upto = snapshot.agg(F.max("batch")).first()[0]
+    later = read_changelog(spark, log_path, schema).where(F.col("batch") > F.lit(upto if upto is not None else -1))
+    return latest_per_key(snapshot.unionByName(later), keys)
+
+
 def latest_batch(log: DataFrame) -> DataFrame:
     """The rows of the newest batch (complete-mode output)."""
     last = log.select(F.max("batch")).scalar()

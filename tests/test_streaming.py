@@ -20,9 +20,10 @@ from parkwatch.operators import reports
 from parkwatch.plans import feed_queries, stream_queries
 from parkwatch.plans.catalog import ALERT_RECORDS, TOPIC_RECORDS, records, topic_dump
 from parkwatch.sources.topics import Transport
-from parkwatch.streaming import archive
+from parkwatch.streaming import archive, windows
 from parkwatch.streaming.retries import RETRY_WINDOW_MS
-from parkwatch.streaming.sinks import CheckpointMismatchError, StreamPaths, run_to_end
+from parkwatch.streaming.sinks import (CheckpointMismatchError, StreamPaths, compact_changelog, latest_per_key,
+                                       read_changelog, read_compacted, run_to_end)
 from tests.compare import spark_bag
 
 
@@ -180,3 +181,24 @@ def test_a_new_checkpoint_on_an_old_sink_is_refused(spark, sf0001):
     run_to_end(archive.start_alert_archive(spark, transport, StreamPaths(f"{root}/archive", f"{root}/c1")))
     with pytest.raises(CheckpointMismatchError):
         archive.start_alert_archive(spark, transport, StreamPaths(f"{root}/archive", f"{root}/c2"))
+
+
+def test_compacted_changelog_reads_like_the_full_log(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="compact-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    dump = records(spark, sf0001, TOPIC_RECORDS)
+    topic_dir = os.path.join(root, "topic")
+    transport = Transport.files(topic_dir, overlapping=True)
+    paths = StreamPaths(os.path.join(root, "log"), os.path.join(root, "checkpoint"))
+    keys = ["window_start", "violationCode"]
+    first = dump.where(F.col("timestamp") < F.lit("2024-01-01"))
+    first.write.parquet(topic_dir)
+    run_to_end([windows.start_windowed(spark, transport, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
+                                       paths, "compact-test")])
+    compact_changelog(spark, paths.output, os.path.join(root, "snapshot"), windows.CODE_COUNTS_SCHEMA, keys)
+    dump.where(F.col("timestamp") >= F.lit("2024-01-01")).write.mode("append").parquet(topic_dir)
+    run_to_end([windows.start_windowed(spark, transport, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
+                                       paths, "compact-test")])
+    full = latest_per_key(read_changelog(spark, paths.output, windows.CODE_COUNTS_SCHEMA), keys)
+    compacted = read_compacted(spark, paths.output, os.path.join(root, "snapshot"), windows.CODE_COUNTS_SCHEMA, keys)
+    assert spark_bag(compacted) == spark_bag(full, compacted.columns)
+    assert spark_bag(full) == spark_bag(stream_queries.stream_code_counts_per_hour(spark, sf0001), full.columns)
