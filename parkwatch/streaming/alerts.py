@@ -18,7 +18,7 @@ from parkwatch.functions.messages import decode_messages, encode_message, is_ale
 from parkwatch.operators.records import STATUS_OK, payload_status
 from parkwatch.sources.topics import (ALERT_TOPIC, DRONE_TOPIC, Transport, as_records, kafka_sink_options,
                                       stream_topics)
-from parkwatch.streaming.sinks import StreamPaths, start_file_sink, start_preview
+from parkwatch.streaming.sinks import AVAILABLE_NOW, StreamPaths, start_file_sink, start_preview, start_with_state_partitions
 
 SUBJECT = "Drone Alerting"
 CONTENT_TYPE = "text/html"
@@ -44,7 +44,7 @@ def start_alert_router(spark: SparkSession, source: Transport, sink: Transport,
         writer = (alerts.select(F.col("value").cast("string").alias("value")).writeStream.format("kafka")
                   .options(**kafka_sink_options(sink, ALERT_TOPIC))
                   .option("checkpointLocation", checkpoint).queryName("alert-router"))
-        started = [writer.trigger(**(trigger or {"availableNow": True})).start()]
+        started = [start_with_state_partitions(spark, lambda: writer.trigger(**(trigger or AVAILABLE_NOW)).start())]
     else:
         started = [start_file_sink(alerts, StreamPaths(sink.location, checkpoint), "alert-router", trigger)]
     if preview_checkpoint:

@@ -20,7 +20,7 @@ from parkwatch.plans.jobs import line_headers
 from parkwatch.sources import tables
 from parkwatch.sources.csv_feeds import DRONE_REQUIRED, validate_headers
 from parkwatch.sources.topics import DRONE_TOPIC, as_records
-from parkwatch.streaming.sinks import AVAILABLE_NOW
+from parkwatch.streaming.sinks import AVAILABLE_NOW, start_with_state_partitions
 
 
 def file_lines(files: DataFrame, landing_uri: str) -> DataFrame:
@@ -81,4 +81,4 @@ def start_csv_folder_ingest(spark: SparkSession, landing: str, topic_path: str,
 
     writer = (files.writeStream.queryName("drone-csv-folder").option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    return start_with_state_partitions(spark, lambda: writer.trigger(**(trigger or AVAILABLE_NOW)).start())

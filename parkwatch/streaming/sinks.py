@@ -31,6 +31,24 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def start_with_state_partitions(spark: SparkSession, start, state_partitions: int | None = None) -> StreamingQuery:
+    """Call ``start()`` with the shuffle partition count stateful operators keep.
+
+    A streaming query fixes its number of state partitions when its
+    checkpoint is created and keeps it across restarts. One state partition
+    per core of the cluster (``defaultParallelism``) keeps every task busy
+    without paying for hundreds of nearly empty state stores per trigger.
+    The session setting is restored once the query has started.
+    """
+    wanted = str(state_partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 class CheckpointMismatchError(ValueError):
     """A file sink folder already holds a commit log but its checkpoint is new."""
 
@@ -61,7 +79,7 @@ def start_file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: dict
     check_sink_and_checkpoint(df.sparkSession, paths)
     writer = (df.writeStream.format(fmt).outputMode("append").queryName(name)
               .option("checkpointLocation", paths.checkpoint))
-    return _trigger(writer, trigger).start(paths.output)
+    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start(paths.output))
 
 
 def start_preview(df: DataFrame, checkpoint: str, name: str, trigger: dict | None = None,
@@ -70,7 +88,7 @@ def start_preview(df: DataFrame, checkpoint: str, name: str, trigger: dict | Non
     writer = (df.writeStream.format("console").outputMode("append").queryName(name)
               .option("checkpointLocation", checkpoint).option("numRows", str(rows))
               .option("truncate", "false"))
-    return _trigger(writer, trigger).start()
+    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
 
 
 def start_changelog(df: DataFrame, paths: StreamPaths, name: str, output_mode: str = "update",
@@ -83,7 +101,7 @@ def start_changelog(df: DataFrame, paths: StreamPaths, name: str, output_mode: s
 
     writer = (df.writeStream.outputMode(output_mode).queryName(name)
               .option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch))
-    return _trigger(writer, trigger).start()
+    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
 
 
 def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
