@@ -134,6 +134,7 @@ def test_payload_status_classes(spark):
 
 
 def test_encode_omits_nulls_and_keeps_empty_and_null_text(spark):
+    # A made-up message and an undecodable all-null row.
     df = spark.createDataFrame([("D1", None, "", "00", "", "null"), (None,) * 6], ",".join(
         f"{f} string" for f in MESSAGE_FIELDS))
     values = [r.v for r in df.select(encode_message().alias("v")).collect()]
@@ -174,6 +175,7 @@ def test_location_key_udf_matches_python(spark):
 
 
 def test_alert_body_escapes_and_renders_missing_as_empty(spark):
+    # A made-up alert with an HTML-like location.
     df = spark.createDataFrame([("D1", "00", None, "<b>Pier & Dock</b>")], "d string, c string, t string, l string")
     (row,) = df.select(alert_body(F.col("d"), F.col("c"), F.col("t"), F.col("l")).alias("b")).collect()
     assert row.b == ("<html><body><h1>An alert was detected from D1: </h1> <br><h3>Violation code : 00"

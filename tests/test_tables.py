@@ -16,6 +16,7 @@ def scratch(spark) -> str:
 
 
 def messages(spark, n: int):
+    # Made-up messages for the test.
     rows = [(f"D{i}", f"{i} Elm St", "01/02/2023", "00" if i % 2 else "07", "", "null") for i in range(n)]
     return spark.createDataFrame(rows, ", ".join(f"{f} string" for f in MESSAGE_FIELDS))
 
