@@ -27,6 +27,7 @@ def _paths(root: str, name: str) -> StreamPaths:
 
 
 def archive_drone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the drone topic into its own Parquet archive and return the archive."""
     root = work_dir(spark, "drone-archive")
     paths = _paths(root, "drone_archive")
     run_to_end(archive.start_drone_archive(spark, topic_dump(tables_dir, TOPIC_RECORDS), paths))
@@ -34,6 +35,7 @@ def archive_drone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_all_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay both message topics into the unified Parquet archive and return it."""
     root = work_dir(spark, "unified-archive")
     paths = _paths(root, "archive")
     run_to_end(archive.start_unified_archive(spark, topic_dump(tables_dir, TOPIC_RECORDS), paths))
@@ -41,6 +43,7 @@ def archive_all_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the alert topic into its own Parquet archive and return it."""
     root = work_dir(spark, "alert-archive")
     paths = _paths(root, "alert_archive")
     run_to_end(archive.start_alert_archive(spark, topic_dump(tables_dir, ALERT_RECORDS), paths))
@@ -48,6 +51,7 @@ def archive_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_drone_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the drone topic's alerts to a new alert topic and return its payloads."""
     root = work_dir(spark, "alert-router")
     sink = Transport.files(f"{root}/alert_topic")
     run_to_end(alerts.start_alert_router(spark, topic_dump(tables_dir, TOPIC_RECORDS), sink,
@@ -56,6 +60,7 @@ def route_drone_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a notification outbox from the alert topic and return its rows."""
     root = work_dir(spark, "outbox")
     paths = _paths(root, "outbox")
     run_to_end([alerts.start_outbox(spark, topic_dump(tables_dir, ALERT_RECORDS), paths, DEFAULT_RECIPIENT)])
@@ -72,36 +77,42 @@ def _changelog(spark, tables_dir, topics, build, schema, name, output_mode="upda
 
 
 def stream_code_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed records per code in hourly windows, as the latest changelog rows."""
     log = _changelog(spark, tables_dir, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
                      windows.CODE_COUNTS_SCHEMA, "code-counts-hourly")
     return latest_per_key(log, ["window_start", "violationCode"])
 
 
 def stream_alerts_per_drone_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed alerts per drone in one-hour windows sliding every 15 minutes."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], windows.alerts_per_drone_window,
                      windows.DRONE_ALERTS_SCHEMA, "drone-alert-windows")
     return latest_per_key(log, ["window_start", "droneID"])
 
 
 def stream_drone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed activity sessions per drone with a 30-minute gap."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], sessions.drone_sessions,
                      windows.SESSIONS_SCHEMA, "drone-sessions")
     return latest_per_key(log, ["droneID", "session_start"])
 
 
 def stream_daily_hotspots(spark: SparkSession, tables_dir: str, threshold: int = 20) -> DataFrame:
+    """Streamed normalised locations with at least ``threshold`` drone reports in a UTC day."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], windows.daily_location_reports,
                      windows.HOTSPOTS_SCHEMA, "daily-hotspots")
     return latest_per_key(log, ["day", "location_key"]).where(F.col("reports") >= threshold)
 
 
 def stream_running_code_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed running totals per code, as the newest complete table."""
     log = _changelog(spark, tables_dir, windows.MESSAGE_TOPICS, windows.running_code_totals,
                      windows.TOTALS_SCHEMA, "running-code-totals", output_mode="complete")
     return latest_batch(log)
 
 
 def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of both dumps kept by the streaming retry filter."""
     root = work_dir(spark, "dedup-retries")
     paths = _paths(root, "kept")
     messages = stream_topics(spark, topic_dump(tables_dir, TOPIC_RECORDS), [DRONE_TOPIC, TICKET_TOPIC])
