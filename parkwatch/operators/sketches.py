@@ -49,12 +49,13 @@ def location_count_quantiles(messages: DataFrame, qs: tuple[float, ...] = (0.5,
 def heavy_hitter_locations(messages: DataFrame, share: float = 0.001) -> DataFrame:
     """``location, violations`` for locations holding at least ``share`` of all.
 
-    The counts are exact: a partial aggregation per task, one shuffle, and a
-    threshold taken from a scalar subquery over the same rows.
+    The counts are exact: a partial aggregation per task and one shuffle. The
+    threshold is a scalar subquery summing the same aggregated counts, whose
+    exchange Spark reuses, so the archive is read in one pass.
     """
     rows = messages.where(F.col("location").isNotNull() & F.col("violationCode").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("location").agg(F.count(F.lit(1)).alias("violations"))
+    total = counts.select(F.sum("violations")).scalar()
     return counts.where(F.col("violations") >= F.lit(share) * total)
 
 
