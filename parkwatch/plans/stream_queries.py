@@ -101,7 +101,7 @@ def stream_daily_hotspots(spark: SparkSession, tables_dir: str, threshold: int =
     """Streamed normalised locations with at least ``threshold`` drone reports in a UTC day."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], windows.daily_location_reports,
                      windows.HOTSPOTS_SCHEMA, "daily-hotspots")
-    return latest_per_key(log, ["day", "location_key"]).where(F.col("reports") >= threshold)
+    return windows.hotspots(latest_per_key(log, ["day", "location"]), threshold)
 
 
 def stream_running_code_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,18 +65,30 @@ SESSIONS_SCHEMA = T.StructType([
 
 
 def daily_location_reports(records: DataFrame) -> DataFrame:
-    """Drone reports per normalised location and UTC day of arrival."""
+    """Drone reports per raw location text and UTC day of arrival.
+
+    The stream counts raw spellings; :func:`hotspots` maps the distinct
+    spellings to location keys when the counts are read, so no Python runs
+    per record inside the stream.
+    """
     rows = _decoded(records).where(F.col("location").isNotNull())
-    counts = rows.groupBy(F.window("timestamp", "1 day"), location_key("location").alias("location_key")).agg(
-        F.count(F.lit(1)).alias("reports"))
-    return counts.select(utc_day(F.col("window.start")).alias("day"), "location_key", "reports")
+    counts = rows.groupBy(F.window("timestamp", "1 day"), "location").agg(F.count(F.lit(1)).alias("reports"))
+    return counts.select(utc_day(F.col("window.start")).alias("day"), "location", "reports")
 
 
 HOTSPOTS_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("location_key", T.StringType()),
+    T.StructField("day", T.DateType()), T.StructField("location", T.StringType()),
     T.StructField("reports", T.LongType())])
 
 
+def hotspots(daily_spellings: DataFrame, threshold: int) -> DataFrame:
+    """``day, location_key, reports`` with at least ``threshold`` reports."""
+    keys = daily_spellings.select("location").distinct().withColumn("location_key", location_key("location"))
+    per_key = daily_spellings.join(keys, "location").groupBy("day", "location_key").agg(
+        F.sum("reports").alias("reports"))
+    return per_key.where(F.col("reports") >= threshold)
+
+
 def running_code_totals(records: DataFrame) -> DataFrame:
     """Total records per non-null code since the first record."""
     rows = _decoded(records).where(F.col("violationCode").isNotNull())
