@@ -3,12 +3,13 @@
 Two texts link when their shingle sets share at least PERCENT of their union. With one
 order of all shingles, rare ones first, linked sets share a shingle among the
 first few of each. Documents with equal sets are one node; nodes with equal size and prefix are one
-group, which enters the join once. The join runs in two steps, so that no large family of copies is compared
+group, which enters the join once. The join runs in three steps, so that no large family of copies is compared
 pair by pair:
 
-1. Each group takes the group it shares most prefix shingles with among the firsts of
-   its shingles' lists, and each node the first of its group. Verified pairs form components.
-2. Of groups that share a prefix shingle, only pairs from different components
+1. Every list of groups that share a prefix shingle draws a few heads. Each group is paired with the
+   heads it meets most often, and each node with the first of its group. Verified pairs form components.
+2. In long lists, groups outside the main component meet more of its members.
+3. Of groups that share a prefix shingle, only pairs from different components
    are left. Sizes and shared prefixes rule most of them out; the others are expanded to
    their nodes and verified.
 
@@ -23,7 +24,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.llm.bitmaps import BITS, bitmap_of, holds, may_hold
@@ -36,6 +37,8 @@ WIDTH = 5
 FREQUENT = 20
 HASHES_PER_RANGE = 4_000_000
 DOCS_AT_ONCE = 500
+HEADS = 3
+FAMILY = 32
 
 
 def prefix_length(size):
@@ -161,6 +164,57 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int = WIDTH) -> DataFram
     return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "src long, dst long")
 
 
+def _merge(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (node, component and more) after joining the components that ``links`` connect."""
+    ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("src", "dst")]
+    joined = connected_components(links.join(ends[0], "src").join(ends[1], "dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+    return (placed.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
+            .withColumn("component", F.coalesce("_to", "component")).select(*placed.columns))
+
+
+def _open_lists(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """The lists of groups that share a prefix shingle, where they hold several components.
+
+    ``low`` and ``high`` are a group's smallest and largest component, ``first`` its first node and ``groups`` the list's length.
+    """
+    together = Window.partitionBy("shingle")
+    groups = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"))
+    return (shared.select("shingle", "g", "n").join(groups, "g")
+            .select("*", F.count("*").over(together).alias("groups"), F.min("low").over(together).alias("_low"), F.max("high").over(together).alias("_high"))
+            .where("_low != _high").drop("_low", "_high"))
+
+
+def _family_pairs(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each group in a long list, pairs with FAMILY groups of other components there.
+
+    Long lists belong to large families of copies, whose last stragglers these pairs bring in.
+    """
+    lists = saved(_open_lists(shared, placed).where(F.col("groups") > FAMILY), "long-lists")
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("g"), "g")
+    heads = (lists.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= FAMILY)
+             .select("shingle", F.col("n").alias("_n"), F.col("low").alias("_low"), F.col("first").alias("b")))
+    own = lists.groupBy("g", "n", "low", F.col("first").alias("a")).agg(F.max(F.struct("groups", "shingle"))["shingle"].alias("shingle"))
+    return own.join(heads, "shingle").where((F.col("low") != F.col("_low")) & _alike(F.col("n"), F.col("_n"))).select("a", "b").distinct()
+
+
+def _pairs_left(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """Every pair of nodes from different components that sizes and shared prefixes allow to link.
+
+    Beyond the shared part of their prefixes, two sets share at most what follows one of the prefixes.
+    """
+    lists = saved(_open_lists(shared, placed), "open-lists")
+    one, two = (lists.select("shingle", *[F.col(c).alias(c + side) for c in ("g", "n", "low", "high")]) for side in "12")
+    apart = F.least("low1", "low2") != F.greatest("high1", "high2")
+    rest = F.greatest(*[F.ceil(PERCENT * F.col(n) / 100) - 1 for n in ("n1", "n2")])
+    groups = (one.join(two, "shingle").where((F.col("g1") < F.col("g2")) & apart & _alike(F.col("n1"), F.col("n2")))
+              .groupBy("g1", "g2", "n1", "n2").count()
+              .where((100 + PERCENT) * (F.col("count") + rest) >= PERCENT * (F.col("n1") + F.col("n2"))).select("g1", "g2"))
+    divided = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    groups = groups.unionByName(divided.select(F.col("g").alias("g1"), F.col("g").alias("g2")))
+    one, two = (placed.select(F.col("g").alias("g" + side), F.col("node").alias(node), F.col("component").alias("c" + side)) for side, node in ("1a", "2b"))
+    return groups.join(one, "g1").join(two, "g2").where("c1 != c2 and (g1 != g2 or a < b)").select("a", "b")
+
+
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -176,12 +230,18 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                   .agg(F.min("doc_id").alias("node")), "nodes")
     firsts = nodes.groupBy(F.col("group_key").alias("g")).agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
 
-    lists = _prefixes(docs.where("doc_id is not null"), frequent, width).groupBy("shingle", "g", "n").agg(F.lit(1).alias("_one"))
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("n", "g")).alias("head"), F.count("*").alias("groups")).where("groups > 1")
-    shared = saved(lists.join(heads, "shingle").select("shingle", "g", "n", "head"), "shared-prefixes")
-    nearest = (shared.where(F.col("g") != F.col("head.g")).where(_alike(F.col("n"), F.col("head.n")))
-               .groupBy("g", F.col("head.g").alias("h")).count()
-               .groupBy("g").agg(F.max(F.struct("count", "h"))["h"].alias("h")))
+    # Any group of a list may head it. Each list draws HEADS of them, the same ones in all lists that share them.
+    together = Window.partitionBy("shingle")
+    heads = [f"h{i}" for i in range(HEADS)]
+    drawn = [F.min(F.struct(F.xxhash64(F.lit(i), "g").alias("draw"), "g", "n")).over(together).alias(h) for i, h in enumerate(heads)]
+    shared = saved(_prefixes(docs.where("doc_id is not null"), frequent, width)
+                   .select("shingle", "g", "n", F.min("g").over(together).alias("_low"), F.max("g").over(together).alias("_high"), *drawn)
+                   .where("_low != _high").dropDuplicates(["shingle", "g"])
+                   .select("shingle", "g", "n", *[F.struct(f"{h}.g", f"{h}.n").alias(h) for h in heads]), "shared-prefixes")
+    near = (shared.select("g", "n", F.posexplode(F.array(*heads)).alias("draw", "head"))
+            .where((F.col("g") != F.col("head.g")) & _alike(F.col("n"), F.col("head.n")))
+            .groupBy("g", "draw", F.col("head.g").alias("h")).count())
+    nearest = near.groupBy("g", "draw").agg(F.max(F.struct("count", "h"))["h"].alias("h")).select("g", "h").distinct()
     to_first = firsts.select(F.col("g").alias("h"), F.col("first").alias("b"))
     between = nearest.join(firsts, "g").join(to_first, "h").select(F.col("first").alias("a"), "b")
     inside = (nodes.join(firsts.where("nodes > 1"), nodes["group_key"] == firsts["g"]).where("node != first")
@@ -193,34 +253,11 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = saved(may_hold(docs.where("doc_id is not null and text is not null"), bitmap_of(live), "doc_id").dropDuplicates(["doc_id"]), "live-texts")
     links = saved(verified(pairs, texts, width), "first-links")
 
-    placed = saved(nodes.join(connected_components(links), "node", "left")
-                   .select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"), F.coalesce("component", "node").alias("component")), "placed")
-    grouped = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = saved(shared.select("shingle", "g", "n").join(grouped, "g"), "placed-prefixes")
-    mixed = open_lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low != _high").select("shingle")
-    left = open_lists.join(mixed, "shingle")
-    one, two = left.select("shingle", *[F.col(c).alias(c + "1") for c in ("g", "n", "low", "high")]), left.select(
-        "shingle", *[F.col(c).alias(c + "2") for c in ("g", "n", "low", "high")])
-    apart = F.least("low1", "low2") != F.greatest("high1", "high2")
-    rest = F.greatest(*[F.col(n) - prefix_length_column(F.col(n)) for n in ("n1", "n2")])
-    group_pairs = (one.join(two, "shingle").where((F.col("g1") < F.col("g2")) & apart & _alike(F.col("n1"), F.col("n2")))
-                   .groupBy("g1", "g2", "n1", "n2").count()
-                   .where((100 + PERCENT) * (F.col("count") + rest) >= PERCENT * (F.col("n1") + F.col("n2"))).select("g1", "g2"))
-    group_pairs = group_pairs.unionByName(grouped.where("low != high").select(F.col("g").alias("g1"), F.col("g").alias("g2")))
-    member = {s: placed.select(F.col("g").alias("g" + s), F.col("node").alias(n), F.col("component").alias("c" + s)) for s, n in (("1", "a"), ("2", "b"))}
-    members = (group_pairs.join(member["1"], "g1").join(member["2"], "g2").where("c1 != c2 and (g1 != g2 or a < b)").select("a", "b"))
-    more = saved(verified(members, texts, width), "more-links")
-
-    final = placed.select("node", "component")
-    merged = connected_components(more.join(final.withColumnsRenamed({"node": "src", "component": "c1"}), "src")
-                                  .join(final.withColumnsRenamed({"node": "dst", "component": "c2"}), "dst")
-                                  .select(F.col("c1").alias("src"), F.col("c2").alias("dst")))
-    final = (final.join(merged.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
-             .select("node", F.coalesce("_to", "component").alias("_component")))
-    by_set = nodes.join(final, "node").select("set_key", "_component")
+    placed = saved(_merge(nodes.select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"),
+                                       F.col("node").alias("component")), links), "placed")
+    links = saved(verified(_family_pairs(shared, placed), texts, width), "family-links")
+    placed = saved(_merge(placed, links), "placed-again")
+    links = saved(verified(_pairs_left(shared, placed), texts, width), "last-links")
+    by_set = nodes.join(_merge(placed, links).select("node", "component"), "node").select("set_key", "component")
     return (signed.join(by_set, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id")))
-
-
-def prefix_length_column(size: Column) -> Column:
-    return size - F.ceil(PERCENT * size / 100) + 1
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
