@@ -12,7 +12,9 @@ The chain starts anew every CHAIN words.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,12 +27,12 @@ from parkwatch.llm.shingles import shingle_sets
 
 WORD = re.compile(r"\w+")
 CHAIN = 64
-SLOTS = 1 << 18
+SLOTS = 1 << 21
 SURE = 25.0
 CLEAR = -30.0
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 8_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
 CHAINS_FITTED = 12_000
-UNKNOWN = -1.0
+UNKNOWN = -2.0
 STEPS = 80
 
 
@@ -83,7 +85,7 @@ class _Scores(dict):
 
 @dataclass
 class Tagger:
-    """A fitted field and how the expected number of toxic words turns into a score."""
+    """A fitted field and how the sum of squared probabilities turns into a score."""
 
     weights: np.ndarray
     links: np.ndarray
@@ -102,50 +104,54 @@ class Tagger:
         chance = np.zeros_like(grid)
         if len(owner):
             chance = np.ascontiguousarray(marginals(np.ascontiguousarray(grid.reshape(-1, CHAIN).T), self.links)[0].T).ravel()
-        sums = np.bincount(owner, weights=chance.reshape(-1, CHAIN).sum(axis=1), minlength=len(texts))
+        sums = np.bincount(owner, weights=(chance ** 2).reshape(-1, CHAIN).sum(axis=1), minlength=len(texts))
         return self.score(sums), np.split(chance[place], np.cumsum(counts)[:-1])
 
-    def score(self, expected: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * np.log(expected + 0.01) + self.base)))
+    def score(self, sums: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.slope * np.log(sums + 0.01) + self.base)))
 
 
 def unlike_texts(texts: list[str], kept: int = 8) -> np.ndarray:
     """Which texts to keep so that near copies count once: no two share any of their smallest shingle hashes."""
     seen: set[int] = set()
     out = np.zeros(len(texts), dtype=bool)
-    for i, hashes in enumerate(shingle_sets([t.encode() for t in texts])):
-        least = set(hashes[:kept].tolist())
-        out[i] = not least & seen
-        seen |= least
+    for i in range(0, len(texts), 500):
+        for j, hashes in enumerate(shingle_sets([t.encode() for t in texts[i:i + 500]]), i):
+            least = set(hashes[:kept].tolist())
+            out[j] = not least & seen
+            seen |= least
     return out
 
 
 def _telling(present: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Which features turn up in toxic documents beyond chance, by a likelihood-ratio test."""
     seen = [np.bincount(np.concatenate([p for p, t in zip(present, toxic, strict=True) if t == side]), minlength=SLOTS) for side in (0, 1)]
-    clean, bad = seen[0].astype(float), seen[1].astype(float)
+    there = np.flatnonzero(seen[1])
+    clean, bad = seen[0][there].astype(float), seen[1][there].astype(float)
     n_clean, n_bad = float((toxic == 0).sum()), float((toxic == 1).sum())
     share = (clean + bad) / (n_clean + n_bad)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * sum(np.where(k > 0, k * np.log(k / (n * share)), 0) + np.where(n > k, (n - k) * np.log((n - k) / (n * (1 - share))), 0)
                         for k, n in ((clean, n_clean), (bad, n_bad)))
-    return (ratio > SURE) & (bad / n_bad > 10 * clean / n_clean)
+    out = np.zeros(SLOTS, dtype=bool)
+    out[there[(ratio > SURE) & (bad / n_bad > 10 * clean / n_clean)]] = True
+    return out
 
 
 def fit_tagger(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Tagger:
     """Fit the field on labelled texts. With labels of one kind only, every text scores as that kind."""
     if len(set(toxic.tolist())) < 2:
-        return Tagger(np.zeros(SLOTS), np.zeros(3), 0.0, 10.0 if toxic.any() else -10.0)
-    words = [WORD.findall(text) for text in texts]
-    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-    features = np.array([word_features(w) for w in numbers] or [[0, 0, 0]], dtype=np.int64)
-    coded = [np.fromiter((numbers[w] for w in ws), np.int64, len(ws)) for ws in words]
+        return Tagger(np.zeros(SLOTS, dtype=np.float32), np.zeros(3), 0.0, 10.0 if toxic.any() else -10.0)
+    numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
+    coded = [np.array([numbers[w] for w in WORD.findall(text)], dtype=np.int32) for text in texts]
+    features = np.fromiter(chain.from_iterable(map(word_features, numbers)), np.int32, 3 * len(numbers)).reshape(-1, 3)
+    del numbers
     telling = _telling([np.unique(features[c]) for c in coded], toxic)
     marked = telling[features].any(axis=1)
     counts = np.fromiter(map(len, coded), np.int64, len(coded))
     place, owner = _layout(counts)
     flat = np.concatenate(coded)
-    grid = np.full(len(owner) * CHAIN, -1)
+    grid = np.full(len(owner) * CHAIN, -1, dtype=np.int32)
     grid[place] = flat
     truth = np.zeros(len(grid), dtype=bool)
     truth[place] = marked[flat] & np.repeat(toxic == 1, counts)
@@ -171,11 +177,11 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Tagger:
         slope = seen - expected - 0.01 * links
         link_speed += slope ** 2
         links += 0.2 * slope / np.sqrt(link_speed)
-    full = np.full(SLOTS, UNKNOWN)
+    full = np.full(SLOTS, UNKNOWN, dtype=np.float32)
     full[used] = weights
-    tagger = Tagger(full.astype(np.float32), links, 1.0, 0.0)
+    tagger = Tagger(full, links, 1.0, 0.0)
     known = _Scores(tagger.weights)
-    chances = [p.sum() for _, block in in_blocks(texts) for p in tagger.tag(block, known)[1]]
+    chances = [(p ** 2).sum() for _, block in in_blocks(texts) for p in tagger.tag(block, known)[1]]
     x = np.stack([np.log(np.array(chances) + 0.01), np.ones(len(texts))])
     fit = np.zeros(2)
     for _ in range(30):
