@@ -30,7 +30,7 @@ CHAIN = 64
 SLOTS = 1 << 21
 SURE = 25.0
 CLEAR = -30.0
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_500
 CHAINS_FITTED = 12_000
 UNKNOWN = -2.0
 STEPS = 80
