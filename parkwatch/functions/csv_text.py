@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 # Each field is preceded by a comma once one is put in front of the line: a
 # quoted field (doubled quotes inside) that ends at a comma or the line end,
-# or else any run of non-comma characters.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# or else any run of non-comma characters. The possessive runs (``*+``) keep
+# long fields off the matcher's stack.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def strip_line_end(line: Column | str) -> Column:
     """The line without a final carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:

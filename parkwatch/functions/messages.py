@@ -28,6 +28,22 @@ def payload_text(value: Column | str) -> Column:
     return value.cast("string")
 
 
+def is_single_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, in strict quoting.
+
+    The parser stops after a first complete value. As the first of two array
+    elements, a value with anything behind it fails to parse.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), T.ArrayType(T.StringType()),
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == "end"), F.lit(False))
+
+
+def single_object(text: Column) -> Column:
+    """The text if it is exactly one JSON object, else null."""
+    return F.when(is_single_value(text) & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), text)
+
+
 def decode_payload(text: Column | str) -> Column:
     """Parse a JSON payload into the message struct.
 
@@ -37,7 +53,7 @@ def decode_payload(text: Column | str) -> Column:
     gives a struct of six nulls, which adds nothing to any count.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, MESSAGE_SCHEMA)
+    return F.from_json(single_object(text), MESSAGE_SCHEMA)
 
 
 def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -73,7 +89,7 @@ def payload_members(text: Column | str) -> Column:
     a null value. Non-object payloads give null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, PAYLOAD_MAP_SCHEMA)
+    return F.from_json(single_object(text), PAYLOAD_MAP_SCHEMA)
 
 
 def is_alert(code: Column | str = "violationCode") -> Column:
