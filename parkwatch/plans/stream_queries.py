@@ -15,8 +15,7 @@ from parkwatch.plans.catalog import ALERT_RECORDS, TOPIC_RECORDS, topic_dump
 from parkwatch.session import work_dir
 from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, TICKET_TOPIC, Transport, stream_topics
 from parkwatch.streaming import alerts, archive, retries, sessions, windows
-from parkwatch.streaming.sinks import (StreamPaths, latest_batch, latest_per_key, read_changelog,
-                                       run_to_end, start_file_sink)
+from parkwatch.streaming.sinks import StreamPaths, read_changelog, run_to_end, start_changelog, summed
 
 # Recipient of alert notifications in the outbox.
 DEFAULT_RECIPIENT = "alerts@parkwatch.invalid"
@@ -67,56 +66,54 @@ def alert_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(paths.output)
 
 
-def _changelog(spark, tables_dir, topics, build, schema, name, output_mode="update"):
+def _changelog(spark, tables_dir, topics, summarise, schema, name):
     root = work_dir(spark, name)
     paths = _paths(root, name)
-    query = windows.start_windowed(spark, topic_dump(tables_dir, TOPIC_RECORDS), topics, build, paths, name,
-                                   output_mode)
+    query = windows.start_windowed(spark, topic_dump(tables_dir, TOPIC_RECORDS), topics, summarise, paths, name)
     run_to_end([query])
     return read_changelog(spark, paths.output, schema)
 
 
 def stream_code_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed records per code in hourly windows, as the latest changelog rows."""
+    """Streamed records per code in hourly windows, summed over the batches."""
     log = _changelog(spark, tables_dir, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
                      windows.CODE_COUNTS_SCHEMA, "code-counts-hourly")
-    return latest_per_key(log, ["window_start", "violationCode"])
+    return summed(log, ["window_start", "window_end", "violationCode"])
 
 
 def stream_alerts_per_drone_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed alerts per drone in one-hour windows sliding every 15 minutes."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], windows.alerts_per_drone_window,
                      windows.DRONE_ALERTS_SCHEMA, "drone-alert-windows")
-    return latest_per_key(log, ["window_start", "droneID"])
+    return summed(log, ["window_start", "window_end", "droneID"])
 
 
 def stream_drone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed activity sessions per drone with a 30-minute gap."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], sessions.drone_sessions,
                      windows.SESSIONS_SCHEMA, "drone-sessions")
-    return latest_per_key(log, ["droneID", "session_start"])
+    return sessions.merge_sessions(log)
 
 
 def stream_daily_hotspots(spark: SparkSession, tables_dir: str, threshold: int = 20) -> DataFrame:
     """Streamed normalised locations with at least ``threshold`` drone reports in a UTC day."""
     log = _changelog(spark, tables_dir, [DRONE_TOPIC], windows.daily_location_reports,
                      windows.HOTSPOTS_SCHEMA, "daily-hotspots")
-    return windows.hotspots(latest_per_key(log, ["day", "location"]), threshold)
+    return windows.hotspots(summed(log, ["day", "location"]), threshold)
 
 
 def stream_running_code_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed running totals per code, as the newest complete table."""
+    """Streamed running totals per code."""
     log = _changelog(spark, tables_dir, windows.MESSAGE_TOPICS, windows.running_code_totals,
-                     windows.TOTALS_SCHEMA, "running-code-totals", output_mode="complete")
-    return latest_batch(log)
+                     windows.TOTALS_SCHEMA, "running-code-totals")
+    return summed(log, ["violationCode"])
 
 
 def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of both dumps kept by the streaming retry filter."""
+    """Records of both dumps that are not producer retries."""
     root = work_dir(spark, "dedup-retries")
-    paths = _paths(root, "kept")
-    messages = stream_topics(spark, topic_dump(tables_dir, TOPIC_RECORDS), [DRONE_TOPIC, TICKET_TOPIC])
-    alert_stream = stream_topics(spark, topic_dump(tables_dir, ALERT_RECORDS), [ALERT_TOPIC])
-    kept = retries.drop_retries(messages.unionByName(alert_stream))
-    run_to_end([start_file_sink(kept, paths, "dedup-retries")])
-    return spark.read.parquet(paths.output)
+    paths = _paths(root, "deliveries")
+    messages = stream_topics(spark, topic_dump(tables_dir, TOPIC_RECORDS), [DRONE_TOPIC, TICKET_TOPIC], exact_copies=True)
+    alert_stream = stream_topics(spark, topic_dump(tables_dir, ALERT_RECORDS), [ALERT_TOPIC], exact_copies=True)
+    run_to_end([start_changelog(messages.unionByName(alert_stream), retries.deliveries, paths, "dedup-retries")])
+    return retries.drop_retries(read_changelog(spark, paths.output, retries.DELIVERY_SCHEMA))

@@ -1,91 +1,36 @@
-"""Opt-in streaming filter that drops producer retries.
+"""Filters producer retries out of topic streams.
 
-A record is a retry when another record of the same topic carries the same
-bytes and was created at most ten minutes earlier, or at the same instant
-with a smaller (partition, offset). A retry of a retry is still a retry.
-Null and empty payloads are never dropped. Copies of one
-(topic, partition, offset) are one record.
-
-The rule needs, per payload, the recent creation times seen, so it is a
-custom stateful operator, ``applyInPandasWithState``. Records are keyed by
-topic and a hash bucket of the payload, so one Python call decides many
-payloads at once with vectorised pandas. A bucket's state keeps only the
-records created within the window before the watermark, and an event-time
-timeout drops a quiet bucket, so state stays bounded in time.
+A record is a retry when an earlier record of its topic has the same payload and a
+timestamp at most the window before; equal times put the smaller partition
+and offset first. Micro-batches log each record's key, time and payload
+hash, and the filter runs over the log, so that a record which arrives late still
+decides about those after it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Tasks carry this module's Python code with them, so executors run it
-# without an installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RETRY_WINDOW_MS = 10 * 60 * 1000
-DEFAULT_BUCKETS = 256
-
-KEPT_SCHEMA = "topic string, partition int, offset long, timestamp timestamp"
-STATE_SCHEMA = "seen array<struct<value:binary, ts:long, partition:int, offset:long>>"
-_COLUMNS = ["value", "ts", "partition", "offset"]
-
-
-def flag_retries(rows: pd.DataFrame) -> pd.Series:
-    """True for each row that is a retry of an earlier row with the same value.
+from pyspark.sql import types as T
 
-    ``rows`` holds distinct records with ``value, ts, partition, offset``.
-    After sorting by value, time, partition and offset, a row is a retry
-    exactly when its predecessor of the same value is at most the window
-    earlier (an equal time sorts the smaller partition and offset first).
-    """
-    ordered = rows.sort_values(["value", "ts", "partition", "offset"], kind="mergesort")
-    same = ordered["value"].eq(ordered["value"].shift())
-    close = (ordered["ts"] - ordered["ts"].shift()) <= RETRY_WINDOW_MS
-    return (same & close).reindex(rows.index)
+RETRY_WINDOW_US = 10 * 60 * 1_000_000
 
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("payload", T.StringType())])
 
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    topic = key[0]
-    seen = pd.DataFrame(state.get[0] if state.exists else [], columns=_COLUMNS)
-    fresh = pd.concat(list(batches), ignore_index=True)
-    fresh = fresh.drop_duplicates(["partition", "offset"])
-    known = set(zip(seen["partition"], seen["offset"]))
-    fresh = fresh[[(p, o) not in known for p, o in zip(fresh["partition"], fresh["offset"])]]
-    combined = pd.concat([seen.assign(_new=False), fresh[_COLUMNS].assign(_new=True)], ignore_index=True)
-    combined["ts"] = combined["ts"].astype("int64")
-    retry = flag_retries(combined)
-    kept_keys = combined[combined["_new"] & ~retry][["partition", "offset"]]
-    kept = fresh.merge(kept_keys, on=["partition", "offset"])
-    horizon = state.getCurrentWatermarkMs() - RETRY_WINDOW_MS
-    recent = combined[combined["ts"] >= horizon]
-    state.update(([tuple(r) for r in recent[_COLUMNS].itertuples(index=False)],))
-    state.setTimeoutTimestamp(int(combined["ts"].max()) + RETRY_WINDOW_MS)
-    if len(kept):
-        yield pd.DataFrame({"topic": topic, "partition": kept["partition"], "offset": kept["offset"],
-                            "timestamp": kept["timestamp"]})
 
+def deliveries(records: DataFrame) -> DataFrame:
+    """Key, time and payload hash of each record; null for records without a payload."""
+    return records.select("topic", "partition", "offset", "timestamp",
+                          F.when(F.length("value") > 0, F.sha2("value", 256)).alias("payload"))
 
-def drop_retries(records: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``topic, partition, offset, timestamp`` of every record that is not a retry.
 
-    ``records`` must carry a watermark on ``timestamp``.
-    """
-    empty = F.col("value").isNull() | (F.length("value") == 0)
-    passthrough = (records.where(empty).select("topic", "partition", "offset", "timestamp")
-                   .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    keyed = records.where(~empty).select(
-        "topic", F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
-        "value", F.unix_millis("timestamp").alias("ts"), "partition", "offset", "timestamp")
-    decided = keyed.groupBy("topic", "bucket").applyInPandasWithState(
-        _decide, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return decided.unionByName(passthrough)
+def drop_retries(delivered: DataFrame) -> DataFrame:
+    """``topic, partition, offset, timestamp`` of every delivery that is not a retry; empty payloads never are."""
+    same = Window.partitionBy("topic", "payload").orderBy("timestamp", "partition", "offset")
+    since = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(same))
+    full = delivered.where("payload is not null").withColumn("_since", since)
+    kept = full.where(F.col("_since").isNull() | (F.col("_since") > RETRY_WINDOW_US)).drop("_since")
+    return kept.unionByName(delivered.where("payload is null")).select("topic", "partition", "offset", "timestamp")

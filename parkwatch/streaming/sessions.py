@@ -1,75 +1,39 @@
-"""Streaming activity sessions per drone.
+"""Activity sessions per drone.
 
 A session is a maximal run of a drone's records, ordered by timestamp, in
 which each record comes less than the gap after the previous one; it ends
-at its last timestamp plus the gap. Spark's session windows only run in
-append mode, which never emits sessions still open when a replay ends, so
-sessions are a per-drone stateful operator: each trigger emits the open
-session's current row and every session it closed, into a changelog whose
-latest row per (drone, session start) is the answer. State is one open
-session per drone, closed by an event-time timeout.
+at its last timestamp plus the gap. A record is a session of its own, and
+sessions that overlap are one. Micro-batches write the sessions of their own
+records; readers merge them by the same rule, in whatever order they came.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parkwatch.functions.messages import decode_payload, is_alert, payload_text
 
-# Tasks carry this module's Python code with them, so executors run it
-# without an installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GAP_US = 30 * 60 * 1_000_000
-
-SESSION_SCHEMA = ("droneID string, session_start timestamp, session_end timestamp, "
-                  "records long, alerts long")
-STATE_SCHEMA = "start long, last long, records long, alerts long"
-
-
-def _row(drone: str, start: int, last: int, records: int, alerts: int) -> dict:
-    return {"droneID": drone, "session_start": pd.Timestamp(start, unit="us", tz="UTC"),
-            "session_end": pd.Timestamp(last + GAP_US, unit="us", tz="UTC"), "records": records, "alerts": alerts}
+GAP = "30 minutes"
 
 
-def _sessionize(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    drone = key[0]
-    if state.hasTimedOut:
-        start, last, records, alerts = state.get
-        state.remove()
-        yield pd.DataFrame([_row(drone, start, last, records, alerts)])
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="mergesort")
-    current = list(state.get) if state.exists else None
-    out = []
-    for ts, alert in zip(rows["ts"].astype("int64"), rows["alert"]):
-        if current is not None and ts - current[1] < GAP_US:
-            current[0] = min(current[0], int(ts))
-            current[1] = max(current[1], int(ts))
-            current[2] += 1
-            current[3] += int(alert)
-            continue
-        if current is not None:
-            out.append(_row(drone, *current))
-        current = [int(ts), int(ts), 1, int(alert)]
-    out.append(_row(drone, *current))
-    state.update(tuple(current))
-    state.setTimeoutTimestamp((current[1] + GAP_US) // 1000)
-    yield pd.DataFrame(out)
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """Join overlapping sessions of a drone: ``droneID, session_start, session_end, records, alerts``."""
+    order = Window.partitionBy("droneID").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("session_start") < reached, 0).otherwise(1)
+    return (parts.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("droneID", "_session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("records").alias("records"), F.sum("alerts").alias("alerts"))
+            .drop("_session"))
 
 
 def drone_sessions(records: DataFrame) -> DataFrame:
-    """Session rows per drone; ``records`` must carry a watermark on ``timestamp``."""
+    """The sessions that ``records`` alone make up."""
     message = decode_payload(payload_text("value"))
-    rows = records.select(message["droneID"].alias("droneID"), F.unix_micros("timestamp").alias("ts"),
-                          F.coalesce(is_alert(message["violationCode"]), F.lit(False)).cast("int").alias("alert"), "timestamp")
-    rows = rows.where(F.col("droneID").isNotNull())
-    return rows.groupBy("droneID").applyInPandasWithState(
-        _sessionize, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    alert = F.coalesce(is_alert(message["violationCode"]), F.lit(False))
+    rows = records.select(message["droneID"].alias("droneID"), F.col("timestamp").alias("session_start"),
+                          (F.col("timestamp") + F.expr(f"interval {GAP}")).alias("session_end"),
+                          F.lit(1).cast("long").alias("records"), alert.cast("long").alias("alerts"))
+    return merge_sessions(rows.where(F.col("droneID").isNotNull()))

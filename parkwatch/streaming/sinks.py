@@ -9,9 +9,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -91,15 +92,19 @@ def start_preview(df: DataFrame, checkpoint: str, name: str, trigger: dict | Non
     return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
 
 
-def start_changelog(df: DataFrame, paths: StreamPaths, name: str, output_mode: str = "update",
+def start_changelog(df: DataFrame, summarise: Callable[[DataFrame], DataFrame], paths: StreamPaths, name: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Write every micro-batch's output rows to ``<output>/batch=<id>``."""
+    """Write a summary of every micro-batch's own rows to ``<output>/batch=<id>``.
+
+    Readers combine the summaries, so records count whenever they arrive, and
+    a retried batch overwrites its own folder.
+    """
     output = paths.output.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        summarise(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    writer = (df.writeStream.outputMode(output_mode).queryName(name)
+    writer = (df.writeStream.outputMode("append").queryName(name)
               .option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch))
     return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
 
@@ -110,41 +115,34 @@ def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(path)
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest row of each key in a changelog (update-mode output)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-            .drop("_r", "batch"))
+def summed(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The partial counts of all batches added up per key."""
+    counts = [name for name in log.columns if name not in (*keys, "batch")]
+    return log.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def compact_changelog(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> int:
-    """Write the current table of a changelog to a new snapshot folder.
+    """Write the sums of a changelog so far to a new snapshot folder.
 
-    The snapshot holds the newest row per key with its batch id; readers then
-    combine it with the batches after it (:func:`read_compacted`), so a
+    Readers add the batches after it (:func:`read_compacted`), so a
     long-running query's history is read once instead of on every read.
     Nothing is deleted. Returns the newest batch id in the snapshot.
     """
     log = read_changelog(spark, log_path, schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    current = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
-    current.write.mode("errorifexists").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path).agg(F.max("batch")).first()[0]
+    newest = log.agg(F.max("batch")).first()[0]
+    newest = -1 if newest is None else newest
+    (summed(log.where(F.col("batch") <= newest), keys).withColumn("batch", F.lit(newest).cast("long"))
+     .write.mode("errorifexists").parquet(snapshot_path))
+    return newest
 
 
 def read_compacted(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> DataFrame:
-    """The current table from a snapshot plus the changelog batches after it."""
+    """The current sums from a snapshot plus the changelog batches after it."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
     snapshot = spark.read.schema(full).parquet(snapshot_path)
     upto = snapshot.agg(F.max("batch")).first()[0]
     later = read_changelog(spark, log_path, schema).where(F.col("batch") > F.lit(upto if upto is not None else -1))
-    return latest_per_key(snapshot.unionByName(later), keys)
-
-
-def latest_batch(log: DataFrame) -> DataFrame:
-    """The rows of the newest batch (complete-mode output)."""
-    last = log.select(F.max("batch")).scalar()
-    return log.where(F.col("batch") == last).drop("batch")
+    return summed(snapshot.unionByName(later), keys)
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

@@ -1,11 +1,8 @@
 """Event-time stream analytics over topic records.
 
-Windows are on the record timestamp (UTC). State is bounded by the watermark
-on that timestamp: once the watermark passes a window's end, Spark finalises
-and drops it. Aggregations run in update mode into a changelog, so every
-trigger records the rows it changed and the current answer is the latest
-row per key, including windows that are still open when a bounded replay
-ends.
+Windows are on the record timestamp (UTC). Every micro-batch is summarised by
+itself into a changelog and readers add the summaries up, so each record counts
+whatever its arrival order, and no window is held in state.
 """
 
 from __future__ import annotations
@@ -98,7 +95,7 @@ def running_code_totals(records: DataFrame) -> DataFrame:
 TOTALS_SCHEMA = T.StructType([T.StructField("violationCode", T.StringType()), T.StructField("total", T.LongType())])
 
 
-def start_windowed(spark: SparkSession, transport: Transport, topics: list[str], build, paths: StreamPaths,
-                   name: str, output_mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
-    """Run one of the aggregations above as a checkpointed changelog query."""
-    return start_changelog(build(stream_topics(spark, transport, topics)), paths, name, output_mode, trigger)
+def start_windowed(spark: SparkSession, transport: Transport, topics: list[str], summarise, paths: StreamPaths,
+                   name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run one of the summaries above as a checkpointed changelog query."""
+    return start_changelog(stream_topics(spark, transport, topics, exact_copies=True), summarise, paths, name, trigger)

@@ -21,9 +21,10 @@ from parkwatch.plans import feed_queries, stream_queries
 from parkwatch.plans.catalog import ALERT_RECORDS, TOPIC_RECORDS, records, topic_dump
 from parkwatch.sources.topics import Transport
 from parkwatch.streaming import archive, windows
-from parkwatch.streaming.retries import RETRY_WINDOW_MS
-from parkwatch.streaming.sinks import (CheckpointMismatchError, StreamPaths, compact_changelog, latest_per_key,
-                                       read_changelog, read_compacted, run_to_end)
+from parkwatch.streaming.retries import RETRY_WINDOW_US, drop_retries
+from parkwatch.streaming.sessions import merge_sessions
+from parkwatch.streaming.sinks import (CheckpointMismatchError, StreamPaths, compact_changelog, read_changelog,
+                                       read_compacted, run_to_end, summed)
 from tests.compare import spark_bag
 
 
@@ -88,7 +89,7 @@ def test_retry_filter_matches_brute_force(spark, sf0001):
             kept[(r.topic, r.partition, r.offset)] += 1
             continue
         retry = any(s.topic == r.topic and s.value == r.value and (s.partition, s.offset) != (r.partition, r.offset)
-                    and ((r.us - RETRY_WINDOW_MS * 1000 <= s.us < r.us)
+                    and ((r.us - RETRY_WINDOW_US <= s.us < r.us)
                          or (s.us == r.us and (s.partition, s.offset) < (r.partition, r.offset)))
                     for s in rows)
         if not retry:
@@ -189,7 +190,7 @@ def test_compacted_changelog_reads_like_the_full_log(spark, sf0001):
     topic_dir = os.path.join(root, "topic")
     transport = Transport.files(topic_dir, overlapping=True)
     paths = StreamPaths(os.path.join(root, "log"), os.path.join(root, "checkpoint"))
-    keys = ["window_start", "violationCode"]
+    keys = ["window_start", "window_end", "violationCode"]
     first = dump.where(F.col("timestamp") < F.lit("2024-01-01"))
     first.write.parquet(topic_dir)
     run_to_end([windows.start_windowed(spark, transport, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
@@ -198,7 +199,45 @@ def test_compacted_changelog_reads_like_the_full_log(spark, sf0001):
     dump.where(F.col("timestamp") >= F.lit("2024-01-01")).write.mode("append").parquet(topic_dir)
     run_to_end([windows.start_windowed(spark, transport, windows.MESSAGE_TOPICS, windows.code_counts_per_hour,
                                        paths, "compact-test")])
-    full = latest_per_key(read_changelog(spark, paths.output, windows.CODE_COUNTS_SCHEMA), keys)
+    full = summed(read_changelog(spark, paths.output, windows.CODE_COUNTS_SCHEMA), keys)
     compacted = read_compacted(spark, paths.output, os.path.join(root, "snapshot"), windows.CODE_COUNTS_SCHEMA, keys)
     assert spark_bag(compacted) == spark_bag(full, compacted.columns)
     assert spark_bag(full) == spark_bag(stream_queries.stream_code_counts_per_hour(spark, sf0001), full.columns)
+
+
+STREAMED = [
+    stream_queries.stream_code_counts_per_hour, stream_queries.stream_running_code_totals,
+    stream_queries.stream_alerts_per_drone_window, stream_queries.stream_drone_sessions,
+    stream_queries.stream_dedup_redelivered,
+]
+
+
+@pytest.fixture(scope="module")
+def shuffled_tables(spark, sf0001):
+    """The topic tables dealt at random over hundreds of files, so that they arrive in several batches."""
+    root = tempfile.mkdtemp(prefix="shuffled-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    for name, files in ((TOPIC_RECORDS, 300), (ALERT_RECORDS, 20)):
+        dump = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        dump.repartition(files, F.rand(7)).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("query", STREAMED, ids=lambda q: q.__name__)
+def test_arrival_order_changes_nothing(spark, sf0001, shuffled_tables, query):
+    assert spark_bag(query(spark, shuffled_tables)) == spark_bag(query(spark, sf0001))
+
+
+def test_a_late_record_does_not_join_a_later_session(spark):
+    # Made-up partial sessions; the second batch brings a record from before the first one's.
+    parts = [("D1", "10:00", "10:30", 1, 0), ("D1", "09:12", "09:42", 1, 1), ("D1", "10:29", "10:59", 2, 0), ("D1", "10:59", "11:29", 1, 0)]
+    rows = spark.createDataFrame(parts, "droneID string, a string, b string, records long, alerts long").selectExpr(
+        "droneID", "timestamp('2024-01-01 ' || a) session_start", "timestamp('2024-01-01 ' || b) session_end", "records", "alerts")
+    got = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.records, r.alerts) for r in merge_sessions(rows).collect())
+    assert [g[2:] for g in got] == [(1, 1), (3, 0), (1, 0)]
+
+
+def test_retry_window_is_exact_to_the_microsecond(spark):
+    # Made-up deliveries of one payload: ten minutes apart, and then ten minutes and 400 microseconds.
+    rows = spark.sql("""select 't' topic, 0 partition, offset, timestamp_micros(at) timestamp, 'p' payload
+                        from values (0L, 0L), (1L, 600000000L), (2L, 1200000400L) as v(offset, at)""")
+    assert sorted(r.offset for r in drop_retries(rows).collect()) == [0, 2]
