@@ -80,11 +80,11 @@ def stratified_sample_per_code(messages: DataFrame, per_code: int = 100, seed: i
 
     ``n_c`` comes from a per-code count joined back by broadcast when the code
     table is small; every row draws its own random number, so repeated rows
-    are sampled independently. The seed makes a run over the same input
-    layout repeatable.
+    are sampled independently. The numbers are drawn before the join, so the
+    seed makes a run over the same input layout repeatable however it joins.
     """
-    rows = messages.where(F.col("violationCode").isNotNull())
-    sizes = rows.groupBy("violationCode").agg(F.count(F.lit(1)).alias("_n"))
+    rows = messages.where(F.col("violationCode").isNotNull()).withColumn("_draw", F.rand(seed))
+    sizes = messages.groupBy("violationCode").agg(F.count(F.lit(1)).alias("_n"))
     joined = join_dimension(rows, sizes, on="violationCode")
-    keep = F.rand(seed) < F.least(F.lit(1.0), F.lit(float(per_code)) / F.col("_n"))
+    keep = F.col("_draw") < F.least(F.lit(1.0), F.lit(float(per_code)) / F.col("_n"))
     return joined.where(keep).select(*messages.columns)

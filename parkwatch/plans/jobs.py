@@ -104,13 +104,13 @@ def append_code_counts(messages: DataFrame, folder: str) -> None:
 def rewrite_partitioned_by_code(messages: DataFrame, path: str) -> None:
     """Write the archive with one folder per code value into a new ``path``.
 
-    Folder values are a copy of the code, while the exact code text stays in
-    the data files, so ``''`` and null remain distinct and ``00``, ``0`` and
-    ``07`` are never read back as numbers.
+    Folders are named ``c`` and the code, so that ``''`` has one of its own next
+    to null's default folder and ``00``, ``0`` and ``07`` are never read back
+    as numbers. The exact code text stays in the data files.
     """
     # Rebalancing on the code lets adaptive execution split a code holding a
     # large share of rows over several writers and merge rare codes.
-    (messages.withColumn("code", F.col("violationCode"))
+    (messages.withColumn("code", F.concat(F.lit("c"), "violationCode"))
      .hint("rebalance", "code")
      .write.mode("errorifexists").partitionBy("code").parquet(path))
 
@@ -127,6 +127,7 @@ def publish_messages(messages: DataFrame, transport: Transport, topic: str) -> N
 
 
 TICKET_KEY = ["file", "line_no"]
+TICKET_SCHEMA = "line_no long, location string, time string, violationCode string, file string"
 
 
 def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -146,14 +147,14 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
     exists = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
     if exists:
-        stored = spark.read.parquet(table_path)
+        stored = spark.read.schema(TICKET_SCHEMA).parquet(table_path)
         touched = incoming.select("file").distinct()
         kept = (stored.join(touched, "file", "left_semi")
                 .join(incoming.select(*TICKET_KEY), TICKET_KEY, "left_anti"))
         incoming = incoming.unionByName(kept.select(*incoming.columns)).checkpoint()
-    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (incoming.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file").parquet(table_path))
 
 
 def read_ticket_messages(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TICKET_KEY, "location", "time", "violationCode")
+    return spark.read.schema(TICKET_SCHEMA).parquet(table_path).select(*TICKET_KEY, "location", "time", "violationCode")

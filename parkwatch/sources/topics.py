@@ -169,17 +169,19 @@ def as_records(values: DataFrame, topic: str, partition: Column | None = None,
                offset: Column | None = None, timestamp: Column | None = None) -> DataFrame:
     """Give a ``value`` column the topic record columns of a file topic.
 
-    Without explicit columns the partition is the writing task's partition and
-    the offset a per-write unique number; a file topic only needs them to be
-    unique within one write.
+    Without explicit columns the partition is the writing task's partition, and
+    offsets count up from a number made of the write's start time. Later
+    writes start higher, so no two records of a topic share a key.
     """
+    row = F.monotonically_increasing_id() % F.lit(1 << 33)
+    counted = F.shiftleft(F.unix_millis(F.current_timestamp()), 20) + row
     headers = (F.col("headers") if "headers" in values.columns else F.lit(None)).cast(HEADERS_TYPE)
     return values.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         (partition if partition is not None else F.spark_partition_id()).cast("int").alias("partition"),
-        (offset if offset is not None else F.monotonically_increasing_id()).cast("long").alias("offset"),
+        (offset if offset is not None else counted).cast("long").alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         headers.alias("headers"),
