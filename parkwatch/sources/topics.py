@@ -130,23 +130,27 @@ def read_topics(spark: SparkSession, transport: Transport, topics: list[str],
 
 def stream_topics(spark: SparkSession, transport: Transport, topics: list[str],
                   max_files_per_trigger: int | None = None,
-                  lateness: str = DEFAULT_LATENESS, exact_copies: bool = False) -> DataFrame:
+                  lateness: str = DEFAULT_LATENESS, exact_copies: bool = False,
+                  where: Column | None = None) -> DataFrame:
     """Streaming read of ``topics`` from their earliest records, with a watermark.
 
     For overlapping dumps, copies of a record are dropped. With
     ``exact_copies`` the state remembers every record key, so a copy is
     caught however late it comes; archives use this, as they must never lose
     a record, unless the transport promises a copy horizon. Otherwise the
-    state is bounded by the watermark on the record timestamp, which windowed
-    analytics need.
+    state is bounded by the watermark on the record timestamp.
+
+    ``where`` keeps only some records. It comes before copies are looked for, as
+    copies are equal, so that the state holds nothing of the others.
     """
+    where = F.lit(True) if where is None else where
     if transport.kind == "kafka":
-        records = _kafka_reader(spark.readStream, transport, topics, streaming=True)
+        records = _kafka_reader(spark.readStream, transport, topics, streaming=True).where(where)
         return records.withWatermark("timestamp", lateness)
     reader = (spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
               .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER)))
     records = reader.options(**transport.options).parquet(transport.location)
-    records = records.where(F.col("topic").isin(topics))
+    records = records.where(F.col("topic").isin(topics)).where(where)
     if transport.overlapping and exact_copies:
         if transport.copy_horizon:
             return (records.withWatermark("timestamp", transport.copy_horizon)

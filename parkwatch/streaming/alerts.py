@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parkwatch.functions.html import alert_body
-from parkwatch.functions.messages import decode_messages, encode_message, is_alert, payload_members
+from parkwatch.functions.messages import (decode_messages, decode_payload, encode_message, is_alert, payload_members,
+                                           payload_text)
 from parkwatch.operators.records import STATUS_OK, payload_status
 from parkwatch.sources.topics import (ALERT_TOPIC, DRONE_TOPIC, Transport, as_records, kafka_sink_options,
                                       stream_topics)
@@ -39,7 +40,8 @@ def alert_records(drone_records: DataFrame) -> DataFrame:
 def start_alert_router(spark: SparkSession, source: Transport, sink: Transport, checkpoint: str,
                        trigger: dict | None = None, preview_checkpoint: str | None = None) -> list[StreamingQuery]:
     """Republish the drone topic's alerts to the alert topic."""
-    alerts = alert_records(stream_topics(spark, source, [DRONE_TOPIC], exact_copies=True))
+    code = decode_payload(payload_text("value"))["violationCode"]
+    alerts = alert_records(stream_topics(spark, source, [DRONE_TOPIC], exact_copies=True, where=is_alert(code)))
     if sink.kind == "kafka":
         writer = (alerts.select(F.col("value").cast("string").alias("value")).writeStream.format("kafka")
                   .options(**kafka_sink_options(sink, ALERT_TOPIC))
@@ -74,5 +76,6 @@ def notifications(alert_topic_records: DataFrame, recipient: str) -> DataFrame:
 def start_outbox(spark: SparkSession, source: Transport, paths: StreamPaths, recipient: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Fill the outbox from the alert topic, from its earliest record."""
-    rows = notifications(stream_topics(spark, source, [ALERT_TOPIC], exact_copies=True), recipient)
+    objects = stream_topics(spark, source, [ALERT_TOPIC], exact_copies=True, where=payload_status() == STATUS_OK)
+    rows = notifications(objects, recipient)
     return start_file_sink(rows, paths, "alert-outbox", trigger)
