@@ -30,6 +30,10 @@ class _Numbers(dict):
         return number
 
 
+def _ends_in_mark(word: str | tuple[str] | None) -> bool:
+    return isinstance(word, str) and word[-1:] in (",", ".") and word[-2:-1].isalpha()
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
 
@@ -50,15 +54,43 @@ class WordEncoder:
     def _forget(self) -> None:
         self.numbers = _Numbers({None: 0})
         self.ids = np.array([self.end_id], dtype=np.uint32)
-        self.starts = np.array([0, 1], dtype=np.int64)
+        self.starts = np.array([0], dtype=np.int64)
+        self.lengths = np.array([1], dtype=np.int64)
 
-    def _learn(self, words: list[str | tuple[str]]) -> None:
-        """Remember the ids of new words; a plain string stands for a space and the word."""
-        pieces = [w[0] if isinstance(w, tuple) else " " + w for w in words]
-        found = self.tokenizer.encode_batch([pieces], is_pretokenized=True, add_special_tokens=False)[0]
-        lengths = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(pieces))
-        self.ids = np.concatenate([self.ids, np.array(found.ids, dtype=np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+    def _joined(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these numbers in a row, and where each word's ids end."""
+        lengths = self.lengths[which]
+        after = np.cumsum(lengths)
+        take = np.repeat(self.starts[which] - after + lengths, lengths)
+        take += np.arange(len(take))
+        return self.ids[take], after
+
+    def _learn(self, known: int) -> None:
+        """Remember the ids of the words numbered from ``known`` on; a plain string stands for a space and the word.
+
+        A comma or full stop after a letter is a token of its own, so such words take the ids of the word without it.
+        """
+        marked = [w for w in islice(self.numbers, known, None) if _ends_in_mark(w)]
+        for word in marked:
+            self.numbers[word[:-1]], self.numbers[word[-1],]
+        words = list(islice(self.numbers, known, None))
+        own = np.array([not _ends_in_mark(w) for w in words])
+        pieces = [w[0] if isinstance(w, tuple) else " " + w for w, alone in zip(words, own, strict=True) if alone]
+        lengths = np.zeros((2, len(words)), dtype=np.int64)
+        if pieces:
+            found = self.tokenizer.encode_batch([pieces], is_pretokenized=True, add_special_tokens=False)[0]
+            sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(pieces))
+            lengths[:, own] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+            self.ids = np.concatenate([self.ids, np.array(found.ids, dtype=np.uint32)])
+        self.starts = np.concatenate([self.starts, lengths[0]])
+        self.lengths = np.concatenate([self.lengths, lengths[1]])
+        if marked:
+            parts = np.array([n for w in marked for n in (self.numbers[w[:-1]], self.numbers[w[-1],])], dtype=np.int64)
+            ids, after = self._joined(parts)
+            ends, where = after[1::2], known + np.flatnonzero(~own)
+            self.lengths[where] = np.diff(ends, prepend=0)
+            self.starts[where] = len(self.ids) + ends - self.lengths[where]
+            self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's ids: text i has ids[bounds[i]:bounds[i + 1]]."""
@@ -77,13 +109,9 @@ class WordEncoder:
             order.append(0)
             ends[i] = len(order)
         if len(self.numbers) > known:
-            self._learn(list(islice(self.numbers, known, None)))
-        which = np.array(order, dtype=np.int64)
-        lengths = self.starts[which + 1] - self.starts[which]
-        after = np.cumsum(lengths)
-        take = np.repeat(self.starts[which] - after + lengths, lengths)
-        take += np.arange(len(take))
-        return self.ids[take], np.concatenate([[0], after[ends - 1]]).astype(np.int64)
+            self._learn(known)
+        ids, after = self._joined(np.array(order, dtype=np.int64))
+        return ids, np.concatenate([[0], after[ends - 1]]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
