@@ -10,8 +10,8 @@ pair by pair:
    heads it meets most often, and each node with the first of its group. Verified pairs form components.
 2. In long lists, groups outside the main component meet more of its members.
 3. Of groups that share a prefix shingle, only pairs from different components
-   are left. Sizes and shared prefixes rule most of them out; the others are expanded to
-   their nodes and verified.
+   are left. Most must share many prefix shingles to link, so each group meets others in its shortest lists only.
+   The pairs found there are expanded to their nodes and verified.
 
 So every link is either verified or lies inside a component, and components are exact.
 """
@@ -197,18 +197,41 @@ def _family_pairs(shared: DataFrame, placed: DataFrame) -> DataFrame:
     return own.join(heads, "shingle").where((F.col("low") != F.col("_low")) & _alike(F.col("n"), F.col("_n"))).select("a", "b").distinct()
 
 
-def _pairs_left(shared: DataFrame, placed: DataFrame) -> DataFrame:
-    """Every pair of nodes from different components that sizes and shared prefixes allow to link.
+def _needed(a: Column, b: Column) -> Column:
+    """How many prefix shingles two sets of these sizes must share to link.
 
     Beyond the shared part of their prefixes, two sets share at most what follows one of the prefixes.
     """
-    lists = saved(_open_lists(shared, placed), "open-lists")
-    one, two = (lists.select("shingle", *[F.col(c).alias(c + side) for c in ("g", "n", "low", "high")]) for side in "12")
+    rest = F.greatest(*[F.ceil(PERCENT * n / 100) - 1 for n in (a, b)])
+    return F.greatest(F.ceil(PERCENT * (a + b) / (100 + PERCENT)) - rest, F.lit(1))
+
+
+def _telling_lists(lists: DataFrame) -> DataFrame:
+    """The rows of each group's shortest lists that are enough to meet every group it may link to.
+
+    Groups that must share k of their lists also share one when each leaves out its k - 1 longest.
+    ``after`` counts a group's lists from this one on.
+    """
+    together, own = Window.partitionBy("shingle"), Window.partitionBy("g")
+    n = F.col("n")
+    smallest = F.greatest(F.min("n").over(together), F.ceil(PERCENT * n / 100))
+    largest = F.least(F.max("n").over(together), F.floor(100 * n / PERCENT))
+    # Among larger partners the number falls with their size, but for one that rounding may add.
+    fewest = F.least(_needed(n, smallest), _needed(n, largest) - (largest > n).cast("int"))
+    return (lists.withColumn("_fewest", fewest)
+            .select("*", F.greatest(F.min("_fewest").over(own), F.lit(1)).alias("_needed"),
+                    (F.count("*").over(own) - F.row_number().over(own.orderBy("groups", "shingle")) + 1).alias("after"))
+            .where("after >= _needed"))
+
+
+def _pairs_left(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """Every pair of nodes from different components that sizes and shared prefixes allow to link."""
+    lists = saved(_telling_lists(_open_lists(shared, placed)), "open-lists")
+    one, two = (lists.select("shingle", *[F.col(c).alias(c + side) for c in ("g", "n", "low", "high", "after")]) for side in "12")
     apart = F.least("low1", "low2") != F.greatest("high1", "high2")
-    rest = F.greatest(*[F.ceil(PERCENT * F.col(n) / 100) - 1 for n in ("n1", "n2")])
-    groups = (one.join(two, "shingle").where((F.col("g1") < F.col("g2")) & apart & _alike(F.col("n1"), F.col("n2")))
-              .groupBy("g1", "g2", "n1", "n2").count()
-              .where((100 + PERCENT) * (F.col("count") + rest) >= PERCENT * (F.col("n1") + F.col("n2"))).select("g1", "g2"))
+    groups = (one.join(two, "shingle").where((F.col("g1") < F.col("g2")) & apart & _alike(F.col("n1"), F.col("n2"))
+                                             & (F.least("after1", "after2") >= _needed(F.col("n1"), F.col("n2"))))
+              .select("g1", "g2").distinct())
     divided = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     groups = groups.unionByName(divided.select(F.col("g").alias("g1"), F.col("g").alias("g2")))
     one, two = (placed.select(F.col("g").alias("g" + side), F.col("node").alias(node), F.col("component").alias("c" + side)) for side, node in ("1a", "2b"))
