@@ -2,11 +2,12 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is written
 before the next stage reads it. All but the last return the columns of ``documents``.
+Rows are kept or dropped one by one, also where they have no doc_id or share one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwatch.llm.exact_dedup import find_exact_copies
@@ -14,7 +15,7 @@ from parkwatch.llm.mixing import mixed_documents
 from parkwatch.llm.ngram_join import find_near_duplicates
 from parkwatch.llm.packing import pack_documents
 from parkwatch.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, WINDOW, tokenizer
-from parkwatch.llm.tables import saved
+from parkwatch.llm.tables import numbered, saved
 from parkwatch.llm.toxicity import toxicity, train_tagger
 from parkwatch.plans.catalog import load
 
@@ -25,14 +26,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity(tagger, F.col("text"))["score"] < 0.5)
 
 
+def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` without all but one row of each group of ``groups`` (_row, group).
+
+    The first by ``order`` stays, then the smallest doc_id, nulls last. Rows in no group stay.
+    """
+    groups = saved(groups, "row-groups")
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
+    kept = rows.select("_row", place).join(groups, "_row").groupBy("group").agg(F.min("place")["_row"].alias("_row"))
+    dropped = saved(groups.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(find_exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of equal texts, the longest as written."""
+    rows = numbered(docs, "exact-rows")
+    copies = find_exact_copies(rows.select(F.col("_row").alias("doc_id"), "text")).where("group_size > 1")
+    return first_of_each(rows, copies.selectExpr("doc_id _row", "keep_id group"), -F.length(F.coalesce("text", F.lit(""))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each near-duplicate component."""
-    return docs.join(find_near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs, "near-rows")
+    near = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return first_of_each(rows, near.selectExpr("doc_id _row", "component_id group"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.llm.tables import ROWS_PER_BUCKET, running_totals, saved
+from parkwatch.llm.tables import ROWS_PER_BUCKET, numbered, running_totals, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,29 +44,33 @@ def source_targets(sources: DataFrame, weights: list[int], share: float, most: f
             .select("source_key", "source_size", "target"))
 
 
-def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: float = 2.0, seed: int = 0,
+                row: str | None = None) -> DataFrame:
     """What the mix takes of each row of ``docs`` (doc_id, text, source).
 
     Returns doc_id, size (words; null texts have none), source_size, target and taken: the
     words taken, repeats counted. ``taken`` sums to the rounded target in every source; the document at
     the cut gives only its first words. Null sources form one source, the last.
-    Reruns agree; equal rows stand side by side.
+    Reruns agree; equal rows stand side by side. ``row`` names a column that numbers the rows: it is
+    returned too, and rows without a doc_id then take their place from their text.
     """
-    bucket_key = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
-    sized = saved(docs.select("doc_id", F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"),
+    number = [row] if row else []
+    unnamed = [F.when(F.col("doc_id").isNull(), F.col("text"))] if row else []
+    bucket_key = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *unnamed), F.lit(1 << 40))
+    sized = saved(docs.select(*number, "doc_id", F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"),
                                                  F.coalesce("source", F.lit(""))).alias("source_key"),
                               word_count(F.col("text")).alias("size"), bucket_key.alias("_place")), "mix-sizes")
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most)
     buckets = sized.count() // ROWS_PER_BUCKET + 1
     placed = sized.withColumn("_bucket", F.floor(F.col("_place") * F.lit(buckets) / F.lit(float(1 << 40))).cast("int"))
-    ranged = running_totals(placed, "source_key", "_bucket", ["_place", "doc_id", "size"], "size", "_before")
+    ranged = running_totals(placed, "source_key", "_bucket", ["_place", "doc_id", "size", *number], "size", "_before")
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - epochs * F.col("source_size")
     last = F.greatest(F.lit(0), F.least("size", rest - F.col("_before")))
     return (ranged.join(targets, "source_key")
-            .select("doc_id", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken")))
+            .select(*number, "doc_id", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
@@ -75,12 +79,13 @@ def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, mos
     The document at a source's cut ends after the last word its budget pays for, and its
     ``n_chars``, if there is such a column, follows. Texts without words are never taken.
     """
-    decided = mix_sources(docs, weights, share, most, seed).where("taken > 0").select(
-        "doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["doc_id"])
+    rows = numbered(docs, "mix-rows")
+    decided = mix_sources(rows, weights, share, most, seed, row="_row").where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     words_left = F.least("_size", F.col("_taken") - F.col("_copy") * F.col("_size"))
     after = F.element_at(F.split("text", r"(?<=[^\x20\x09-\x0D])[\x20\x09-\x0D]+", (words_left + 1).cast("int")), -1)
     cut = F.when(words_left < F.col("_size"), F.substring("text", F.lit(1), F.length("text") - F.length(after))).otherwise(F.col("text"))
-    rows = (docs.join(decided, "doc_id")
+    rows = (rows.join(decided, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)))
             .withColumn("text", cut))
     return (rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows).select(*docs.columns)

@@ -21,6 +21,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, with a number of its own for every row in ``_row``."""
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def spread_bucket(rows: int, *cols: Column) -> Column:
     """A bucket number from a hash of ``cols``, about ROWS_PER_BUCKET rows to a bucket."""
     return F.pmod(F.xxhash64(F.lit("bucket"), *cols), F.lit(rows // ROWS_PER_BUCKET + 1)).cast("int")
