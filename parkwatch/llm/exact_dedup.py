@@ -85,7 +85,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     repeated = saved(repeated_fingerprints(known.select("fingerprint"), known.count()), "repeated-fingerprints")
     salted = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     best = F.max(F.struct("_chars", F.col("doc_id").isNotNull(), -F.col("doc_id"), "doc_id"))["doc_id"]
-    compared = (docs.select("doc_id", F.length("text").alias("_chars"), text.alias("_text"), F.xxhash64(text).alias("fingerprint"),
+    compared = (docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), text.alias("_text"), F.xxhash64(text).alias("fingerprint"),
                             F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("_salt"))
                 .join(salted, ["fingerprint", "_salt"], "left_semi")
                 .groupBy("_text").agg(best.alias("keep_id"), F.count("*").alias("group_size"))

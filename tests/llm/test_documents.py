@@ -82,6 +82,11 @@ def test_exact_copies(odd_docs, no_docs):
     assert find_exact_copies(no_docs).count() == 0
 
 
+def test_null_and_empty_texts_are_equally_long(spark):
+    rows = find_exact_copies(spark.createDataFrame([(2, ""), (1, None), (3, "")], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in rows} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
+
+
 def shingles(text):
     words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(1, len(words))))}
