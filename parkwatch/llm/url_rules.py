@@ -7,14 +7,13 @@ listed rule fits. Mined rules are looked up by their words.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOST_WORDS = 3
-PATH_WORDS = 3
 VERDICT = "verdict="
 
 
@@ -41,13 +40,19 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
 
 
 def url_words(host: Column, path: Column) -> Column:
-    """What mining sees of a URL: the last labels of its host and the first words of its path."""
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_WORDS)
-    words = F.slice(F.regexp_extract_all(F.lower(path), F.lit("([a-z]+)")), 1, PATH_WORDS)
+    """What mining sees of a URL: the labels of its host and the words of its path."""
+    labels, words = F.split(host, r"\."), F.regexp_extract_all(F.lower(path), F.lit("([a-z]+)"))
     return F.array_sort(F.array_distinct(F.concat(F.transform(labels, lambda w: F.concat(F.lit("host="), w)),
                                                   F.transform(words, lambda w: F.concat(F.lit("path="), w)))))
 
 
+def supported_words(labelled: DataFrame, min_support: float) -> list[str]:
+    """The words that enough rows of ``labelled`` hold to be in a rule: at most the mean number of words over ``min_support``."""
+    least = math.ceil(min_support * labelled.count())
+    counts = labelled.select(F.explode("words").alias("word")).groupBy("word").count()
+    return [row["word"] for row in counts.where(F.col("count") >= least).collect()]
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules from ``labelled`` (words, verdict): words, verdict, confidence and support."""
     items = labelled.select(F.concat("words", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
@@ -83,6 +88,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], default: str
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("_listed", listed_rule(F.col("host"), F.col("path"), rules))
               .withColumn("words", url_words(F.col("host"), F.col("path"))))
+    known = supported_words(judged.where(F.col("_listed").isNotNull()), min_support)
+    judged = judged.withColumn("words", F.filter("words", lambda w: w.isin(known)))
     labelled = judged.where(F.col("_listed").isNotNull()).select("words", F.col("_listed")["verdict"].alias("verdict"))
     mined = match_rules(judged.where(F.col("_listed").isNull()).select("words").distinct(),
                         mine_rules(labelled, min_support, min_confidence))

@@ -87,3 +87,14 @@ def test_urls_take_the_longest_rule_or_the_mined_one(spark):
     assert got[7] == ("c.net", "/de/7", None, "block")
     assert got[8][:2] == ("y:", "//z/es/")
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_mined_rules_see_every_label_and_path_word(spark):
+    # Made-up URLs that differ only in their fourth path word, or in the fourth label of their host.
+    rules = [("com", "/a/b/c/good", "allow"), ("com", "/a/b/c/bad", "block"), ("ads.x.y.org", "/", "block"), ("www.x.y.org", "/", "allow")]
+    urls = ["http://new.net/a/b/c/bad", "http://new.net/a/b/c/good", "http://ads.x.y.net/", "http://www.x.y.net/"]
+    urls += [f"http://s{i}.com/a/b/c/{word}" for i in range(20) for word in ("good", "bad")]
+    urls += [f"http://{label}.x.y.org/{i}" for i in range(20) for label in ("ads", "www")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
+    assert [got[i] for i in range(4)] == [(None, "block"), (None, "allow"), (None, "block"), (None, "allow")]
