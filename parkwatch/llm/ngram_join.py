@@ -2,7 +2,7 @@
 
 Two texts link when their shingle sets share at least PERCENT of their union. With one
 order of all shingles, rare ones first, linked sets share a shingle among the
-first few of each. Documents with equal sets are one node; nodes with equal size and prefix are one
+first few of each. Documents with equal sets are one node, named by the hash of one of their texts; nodes with equal size and prefix are one
 group, which enters the join once. The join runs in three steps, so that no large family of copies is compared
 pair by pair:
 
@@ -46,11 +46,11 @@ def prefix_length(size):
     return size - (PERCENT * size + 99) // 100 + 1
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, pa.Array, list[np.ndarray]]]:
     for batch in batches:
         for i in range(0, batch.num_rows, DOCS_AT_ONCE):
             part = batch.slice(i, DOCS_AT_ONCE)
-            yield part["doc_id"], shingle_sets(part["text"].cast(pa.binary()).to_pylist(), width)
+            yield part["doc_id"], part["text_key"], shingle_sets(part["text"].cast(pa.binary()).to_pylist(), width)
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for _, sets in _sets(batches, width):
+        for _, _, sets in _sets(batches, width):
             held += sets
             count += sum(map(len, sets))
             if count >= HASHES_PER_RANGE:
@@ -88,7 +88,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
         bits[often >> np.uint32(32 - BITS + range_bits)] = True
         return pd.DataFrame({"range": [int(sent["range"].iloc[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    found = docs.select("doc_id", "text").mapInArrow(send, "range int, hashes binary").groupBy("range").applyInPandas(count, "range int, bits binary")
+    found = docs.mapInArrow(send, "range int, hashes binary").groupBy("range").applyInPandas(count, "range int, bits binary")
     bitmap = np.zeros((1 << range_bits, 1 << (BITS - range_bits - 3)), dtype=np.uint8)
     for row in found.collect():
         bitmap[row["range"]] = np.frombuffer(row["bits"], np.uint8)
@@ -105,22 +105,22 @@ def _number(data: bytes) -> int:
 
 
 def _signatures(docs: DataFrame, frequent, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key and group_key of every document; keys are null without shingles."""
+    """doc_id, text_key, n_shingles, set_key and group_key of every document; the last two are null without shingles."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches, width):
+        for ids, texts, sets in _sets(batches, width):
             keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             groups = [_number(_prefix(s, frequent.value).tobytes() + len(s).to_bytes(8, "little")) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(groups, pa.int64())], names=["doc_id", "n_shingles", "set_key", "group_key"])
+            yield pa.RecordBatch.from_arrays([ids, texts, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
+                                              pa.array(groups, pa.int64())], names=["doc_id", "text_key", "n_shingles", "set_key", "group_key"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, group_key long")
+    return docs.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, set_key binary, group_key long")
 
 
 def _prefixes(docs: DataFrame, frequent, width: int) -> DataFrame:
     """One row per group and prefix shingle (each task sends a group once): shingle, g, n."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        for _, sets in _sets(batches, width):
+        for _, _, sets in _sets(batches, width):
             found, keys, sizes = [np.empty(0, np.uint64)], [], []
             for hashes in sets:
                 if len(hashes):
@@ -145,7 +145,7 @@ def _alike(a: Column, b: Column) -> Column:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose texts link, each compared by its whole shingle sets."""
+    """The pairs (a, b) of text keys whose texts link, each compared by its whole shingle sets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, DOCS_AT_ONCE):
@@ -160,7 +160,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int = WIDTH) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())],
                                                  names=["src", "dst"])
 
-    side = {s: texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
+    side = {s: texts.select(F.col("text_key").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
     return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "src long, dst long")
 
 
@@ -243,14 +243,14 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that links reach from the document. Texts
     without words, null ones too, have no shingles and link to nothing. Rows that repeat a
-    doc_id share its component; rows without a doc_id take that of their equals, if any.
+    doc_id are compared each by its own text; rows without a doc_id take that of their equals, if any.
     """
     spark = docs.sparkSession
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) text_key", "text")
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, width))
     signed = saved(_signatures(docs, frequent, width), "signatures")
     nodes = saved(signed.where("set_key is not null and doc_id is not null").groupBy("set_key", "group_key", "n_shingles")
-                  .agg(F.min("doc_id").alias("node")), "nodes")
+                  .agg(F.min("text_key").alias("node"), F.min("doc_id").alias("first_id")), "nodes")
     firsts = nodes.groupBy(F.col("group_key").alias("g")).agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
 
     # Any group of a list may head it. Each list draws HEADS of them, the same ones in all lists that share them.
@@ -273,7 +273,7 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     live = (shared.select("g").unionByName(firsts.where("nodes > 1").select("g")).distinct()
             .join(nodes, F.col("g") == F.col("group_key")).select("node"))
-    texts = saved(may_hold(docs.where("doc_id is not null and text is not null"), bitmap_of(live), "doc_id").dropDuplicates(["doc_id"]), "live-texts")
+    texts = saved(may_hold(docs.where("doc_id is not null and text is not null"), bitmap_of(live), "text_key").dropDuplicates(["text_key"]), "live-texts")
     links = saved(verified(pairs, texts, width), "first-links")
 
     placed = saved(_merge(nodes.select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"),
@@ -281,6 +281,7 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     links = saved(verified(_family_pairs(shared, placed), texts, width), "family-links")
     placed = saved(_merge(placed, links), "placed-again")
     links = saved(verified(_pairs_left(shared, placed), texts, width), "last-links")
-    by_set = nodes.join(_merge(placed, links).select("node", "component"), "node").select("set_key", "component")
-    return (signed.join(by_set, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    by_set = saved(nodes.join(_merge(placed, links).select("node", "component"), "node").select("set_key", "component", "first_id"), "components")
+    named = by_set.groupBy("component").agg(F.min("first_id").alias("_first"))
+    return (signed.join(by_set.join(named, "component").select("set_key", "_first"), "set_key", "left")
+            .select("doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id")))

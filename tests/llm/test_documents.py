@@ -108,6 +108,14 @@ def test_near_duplicates(odd_docs, no_docs):
     assert find_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_two_texts_with_one_id(spark):
+    # Made-up texts: id 1 stands on two that have nothing in common, and each has a near copy.
+    one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(1, one), (1, two), (2, one + " more"), (3, two + " more"), (4, "apart")]
+    got = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 56, 1), (1, 56, 1), (2, 57, 1), (3, 57, 1), (4, 1, 4)]
+
+
 def test_large_family_of_near_copies(spark):
     # Made-up copies of one text with a few words changed, so that many pairs lie near the threshold.
     rng = np.random.default_rng(3)
