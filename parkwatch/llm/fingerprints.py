@@ -12,21 +12,27 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parkwatch.llm.encoding import in_blocks
 from parkwatch.llm.shingles import shingle_sets
 
 KEPT = 64
 WIDTH = 5
 HEX = 16
+CHARS_AT_ONCE = 500_000
+
+
+def sketches(texts: list[bytes | None], kept: int = KEPT, width: int = WIDTH) -> list[str]:
+    """The fingerprints of some texts."""
+    return [hashes[:kept].astype(">u8").tobytes().hex() for hashes in shingle_sets(texts, width)]
 
 
 def fingerprint(text: Column, kept: int = KEPT, width: int = WIDTH) -> Column:
     """The fingerprint of each text; null, empty and blank texts have the empty one."""
     @F.pandas_udf("string")
     def sketch(texts: pd.Series) -> pd.Series:
-        out, rows = [], texts.tolist()
-        for i in range(0, len(rows), 500):
-            sets = shingle_sets([None if t is None else t.encode() for t in rows[i:i + 500]], width)
-            out += [hashes[:kept].astype(">u8").tobytes().hex() for hashes in sets]
+        out: list[str] = []
+        for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
+            out += sketches([t.encode() for t in block], kept, width)
         return pd.Series(out, dtype=object)
 
     return sketch(text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.llm.tables import ROWS_PER_BUCKET, numbered, running_totals, saved
+from parkwatch.llm.tables import ROWS_PER_BUCKET, free_names, numbered, running_totals, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -77,15 +77,18 @@ def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, mos
     """The mix itself: rows of ``docs`` as often as it takes them, with the columns of ``docs``.
 
     The document at a source's cut ends after the last word its budget pays for, and its
-    ``n_chars``, if there is such a column, follows. Texts without words are never taken.
+    ``n_chars``, if there is such a column, follows. Texts without words are never taken. Further columns
+    of ``docs`` may have any names.
     """
-    rows = numbered(docs, "mix-rows")
-    decided = mix_sources(rows, weights, share, most, seed, row="_row").where("taken > 0").select(
-        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    words_left = F.least("_size", F.col("_taken") - F.col("_copy") * F.col("_size"))
+    rows, row = numbered(docs, "mix-rows")
+    mix, copy = free_names(rows, "_mix", "_copy")
+    decided = mix_sources(rows.select(row, "doc_id", "text", "source"), weights, share, most, seed, row=row).where("taken > 0").select(
+        row, F.struct("size", "taken").alias(mix))
+    size, taken = F.col(mix)["size"], F.col(mix)["taken"]
+    words_left = F.least(size, taken - F.col(copy) * size)
     after = F.element_at(F.split("text", r"(?<=[^\x20\x09-\x0D])[\x20\x09-\x0D]+", (words_left + 1).cast("int")), -1)
-    cut = F.when(words_left < F.col("_size"), F.substring("text", F.lit(1), F.length("text") - F.length(after))).otherwise(F.col("text"))
-    rows = (rows.join(decided, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)))
+    cut = F.when(words_left < size, F.substring("text", F.lit(1), F.length("text") - F.length(after))).otherwise(F.col("text"))
+    rows = (rows.join(decided, row)
+            .withColumn(copy, F.explode(F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1)))
             .withColumn("text", cut))
     return (rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows).select(*docs.columns)

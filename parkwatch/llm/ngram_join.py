@@ -11,7 +11,7 @@ pair by pair:
 2. In long lists, groups outside the main component meet more of its members.
 3. Of groups that share a prefix shingle, only pairs from different components
    are left. Most must share many prefix shingles to link, so each group meets others in its shortest lists only.
-   The pairs found there are expanded to their nodes and verified.
+   Small bitmaps of the sets rule out most pairs there; the others are expanded to their nodes and verified.
 
 So every link is either verified or lies inside a component, and components are exact.
 """
@@ -28,15 +28,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.llm.bitmaps import BITS, bitmap_of, holds, may_hold
+from parkwatch.llm.set_bits import TYPE, as_array, may_share, parity
 from parkwatch.llm.shingles import shingle_sets
-from parkwatch.llm.tables import saved
-from parkwatch.operators.graph import connected_components
+from parkwatch.llm.tables import saved, slices
+from parkwatch.llm.verifying import merged, verified
 
 PERCENT = 80
 WIDTH = 5
 FREQUENT = 20
 HASHES_PER_RANGE = 4_000_000
-DOCS_AT_ONCE = 500
 HEADS = 3
 FAMILY = 32
 
@@ -48,8 +48,7 @@ def prefix_length(size):
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        for i in range(0, batch.num_rows, DOCS_AT_ONCE):
-            part = batch.slice(i, DOCS_AT_ONCE)
+        for part in slices(batch, "text"):
             yield part["doc_id"], part["text_key"], shingle_sets(part["text"].cast(pa.binary()).to_pylist(), width)
 
 
@@ -105,15 +104,16 @@ def _number(data: bytes) -> int:
 
 
 def _signatures(docs: DataFrame, frequent, width: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_key and group_key of every document; the last two are null without shingles."""
+    """doc_id, text_key, n_shingles, set_key, group_key and bits of every document; both keys are null without shingles."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, sets in _sets(batches, width):
             keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             groups = [_number(_prefix(s, frequent.value).tobytes() + len(s).to_bytes(8, "little")) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([ids, texts, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(groups, pa.int64())], names=["doc_id", "text_key", "n_shingles", "set_key", "group_key"])
+                                              pa.array(groups, pa.int64()), as_array([parity(s) for s in sets])],
+                                             names=["doc_id", "text_key", "n_shingles", "set_key", "group_key", "bits"])
 
-    return docs.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, set_key binary, group_key long")
+    return docs.mapInArrow(sign, f"doc_id long, text_key long, n_shingles long, set_key binary, group_key long, bits {TYPE}")
 
 
 def _prefixes(docs: DataFrame, frequent, width: int) -> DataFrame:
@@ -144,34 +144,6 @@ def _alike(a: Column, b: Column) -> Column:
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The pairs (a, b) of text keys whose texts link, each compared by its whole shingle sets."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(i, DOCS_AT_ONCE).to_pydict()
-                known = dict(zip(part["a"] + part["b"], part["text_a"] + part["text_b"], strict=True))
-                sets = dict(zip(known, shingle_sets([t.encode() for t in known.values()], width), strict=True))
-                links = []
-                for a, b in zip(part["a"], part["b"], strict=True):
-                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    if 100 * both >= PERCENT * (len(sets[a]) + len(sets[b]) - both):
-                        links.append((a, b))
-                yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())],
-                                                 names=["src", "dst"])
-
-    side = {s: texts.select(F.col("text_key").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
-    return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "src long, dst long")
-
-
-def _merge(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` (node, component and more) after joining the components that ``links`` connect."""
-    ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("src", "dst")]
-    joined = connected_components(links.join(ends[0], "src").join(ends[1], "dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
-    return (placed.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
-            .withColumn("component", F.coalesce("_to", "component")).select(*placed.columns))
-
-
 def _open_lists(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """The lists of groups that share a prefix shingle, where they hold several components.
 
@@ -225,17 +197,21 @@ def _telling_lists(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_left(shared: DataFrame, placed: DataFrame) -> DataFrame:
-    """Every pair of nodes from different components that sizes and shared prefixes allow to link."""
-    lists = saved(_telling_lists(_open_lists(shared, placed)), "open-lists")
-    one, two = (lists.select("shingle", *[F.col(c).alias(c + side) for c in ("g", "n", "low", "high", "after")]) for side in "12")
+    """Every pair of nodes from different components that sizes, shared prefixes and bitmaps allow to link."""
+    alone = placed.groupBy("g").agg(F.count("*").alias("nodes"), F.any_value("bits").alias("bits")).where("nodes = 1").select("g", "bits")
+    lists = saved(_telling_lists(_open_lists(shared, placed)).join(alone, "g", "left"), "open-lists")
+    one, two = (lists.select("shingle", *[F.col(c).alias(c + side) for c in ("g", "n", "low", "high", "after", "bits")]) for side in "12")
     apart = F.least("low1", "low2") != F.greatest("high1", "high2")
     groups = (one.join(two, "shingle").where((F.col("g1") < F.col("g2")) & apart & _alike(F.col("n1"), F.col("n2"))
-                                             & (F.least("after1", "after2") >= _needed(F.col("n1"), F.col("n2"))))
+                                             & (F.least("after1", "after2") >= _needed(F.col("n1"), F.col("n2")))
+                                             & may_share(F.col("bits1"), F.col("bits2"), F.col("n1"), F.col("n2"), PERCENT))
               .select("g1", "g2").distinct())
     divided = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     groups = groups.unionByName(divided.select(F.col("g").alias("g1"), F.col("g").alias("g2")))
-    one, two = (placed.select(F.col("g").alias("g" + side), F.col("node").alias(node), F.col("component").alias("c" + side)) for side, node in ("1a", "2b"))
-    return groups.join(one, "g1").join(two, "g2").where("c1 != c2 and (g1 != g2 or a < b)").select("a", "b")
+    one, two = (placed.select(F.col("g").alias("g" + side), F.col("node").alias(node), F.col("component").alias("c" + side),
+                              F.col("n").alias("n" + side), F.col("bits").alias("bits" + side)) for side, node in ("1a", "2b"))
+    possible = F.expr("c1 != c2 and (g1 != g2 or a < b)") & may_share(F.col("bits1"), F.col("bits2"), F.col("n1"), F.col("n2"), PERCENT)
+    return groups.join(one, "g1").join(two, "g2").where(possible).select("a", "b")
 
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -250,7 +226,7 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, width))
     signed = saved(_signatures(docs, frequent, width), "signatures")
     nodes = saved(signed.where("set_key is not null and doc_id is not null").groupBy("set_key", "group_key", "n_shingles")
-                  .agg(F.min("text_key").alias("node"), F.min("doc_id").alias("first_id")), "nodes")
+                  .agg(F.min("text_key").alias("node"), F.min("doc_id").alias("first_id"), F.any_value("bits").alias("bits")), "nodes")
     firsts = nodes.groupBy(F.col("group_key").alias("g")).agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
 
     # Any group of a list may head it. Each list draws HEADS of them, the same ones in all lists that share them.
@@ -274,14 +250,14 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     live = (shared.select("g").unionByName(firsts.where("nodes > 1").select("g")).distinct()
             .join(nodes, F.col("g") == F.col("group_key")).select("node"))
     texts = saved(may_hold(docs.where("doc_id is not null and text is not null"), bitmap_of(live), "text_key").dropDuplicates(["text_key"]), "live-texts")
-    links = saved(verified(pairs, texts, width), "first-links")
-
-    placed = saved(_merge(nodes.select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"),
-                                       F.col("node").alias("component")), links), "placed")
-    links = saved(verified(_family_pairs(shared, placed), texts, width), "family-links")
-    placed = saved(_merge(placed, links), "placed-again")
-    links = saved(verified(_pairs_left(shared, placed), texts, width), "last-links")
-    by_set = saved(nodes.join(_merge(placed, links).select("node", "component"), "node").select("set_key", "component", "first_id"), "components")
+    links = saved(verified(pairs, texts, width, PERCENT), "first-links")
+
+    placed = saved(merged(nodes.select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"),
+                                       F.col("node").alias("component"), "bits"), links), "placed")
+    links = saved(verified(_family_pairs(shared, placed), texts, width, PERCENT), "family-links")
+    placed = saved(merged(placed, links), "placed-again")
+    links = saved(verified(_pairs_left(shared, placed), texts, width, PERCENT), "last-links")
+    by_set = saved(nodes.join(merged(placed, links).select("node", "component"), "node").select("set_key", "component", "first_id"), "components")
     named = by_set.groupBy("component").agg(F.min("first_id").alias("_first"))
     return (signed.join(by_set.join(named, "component").select("set_key", "_first"), "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id")))

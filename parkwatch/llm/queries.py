@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwatch.llm.exact_dedup import find_exact_copies
+from parkwatch.llm.minhash import find_similar
 from parkwatch.llm.mixing import mix_sources
 from parkwatch.llm.ngram_join import find_near_duplicates
 from parkwatch.llm.packing import pack_documents
@@ -84,3 +85,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on the URL of every page."""
     return judge_urls(load(spark, tables_dir, "pages"), LISTED_URLS)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document among those that share 85% of their shingles, found through MinHash."""
+    return find_similar(load(spark, tables_dir, DOCUMENTS))

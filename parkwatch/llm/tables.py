@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.session import work_dir
 
 ROWS_PER_BUCKET = 20_000
+ROWS_AT_ONCE = 500
+BYTES_AT_ONCE = 4_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -21,9 +28,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, with a number of its own for every row in ``_row``."""
-    return saved(df.withColumn("_row", F.monotonically_increasing_id()), name)
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores added as it takes to be no column of ``df``."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written once with a number of its own for every row, and the new column's name."""
+    row, = free_names(df, "_row")
+    return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
 def spread_bucket(rows: int, *cols: Column) -> Column:
@@ -46,3 +65,14 @@ def running_totals(df: DataFrame, group: str, bucket: str, order: list[str], val
     return (df.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
             .join(carried, [group, bucket])
             .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried"))
+
+
+def slices(batch: pa.RecordBatch, *texts: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of few rows and, where a row allows it, of about BYTES_AT_ONCE in the columns ``texts``."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in texts)
+    ends, first = np.cumsum(sizes), 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = min(max(int(np.searchsorted(ends, before + BYTES_AT_ONCE)), first + 1), first + ROWS_AT_ONCE)
+        yield batch.slice(first, last - first)
+        first = last

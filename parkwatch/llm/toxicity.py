@@ -28,6 +28,7 @@ from parkwatch.llm.shingles import shingle_sets
 WORD = re.compile(r"\w+")
 CHAIN = 64
 SLOTS = 1 << 21
+CHARS_AT_ONCE = 500_000
 SURE = 25.0
 CLEAR = -30.0
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_500
@@ -181,7 +182,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Tagger:
     full[used] = weights
     tagger = Tagger(full, links, 1.0, 0.0)
     known = _Scores(tagger.weights)
-    chances = [(p ** 2).sum() for _, block in in_blocks(texts) for p in tagger.tag(block, known)[1]]
+    chances = [(p ** 2).sum() for _, block in in_blocks(texts, CHARS_AT_ONCE) for p in tagger.tag(block, known)[1]]
     x = np.stack([np.log(np.array(chances) + 0.01), np.ones(len(texts))])
     fit = np.zeros(2)
     for _ in range(30):
@@ -198,7 +199,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = TOXIC_SAM
     """
     rows = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
             for kind, n in ((1, toxic_docs), (0, clean_docs))]
-    sample = (docs.join(F.broadcast(rows[0].unionByName(rows[1])), "doc_id").select("doc_id", "text", "toxic")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(rows[0].unionByName(rows[1])), "doc_id").select("doc_id", "text", "toxic")
               .where("text is not null").toPandas().sort_values("doc_id"))
     sample = sample[unlike_texts(sample["text"].tolist())]
     return fit_tagger(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=np.int64))
@@ -212,7 +213,7 @@ def toxicity(tagger: Tagger, text: Column) -> Column:
     @F.pandas_udf("score double, spans array<struct<start:int,length:int>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         known, scores, spans = _Scores(tagger.weights), [], []
-        for _, block in in_blocks(texts.tolist()):
+        for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
             if len(known) > 500_000:
                 known.clear()
             values, chances = tagger.tag(block, known)
@@ -224,3 +225,17 @@ def toxicity(tagger: Tagger, text: Column) -> Column:
         return pd.DataFrame({"score": np.concatenate([np.empty(0), *scores]), "spans": pd.Series(spans, dtype=object)})
 
     return judge(text)
+
+
+def toxicity_score(tagger: Tagger, text: Column) -> Column:
+    """The score of :func:`toxicity` alone."""
+    @F.pandas_udf("double")
+    def judge(texts: pd.Series) -> pd.Series:
+        known, scores = _Scores(tagger.weights), [np.empty(0)]
+        for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
+            if len(known) > 500_000:
+                known.clear()
+            scores.append(tagger.tag(block, known)[0])
+        return pd.Series(np.concatenate(scores))
+
+    return judge(text)
