@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is written
 before the next stage reads it. All but the last return the columns of ``documents``.
-Rows are kept or dropped one by one, also where they have no doc_id or share one.
+Rows are kept or dropped one by one, also where they have no doc_id or share one, and
+``documents`` may have further columns of any name. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -16,40 +17,42 @@ from parkwatch.llm.ngram_join import find_near_duplicates
 from parkwatch.llm.packing import pack_documents
 from parkwatch.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, WINDOW, tokenizer
 from parkwatch.llm.tables import numbered, saved
-from parkwatch.llm.toxicity import toxicity, train_tagger
+from parkwatch.llm.toxicity import toxicity_score, train_tagger
 from parkwatch.plans.catalog import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score below 0.5, learned from all labels."""
+    """Documents that score below 0.5, learned from all labels. Null and empty texts stay."""
     tagger = train_tagger(docs, load(spark, tables_dir, "labels"))
-    return docs.where(toxicity(tagger, F.col("text"))["score"] < 0.5)
+    rows, row = numbered(docs, "toxicity-rows")
+    scored = saved(rows.select(row, toxicity_score(tagger, F.col("text")).alias("score")), "toxicity-scores")
+    return rows.join(scored.where("score >= 0.5").select(row), row, "left_anti").drop(row)
 
 
-def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
-    """``rows`` without all but one row of each group of ``groups`` (_row, group).
+def first_of_each(rows: DataFrame, row: str, groups: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` without all but one row of each group of ``groups`` (the number ``row``, group).
 
     The first by ``order`` stays, then the smallest doc_id, nulls last. Rows in no group stay.
     """
     groups = saved(groups, "row-groups")
-    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
-    kept = rows.select("_row", place).join(groups, "_row").groupBy("group").agg(F.min("place")["_row"].alias("_row"))
-    dropped = saved(groups.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
-    return rows.join(dropped, "_row", "left_anti").drop("_row")
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", row).alias("place")
+    kept = rows.select(row, place).join(groups, row).groupBy("group").agg(F.min("place")[row].alias(row))
+    dropped = saved(groups.select(row).join(kept, row, "left_anti"), "dropped-rows")
+    return rows.join(dropped, row, "left_anti").drop(row)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts, the longest as written."""
-    rows = numbered(docs, "exact-rows")
-    copies = find_exact_copies(rows.select(F.col("_row").alias("doc_id"), "text")).where("group_size > 1")
-    return first_of_each(rows, copies.selectExpr("doc_id _row", "keep_id group"), -F.length(F.coalesce("text", F.lit(""))))
+    rows, row = numbered(docs, "exact-rows")
+    copies = find_exact_copies(rows.select(F.col(row).alias("doc_id"), "text")).where("group_size > 1")
+    return first_of_each(rows, row, copies.select(F.col("doc_id").alias(row), F.col("keep_id").alias("group")), -F.length(F.coalesce("text", F.lit(""))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each near-duplicate component."""
-    rows = numbered(docs, "near-rows")
-    near = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return first_of_each(rows, near.selectExpr("doc_id _row", "component_id group"))
+    rows, row = numbered(docs, "near-rows")
+    near = find_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    return first_of_each(rows, row, near.select(F.col("doc_id").alias(row), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
+    """Where each piece of each document lies in the packed sequences. Null and empty texts hold the end id alone."""
     return pack_documents(docs, tokenizer("byte_bpe_50k.json"), end_id=1, window=WINDOW)
 
 
