@@ -28,20 +28,27 @@ def payload_text(value: Column | str) -> Column:
     return value.cast("string")
 
 
-def is_single_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, in strict quoting.
+def _only_value(text: Column, element: T.DataType) -> Column:
+    """A payload parsed as ``element``, if it is exactly one JSON value of that kind in strict quoting, else null.
 
-    The parser stops after a first complete value. As the first of two array
-    elements, a value with anything behind it fails to parse.
+    The parser stops after a first complete value. So the payload is parsed as the first of two array
+    elements, and the second shows that nothing else stood between: it is the payload's own hash, which no payload holds.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), T.ArrayType(T.StringType()),
-                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == "end"), F.lit(False))
+    hashed = F.xxhash64(text).cast("string")
+    name = MESSAGE_FIELDS[0]
+    marker = F.concat(F.lit('"'), hashed, F.lit('"'))
+    if not isinstance(element, T.StringType):
+        marker = F.concat(F.lit(f'{{"{name}":'), marker, F.lit("}"))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), T.ArrayType(element),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    second = F.get(both, 1)
+    found = second if isinstance(element, T.StringType) else second[name]
+    return F.when((F.size(both) == 2) & (found == hashed), F.get(both, 0))
 
 
-def single_object(text: Column) -> Column:
-    """The text if it is exactly one JSON object, else null."""
-    return F.when(is_single_value(text) & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), text)
+def json_value(text: Column) -> Column:
+    """The text of the only JSON value in ``text``, as compact JSON or, for a string, verbatim; null if it holds none or more."""
+    return _only_value(text, T.StringType())
 
 
 def decode_payload(text: Column | str) -> Column:
@@ -50,10 +57,10 @@ def decode_payload(text: Column | str) -> Column:
     Members are matched by exact key; strings come back unescaped, a number or
     nested object as its compact JSON text, and missing members as null.
     Extra members are ignored. A null, empty, malformed or non-object payload
-    gives a struct of six nulls, which adds nothing to any count.
+    gives null, so that each of its six fields is null, which adds nothing to any count.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(single_object(text), MESSAGE_SCHEMA)
+    return _only_value(text, MESSAGE_SCHEMA)
 
 
 def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -89,7 +96,7 @@ def payload_members(text: Column | str) -> Column:
     a null value. Non-object payloads give null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(single_object(text), PAYLOAD_MAP_SCHEMA)
+    return _only_value(text, PAYLOAD_MAP_SCHEMA)
 
 
 def is_alert(code: Column | str = "violationCode") -> Column:

@@ -7,11 +7,12 @@ function only sees distinct spellings, never every message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.dates import message_date, valid_date_group
 from parkwatch.functions.locations import house_number_of, location_key, street_of
+from parkwatch.functions.messages import is_alert
 from parkwatch.operators.graph import connected_components
 from parkwatch.operators.ranking import top_k_per_group
 
@@ -96,3 +97,34 @@ def location_clusters(messages: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("spellings"))
     return components.join(sizes, "component").select(
         F.col("node").alias("location_key"), F.col("component").alias("cluster"), "spellings")
+
+
+def place_history(messages: DataFrame) -> DataFrame:
+    """``location_key, violations, alerts, usual_code`` per place, over all its messages with a code.
+
+    ``usual_code`` is the most frequent code, the first in code-point order if several are.
+    """
+    alert = F.col("droneID").isNotNull() & is_alert()
+    codes = (located_violations(messages).groupBy("location", "violationCode")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(alert, 1)).alias("alerts"))
+             .groupBy(location_key("location").alias("location_key"), "violationCode").agg(F.sum("n").alias("n"), F.sum("alerts").alias("alerts")))
+    return codes.groupBy("location_key").agg(F.sum("n").alias("violations"), F.sum("alerts").alias("alerts"),
+                                             F.min(F.struct(-F.col("n"), "violationCode"))["violationCode"].alias("usual_code"))
+
+
+def alert_ticket_followup(messages: DataFrame) -> DataFrame:
+    """``location_key, alert_date, alerts, ticket_date, days, tickets``: the next day with a ticket at each place with alerts.
+
+    Alerts and tickets are counted per place and day first. Going back through a place's days, the last ticket day
+    passed is the next one, so that no alert is joined with all tickets of its place.
+    """
+    ticket = F.col("droneID").isNull()
+    days = (messages.where(F.col("location").isNotNull() & (ticket | is_alert()))
+            .groupBy("location", message_date().alias("date")).agg(F.count(F.when(ticket, 1)).alias("tickets"), F.count(F.when(~ticket, 1)).alias("alerts"))
+            .where(valid_date_group("date", "tickets"))
+            .groupBy(location_key("location").alias("location_key"), "date").agg(F.sum("tickets").alias("tickets"), F.sum("alerts").alias("alerts")))
+    back = Window.partitionBy("location_key").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    following = F.last(F.when(F.col("tickets") > 0, F.struct("date", "tickets")), ignorenulls=True).over(back)
+    return (days.withColumn("_next", following).where(F.col("alerts") > 0)
+            .select("location_key", F.col("date").alias("alert_date"), "alerts", F.col("_next.date").alias("ticket_date"),
+                    F.date_diff("_next.date", "date").alias("days"), F.coalesce("_next.tickets", F.lit(0)).alias("tickets")))

@@ -33,3 +33,25 @@ def repeated_report_groups(messages: DataFrame) -> DataFrame:
     rows = messages.where(~all_fields_null())
     return (rows.groupBy(*MESSAGE_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+def archive_profile(messages: DataFrame) -> DataFrame:
+    """One row per message field: nulls, empty and padded texts, distinct values, longest text and most frequent value.
+
+    Every row becomes six of name and value, which are counted per distinct value and then per field, so
+    that the archive is read once. Ties for ``top_value`` go to the first in code-point order.
+    """
+    cells = messages.select(F.inline(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in MESSAGE_FIELDS])))
+    values = cells.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, n = F.col("value"), F.col("n")
+
+    def rows(where):
+        return F.coalesce(F.sum(F.when(where, n)), F.lit(0))
+
+    # A row without a count for each field, for an archive without rows.
+    fields = messages.sparkSession.createDataFrame([(name, None, 0) for name in MESSAGE_FIELDS], "name string, value string, n long")
+    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), "value")))
+    return values.unionByName(fields).groupBy("name").agg(
+        rows(value.isNull()).alias("nulls"), rows(value == "").alias("empty"), rows(value.startswith(" ") | value.endswith(" ")).alias("padded"),
+        F.count("value").alias("distinct_values"), F.max(F.length("value")).alias("longest"),
+        top["value"].alias("top_value"), F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parkwatch.functions.messages import is_alert
 from parkwatch.operators import calendar, drones, models, places, quality, reports, sketches
 from parkwatch.plans.catalog import archive
+from parkwatch.sources.tables import preview as show_rows
 
 
 def count_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +213,16 @@ def code_from_location_classifier(spark: SparkSession, tables_dir: str) -> DataF
 def daily_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily violations per code, as seasonal weekday averages."""
     return models.daily_forecast(archive(spark, tables_dir))
+
+
+def alert_ticket_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each place and day with drone alerts, the next day on which a ticket was written there."""
+    return places.alert_ticket_followup(archive(spark, tables_dir))
+
+
+def archive_profile(spark: SparkSession, tables_dir: str, preview: bool = False) -> DataFrame:
+    """What each column of the archive holds; ``preview`` also prints some of its rows."""
+    messages = archive(spark, tables_dir)
+    if preview:
+        show_rows(messages)
+    return quality.archive_profile(messages)

@@ -12,6 +12,8 @@ TOPIC_RECORDS = "topic_records"
 ALERT_RECORDS = "alert_records"
 DRONE_LINES = "drone_csv_lines"
 TICKET_LINES = "ticket_csv_lines"
+END_OFFSETS = "topic_end_offsets"
+MAIL_LOG = "alert_mail_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -8,6 +8,7 @@ Run with ``spark-submit`` (ship the package with ``--py-files``) or
     archive          (--kafka SERVERS | --topic-dir DIR) --topics T1,T2 --output DIR --checkpoint DIR [--preview]
     route-alerts     (--kafka SERVERS | --topic-dir DIR) --alert-topic-dir DIR --checkpoint DIR [--preview]
     outbox           (--kafka SERVERS | --topic-dir DIR) --output DIR --checkpoint DIR --recipient ADDRESS
+    merge-files      --archive DIR
     reports          --archive DIR --output DIR [--append] [--preview]
 
 Streaming commands run until stopped unless ``--once`` is given, which
@@ -21,6 +22,8 @@ import argparse
 from parkwatch.plans import jobs
 from parkwatch.session import build_session
 from parkwatch.sources.csv_feeds import read_feed_files
+from parkwatch.sources.table_sets import TableSet
+from parkwatch.sources.tables import ARCHIVE_TABLE
 from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport
 from parkwatch.streaming import alerts, archive
 from parkwatch.streaming.sinks import StreamPaths
@@ -36,10 +39,9 @@ def _trigger(args) -> dict:
     return {"availableNow": True} if args.once else {"processingTime": args.interval}
 
 
-def _wait(spark, queries, once: bool) -> None:
+def _wait(spark, query, once: bool) -> None:
     if once:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     else:
         spark.streams.awaitAnyTermination()
 
@@ -83,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True)
     command.add_argument("--checkpoint", required=True)
     command.add_argument("--recipient", required=True)
+    command = commands.add_parser("merge-files", help="merge an archive's small files, also while it is written and read")
+    command.add_argument("--archive", required=True)
     command = commands.add_parser("reports")
     command.add_argument("--archive", required=True)
     command.add_argument("--output", required=True)
@@ -99,19 +103,18 @@ def main(argv: list[str] | None = None) -> None:
         run(read_feed_files(spark, args.input), _transport(args), args.quarantine, topic=args.topic)
     elif args.command == "archive":
         paths = StreamPaths(args.output, args.checkpoint)
-        preview = f"{args.checkpoint.rstrip('/')}-preview" if args.preview else None
-        queries = archive.start_archive(spark, _transport(args), args.topics.split(","), paths, "archive",
-                                        _trigger(args), preview)
-        _wait(spark, queries, args.once)
+        query = archive.start_archive(spark, _transport(args), args.topics.split(","), paths, "archive", _trigger(args), args.preview)
+        _wait(spark, query, args.once)
     elif args.command == "route-alerts":
         sink = Transport.files(args.alert_topic_dir) if args.alert_topic_dir else _transport(args)
-        preview = f"{args.checkpoint.rstrip('/')}-preview" if args.preview else None
-        queries = alerts.start_alert_router(spark, _transport(args), sink, args.checkpoint, _trigger(args), preview)
-        _wait(spark, queries, args.once)
+        query = alerts.start_alert_router(spark, _transport(args), sink, args.checkpoint, _trigger(args), args.preview)
+        _wait(spark, query, args.once)
     elif args.command == "outbox":
         query = alerts.start_outbox(spark, _transport(args), StreamPaths(args.output, args.checkpoint),
                                     args.recipient, _trigger(args))
-        _wait(spark, [query], args.once)
+        _wait(spark, query, args.once)
+    elif args.command == "merge-files":
+        TableSet(spark, args.archive).merge_files(ARCHIVE_TABLE)
     elif args.command == "reports":
         jobs.write_violation_reports(spark, args.archive, args.output, mode="append" if args.append else "overwrite",
                                      preview=args.preview)

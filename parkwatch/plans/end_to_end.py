@@ -2,8 +2,8 @@
 
 1. Ingest drone lines and backfill ticket lines to their topics, with the
    short lines quarantined.
-2. Archive both message topics into the unified archive.
-3. Route drone alerts to the alert topic and fill the notification outbox.
+2. Feed the unified archive and the alert topic from one read of both message topics.
+3. Fill the notification outbox from the alert topic.
 4. Write the four reports over the unified archive as CSV.
 
 Every stage has its own output folder and checkpoint under ``root``.
@@ -35,13 +35,12 @@ def run_csv_to_reports(spark: SparkSession, drone_lines: DataFrame, ticket_lines
     """Run every stage once over the given feed lines; returns the output folders."""
     root = root.rstrip("/")
     messages = Transport.files(f"{root}/topics/messages")
-    alert_topic = Transport.files(f"{root}/topics/alerts")
     quarantine = f"{root}/quarantine"
     jobs.ingest_drone_csv(drone_lines, messages, f"{quarantine}/drone")
     jobs.backfill_ticket_csv(ticket_lines, messages, f"{quarantine}/ticket")
     unified = StreamPaths(f"{root}/archive", f"{root}/_checkpoints/archive")
-    run_to_end(archive.start_unified_archive(spark, messages, unified, trigger))
-    run_to_end(alerts.start_alert_router(spark, messages, alert_topic, f"{root}/_checkpoints/router", trigger))
+    run_to_end([archive.start_fan_out(spark, messages, unified, trigger)])
+    alert_topic = Transport.files(unified.output)
     outbox = StreamPaths(f"{root}/outbox", f"{root}/_checkpoints/outbox")
     run_to_end([alerts.start_outbox(spark, alert_topic, outbox, recipient, trigger)])
     folders = jobs.write_violation_reports(spark, unified.output, f"{root}/viz")

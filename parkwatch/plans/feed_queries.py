@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwatch.functions.dates import MONTH_FIRST, parse_date
 from parkwatch.operators import ingest
 from parkwatch.operators.ranking import top_k_per_group
 from parkwatch.plans import jobs
 from parkwatch.plans.catalog import DRONE_LINES, TICKET_LINES, load
 from parkwatch.plans.end_to_end import run_csv_to_reports
 from parkwatch.session import work_dir
-from parkwatch.sources.csv_feeds import (DRONE_REQUIRED, TICKET_REQUIRED, parse_drone_lines,
+from parkwatch.sources.csv_feeds import (DRONE_REQUIRED, TICKET_REQUIRED, date_order, parse_drone_lines,
                                          parse_ticket_lines, validate_headers)
 from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, read_topics
 
@@ -85,6 +86,22 @@ def ticket_precinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(totals["precinct"], "tickets", "streets", "top_code", "top_code_tickets"))
 
 
+def vehicle_ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: its distinct tickets, violation codes in order, and first and last ticket dates."""
+    bound = ingest.bind_ticket_lines(load(spark, tables_dir, TICKET_LINES)).where(~F.col("short"))
+    plate, ticket, code = (F.trim(F.col(c)) for c in ("Plate", "Ticket", "Violation Code"))
+    rows = bound.select(plate.alias("plate"), ticket.alias("ticket"), F.when(code != "", code).alias("code"),
+                        parse_date("Issue Date", MONTH_FIRST).alias("date")).where("plate != '' and ticket != ''")
+    return rows.groupBy("plate").agg(F.count_distinct("ticket").alias("tickets"), F.array_sort(F.collect_set("code")).alias("codes"),
+                                     F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def csv_date_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each feed file's own dates are day-first or month-first."""
+    return (date_order(load(spark, tables_dir, DRONE_LINES), "drone", "date")
+            .unionByName(date_order(load(spark, tables_dir, TICKET_LINES), "ticket", "Issue Date")))
+
+
 def ingest_drone_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the drone ingest into a new file topic and return what it published."""
     root = work_dir(spark, "ingest-drones")

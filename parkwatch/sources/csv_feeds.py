@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.csv_text import all_empty_from, field_at, split_csv_line, strip_line_end
+from parkwatch.functions.dates import DAY_FIRST, MONTH_FIRST, parse_date
 from parkwatch.operators.joins import join_dimension
 
 # Column names each feed's header must hold, matched exactly.
@@ -138,3 +139,29 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     bound = bind_columns(lines, TICKET_COLUMNS, TICKET_CUTOFF)
     return bound.select("file", "line_no", *[
         _empty_to_null(src).alias(dst) for src, dst in zip(TICKET_COLUMNS, TICKET_OUTPUT_NAMES)])
+
+
+# The order in which each feed writes its dates.
+FEED_DATE_ORDER = {"drone": DAY_FIRST, "ticket": MONTH_FIRST}
+
+
+def date_order(lines: DataFrame, feed: str, column: str) -> DataFrame:
+    """``feed, file, dates, day_first, month_first, date_order``: what each file's own dates say about their order.
+
+    ``dates`` name a real day in either order, the other two counts only in one. The larger of these decides; equal
+    ones leave ``date_order`` null, as does a file without a header or that column.
+    """
+    texts = bind_columns(lines, [column], column).select("file", F.col(column).alias("_text"))
+    day, month = (parse_date("_text", order).isNotNull() for order in (DAY_FIRST, MONTH_FIRST))
+    counts = texts.groupBy("file").agg(F.count(F.when(day | month, 1)).alias("dates"), F.count(F.when(day & ~month, 1)).alias("day_first"),
+                                       F.count(F.when(month & ~day, 1)).alias("month_first"))
+    order = F.when(F.col("day_first") > F.col("month_first"), DAY_FIRST).when(F.col("day_first") < F.col("month_first"), MONTH_FIRST)
+    return (lines.select("file").distinct().join(counts, "file", "left")
+            .select(F.lit(feed).alias("feed"), "file", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("dates", "day_first", "month_first")],
+                    order.alias("date_order")))
+
+
+def misordered_files(orders: DataFrame) -> DataFrame:
+    """The rows of :func:`date_order` whose order is not their feed's."""
+    usual = F.when(F.col("feed") == "drone", FEED_DATE_ORDER["drone"]).otherwise(FEED_DATE_ORDER["ticket"])
+    return orders.where(F.col("date_order") != usual)

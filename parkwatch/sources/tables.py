@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkwatch.functions.messages import MESSAGE_SCHEMA
+from parkwatch.sources.table_sets import TableSet
+
+ARCHIVE_TABLE = "archive"
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -27,8 +30,11 @@ def read_archive(spark: SparkSession, path: str, recursive: bool = True) -> Data
     """A message archive with the six-field text schema declared.
 
     Declaring the schema keeps codes such as ``00`` and ``07`` as text even if
-    a folder was partitioned by code.
+    a folder was partitioned by code. A table set gives its table ``archive``.
     """
+    tables = TableSet(spark, path)
+    if tables.exists():
+        return tables.read(ARCHIVE_TABLE, MESSAGE_SCHEMA)
     options = {"recursiveFileLookup": "true"} if recursive else {}
     return spark.read.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
 
@@ -62,7 +68,8 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 # Reading back, an unquoted empty field is null and a quoted one ("") the
 # empty string. The reader maps unquoted empty fields to its null marker, so
 # the marker must be a text no report key can hold for the two to differ.
-REPORT_CSV_READ_OPTIONS = dict(REPORT_CSV_OPTIONS, nullValue="\u0000")
+# Keys may hold line breaks, which end no row inside quotes.
+REPORT_CSV_READ_OPTIONS = dict(REPORT_CSV_OPTIONS, nullValue="\u0000", multiLine="true")
 
 
 def read_report_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

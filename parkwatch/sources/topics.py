@@ -10,8 +10,8 @@ Two transports yield those columns:
   topic can hold a record twice with the same (topic, partition, offset);
   for such a transport readers keep one row per record.
 
-Streams start at the earliest offset and read bounded micro-batches, 6000
-records for Kafka; a file topic bounds files per trigger instead.
+Streams start at the earliest offset. Kafka triggers bring 6000 records at most; what a file topic
+brings at once is dealt into batches of that size when it is written.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parkwatch.sources.table_sets import TableSet
+
 DRONE_TOPIC = "drone-messages"
 TICKET_TOPIC = "ticket-messages"
 ALERT_TOPIC = "drone-alerts"
@@ -48,12 +50,9 @@ TOPIC_RECORD_WITH_HEADERS_SCHEMA = T.StructType(
     TOPIC_RECORD_SCHEMA.fields + [T.StructField("headers", HEADERS_TYPE, True)])
 
 MAX_RECORDS_PER_TRIGGER = 6000
-# A file topic bounds each micro-batch by files instead of records.
-MAX_FILES_PER_TRIGGER = 100
 
-# Record timestamps are producer create times and are not monotone within a
-# partition; the stream tolerates this much disorder before state is dropped.
-DEFAULT_LATENESS = "1 hour"
+# The table of a table set that holds topic records.
+RECORDS_TABLE = "records"
 
 
 @dataclass(frozen=True)
@@ -64,23 +63,18 @@ class Transport:
     location: str
     options: dict[str, str] = field(default_factory=dict)
     overlapping: bool = False
-    copy_horizon: str | None = None
 
     @staticmethod
     def kafka(bootstrap_servers: str, **options: str) -> "Transport":
         return Transport("kafka", bootstrap_servers, dict(options))
 
     @staticmethod
-    def files(path: str, overlapping: bool = False, copy_horizon: str | None = None,
-              **options: str) -> "Transport":
-        """A folder of record files.
-
-        ``overlapping`` marks dumps that may repeat a record. ``copy_horizon``
-        (such as ``"2 days"``) promises that a copy arrives within that much
-        record time of the original, which lets even archives keep copy
-        state bounded; without it archives remember every record key.
+    def files(path: str, overlapping: bool = False, **options: str) -> "Transport":
+        """A folder of record files, or a table set with a table of records.
+
+        ``overlapping`` marks dumps that may repeat a record.
         """
-        return Transport("files", path, dict(options), overlapping, copy_horizon)
+        return Transport("files", path, dict(options), overlapping)
 
 
 def kafka_source_options(transport: Transport, topics: list[str], streaming: bool = True,
@@ -123,41 +117,29 @@ def read_topics(spark: SparkSession, transport: Transport, topics: list[str],
     if transport.kind == "kafka":
         return _kafka_reader(spark.read, transport, topics, streaming=False, with_headers=with_headers)
     schema = TOPIC_RECORD_WITH_HEADERS_SCHEMA if with_headers else TOPIC_RECORD_SCHEMA
-    records = spark.read.schema(schema).options(**transport.options).parquet(transport.location)
+    tables = TableSet(spark, transport.location)
+    if tables.exists():
+        records = tables.read(RECORDS_TABLE, schema)
+    else:
+        records = spark.read.schema(schema).options(**transport.options).parquet(transport.location)
     records = records.where(F.col("topic").isin(topics))
     return distinct_records(records) if transport.overlapping else records
 
 
-def stream_topics(spark: SparkSession, transport: Transport, topics: list[str],
-                  max_files_per_trigger: int | None = None,
-                  lateness: str = DEFAULT_LATENESS, exact_copies: bool = False,
-                  where: Column | None = None) -> DataFrame:
-    """Streaming read of ``topics`` from their earliest records, with a watermark.
-
-    For overlapping dumps, copies of a record are dropped. With
-    ``exact_copies`` the state remembers every record key, so a copy is
-    caught however late it comes; archives use this, as they must never lose
-    a record, unless the transport promises a copy horizon. Otherwise the
-    state is bounded by the watermark on the record timestamp.
+def stream_topics(spark: SparkSession, transport: Transport, topics: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of ``topics`` from their earliest records.
 
-    ``where`` keeps only some records. It comes before copies are looked for, as
-    copies are equal, so that the state holds nothing of the others.
+    A file topic may bring a record more than once: where dumps overlap, and where a table set's files
+    were merged. Streams that write a table set take each record once.
     """
-    where = F.lit(True) if where is None else where
     if transport.kind == "kafka":
-        records = _kafka_reader(spark.readStream, transport, topics, streaming=True).where(where)
-        return records.withWatermark("timestamp", lateness)
-    reader = (spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER)))
-    records = reader.options(**transport.options).parquet(transport.location)
-    records = records.where(F.col("topic").isin(topics)).where(where)
-    if transport.overlapping and exact_copies:
-        if transport.copy_horizon:
-            return (records.withWatermark("timestamp", transport.copy_horizon)
-                    .dropDuplicatesWithinWatermark(RECORD_KEY))
-        return records.dropDuplicates(RECORD_KEY).withWatermark("timestamp", lateness)
-    records = records.withWatermark("timestamp", lateness)
-    return records.dropDuplicatesWithinWatermark(RECORD_KEY) if transport.overlapping else records
+        return _kafka_reader(spark.readStream, transport, topics, streaming=True)
+    reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    tables = TableSet(spark, transport.location)
+    path = tables.files_of(RECORDS_TABLE) if tables.exists() else transport.location
+    return reader.options(**transport.options).parquet(path).where(F.col("topic").isin(topics))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

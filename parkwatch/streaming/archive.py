@@ -1,9 +1,8 @@
-"""Archive message and alert topics as Parquet with Structured Streaming.
+"""Archive message and alert topics with Structured Streaming.
 
-Each archive is its own folder with its own checkpoint, created together.
-Archives sit side by side, never nested, so a reader of one never sees
-another's files. Records are decoded into the six-field message; an
-undecodable payload is archived as six nulls and adds nothing to any count.
+An archive is a table set of its own: the messages, a ledger of its batches and the spans of
+offsets it holds. Records are decoded into the six-field message; an undecodable payload is archived
+as six nulls and adds nothing to any count. Each message keeps its batch and its record's place in the topic.
 """
 
 from __future__ import annotations
@@ -12,44 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parkwatch.functions.messages import decode_messages
-from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, TICKET_TOPIC, Transport, stream_topics
-from parkwatch.streaming.sinks import StreamPaths, start_file_sink, start_preview
+from parkwatch.sources.table_sets import TableSet
+from parkwatch.sources.tables import ARCHIVE_TABLE
+from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, RECORDS_TABLE, TICKET_TOPIC, Transport, stream_topics
+from parkwatch.streaming.alerts import alert_records
+from parkwatch.streaming.offsets import LEDGER
+from parkwatch.streaming.recorded import BATCHES, start_recorded
+from parkwatch.streaming.sinks import StreamPaths
 
+MESSAGE_TOPICS = [TICKET_TOPIC, DRONE_TOPIC]
 
-def decoded_stream(spark: SparkSession, transport: Transport, topics: list[str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The six-field messages of ``topics``, one row per record."""
-    records = stream_topics(spark, transport, topics, max_files_per_trigger=max_files_per_trigger,
-                            exact_copies=True)
-    return decode_messages(records)
 
+def archived(records: DataFrame) -> DataFrame:
+    """The archive's rows for ``records``."""
+    return decode_messages(records, keep=["batch", "topic", "partition", "offset"])
 
-def start_archive(spark: SparkSession, transport: Transport, topics: list[str], paths: StreamPaths,
-                  name: str, trigger: dict | None = None, preview_checkpoint: str | None = None,
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start archiving ``topics``; a console preview starts too when given a checkpoint."""
-    messages = decoded_stream(spark, transport, topics, max_files_per_trigger)
-    started = [start_file_sink(messages, paths, name, trigger)]
-    if preview_checkpoint:
-        started.append(start_preview(messages, preview_checkpoint, f"{name}-preview", trigger))
-    return started
 
+def start_archive(spark: SparkSession, transport: Transport, topics: list[str], paths: StreamPaths, name: str,
+                  trigger: dict | None = None, preview: bool = False) -> StreamingQuery:
+    """Start archiving ``topics``; ``preview`` prints the first messages of every trigger."""
+    return start_recorded(stream_topics(spark, transport, topics), {ARCHIVE_TABLE: archived}, paths, name, trigger, preview)
 
-def start_drone_archive(spark: SparkSession, transport: Transport, paths: StreamPaths,
-                        trigger: dict | None = None, preview_checkpoint: str | None = None) -> list[StreamingQuery]:
+
+def start_drone_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None,
+                        preview: bool = False) -> StreamingQuery:
     """Archive the drone message topic."""
-    return start_archive(spark, transport, [DRONE_TOPIC], paths, "drone-archive", trigger, preview_checkpoint)
+    return start_archive(spark, transport, [DRONE_TOPIC], paths, "drone-archive", trigger, preview)
 
 
-def start_unified_archive(spark: SparkSession, transport: Transport, paths: StreamPaths,
-                          trigger: dict | None = None, preview_checkpoint: str | None = None,
-                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+def start_unified_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None,
+                          preview: bool = False) -> StreamingQuery:
     """Archive both message topics, drone reports and ticket backfill, into one table."""
-    return start_archive(spark, transport, [TICKET_TOPIC, DRONE_TOPIC], paths, "unified-archive", trigger,
-                         preview_checkpoint, max_files_per_trigger)
+    return start_archive(spark, transport, MESSAGE_TOPICS, paths, "unified-archive", trigger, preview)
 
 
-def start_alert_archive(spark: SparkSession, transport: Transport, paths: StreamPaths,
-                        trigger: dict | None = None) -> list[StreamingQuery]:
+def start_alert_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Archive the alert topic; every record is kept, whatever its code."""
     return start_archive(spark, transport, [ALERT_TOPIC], paths, "alert-archive", trigger)
+
+
+def start_fan_out(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None,
+                  preview: bool = False) -> StreamingQuery:
+    """Feed the unified archive and the alert topic from one read of both message topics.
+
+    Both lie in one table set and change together, so that every alert is in the archive too. ``Transport.files``
+    over the output folder reads the alert topic.
+    """
+    outputs = {ARCHIVE_TABLE: archived, RECORDS_TABLE: alert_records}
+    return start_recorded(stream_topics(spark, transport, MESSAGE_TOPICS), outputs, paths, "fan-out", trigger, preview)
+
+
+def batch_ledger(spark: SparkSession, archive: str) -> DataFrame:
+    """``batch, topic, partition, first_offset, last_offset, records`` of every batch of an archive.
+
+    The archive's rows carry their batch, so that one batch can be read and replayed alone.
+    """
+    return TableSet(spark, archive).read(BATCHES, LEDGER)

@@ -2,7 +2,7 @@
 
 A record is a retry when an earlier record of its topic has the same payload and a
 timestamp at most the window before; equal times put the smaller partition
-and offset first. Micro-batches log each record's key, time and payload
+and offset first. Triggers log each record's key, time and payload
 hash, and the filter runs over the log, so that a record which arrives late still
 decides about those after it.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 RETRY_WINDOW_US = 10 * 60 * 1_000_000
 
+DELIVERIES = "deliveries"
+
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),

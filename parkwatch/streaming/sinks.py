@@ -1,20 +1,11 @@
-"""Streaming sinks and how to read what they committed.
-
-* File sinks append Parquet with exactly-once commits through the sink log.
-* Changelog sinks write each micro-batch's updated rows of an aggregation to
-  ``batch=<id>`` through ``foreachBatch``; a retried batch overwrites its own
-  folder, so the log stays exactly-once. The current table is the latest row
-  per key.
-"""
+"""How streaming queries start, write files and end."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -28,7 +19,8 @@ class StreamPaths:
     checkpoint: str
 
 
-def _trigger(writer, trigger: dict | None):
+def triggered(writer, trigger: dict | None):
+    """``writer`` with its trigger; by default it takes what is there and ends."""
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
@@ -80,7 +72,7 @@ def start_file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: dict
     check_sink_and_checkpoint(df.sparkSession, paths)
     writer = (df.writeStream.format(fmt).outputMode("append").queryName(name)
               .option("checkpointLocation", paths.checkpoint))
-    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start(paths.output))
+    return start_with_state_partitions(df.sparkSession, lambda: triggered(writer, trigger).start(paths.output))
 
 
 def start_preview(df: DataFrame, checkpoint: str, name: str, trigger: dict | None = None,
@@ -89,62 +81,15 @@ def start_preview(df: DataFrame, checkpoint: str, name: str, trigger: dict | Non
     writer = (df.writeStream.format("console").outputMode("append").queryName(name)
               .option("checkpointLocation", checkpoint).option("numRows", str(rows))
               .option("truncate", "false"))
-    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
-
-
-def start_changelog(df: DataFrame, summarise: Callable[[DataFrame], DataFrame], paths: StreamPaths, name: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Write a summary of every micro-batch's own rows to ``<output>/batch=<id>``.
-
-    Readers combine the summaries, so records count whenever they arrive, and
-    a retried batch overwrites its own folder.
-    """
-    output = paths.output.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarise(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    writer = (df.writeStream.outputMode("append").queryName(name)
-              .option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch))
-    return start_with_state_partitions(df.sparkSession, lambda: _trigger(writer, trigger).start())
-
-
-def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All committed batches of a changelog, with a ``batch`` column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    return spark.read.schema(full).parquet(path)
+    return start_with_state_partitions(df.sparkSession, lambda: triggered(writer, trigger).start())
 
 
 def summed(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The partial counts of all batches added up per key."""
-    counts = [name for name in log.columns if name not in (*keys, "batch")]
+    """The partial counts of all triggers added up per key."""
+    counts = [name for name in log.columns if name not in keys]
     return log.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
 
 
-def compact_changelog(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> int:
-    """Write the sums of a changelog so far to a new snapshot folder.
-
-    Readers add the batches after it (:func:`read_compacted`), so a
-    long-running query's history is read once instead of on every read.
-    Nothing is deleted. Returns the newest batch id in the snapshot.
-    """
-    log = read_changelog(spark, log_path, schema)
-    newest = log.agg(F.max("batch")).first()[0]
-    newest = -1 if newest is None else newest
-    (summed(log.where(F.col("batch") <= newest), keys).withColumn("batch", F.lit(newest).cast("long"))
-     .write.mode("errorifexists").parquet(snapshot_path))
-    return newest
-
-
-def read_compacted(spark: SparkSession, log_path: str, snapshot_path: str, schema, keys: list[str]) -> DataFrame:
-    """The current sums from a snapshot plus the changelog batches after it."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    snapshot = spark.read.schema(full).parquet(snapshot_path)
-    upto = snapshot.agg(F.max("batch")).first()[0]
-    later = read_changelog(spark, log_path, schema).where(F.col("batch") > F.lit(upto if upto is not None else -1))
-    return summed(snapshot.unionByName(later), keys)
-
-
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for bounded (``availableNow``) queries, raising the first failure."""
     for query in queries:

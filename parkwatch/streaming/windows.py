@@ -1,7 +1,7 @@
 """Event-time stream analytics over topic records.
 
-Windows are on the record timestamp (UTC). Every micro-batch is summarised by
-itself into a changelog and readers add the summaries up, so each record counts
+Windows are on the record timestamp (UTC). The records of every trigger are summarised by
+themselves and readers add the summaries up, so each record counts
 whatever its arrival order, and no window is held in state.
 """
 
@@ -16,8 +16,10 @@ from parkwatch.functions.dates import utc_day
 from parkwatch.functions.locations import location_key
 from parkwatch.functions.messages import decode_payload, is_alert, payload_text
 from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, stream_topics
-from parkwatch.streaming.sinks import StreamPaths, start_changelog
+from parkwatch.streaming.recorded import Rewritten, start_recorded
+from parkwatch.streaming.sinks import StreamPaths
 
+SUMMARIES, TOTALS = "summaries", "totals"
 MESSAGE_TOPICS = [DRONE_TOPIC, TICKET_TOPIC]
 
 
@@ -86,16 +88,23 @@ def hotspots(daily_spellings: DataFrame, threshold: int) -> DataFrame:
     return per_key.where(F.col("reports") >= threshold)
 
 
-def running_code_totals(records: DataFrame) -> DataFrame:
-    """Total records per non-null code since the first record."""
-    rows = _decoded(records).where(F.col("violationCode").isNotNull())
-    return rows.groupBy("violationCode").agg(F.count(F.lit(1)).alias("total"))
+TOTALS_SCHEMA = "violationCode string, total long"
+
+
+def running_code_totals(records: DataFrame, totals: DataFrame) -> DataFrame:
+    """``totals`` (violationCode, total) with ``records`` counted in; null codes are not counted."""
+    codes = _decoded(records).where(F.col("violationCode").isNotNull())
+    added = codes.groupBy("violationCode").agg(F.count(F.lit(1)).alias("total"))
+    return totals.unionByName(added).groupBy("violationCode").agg(F.sum("total").alias("total"))
 
 
-TOTALS_SCHEMA = T.StructType([T.StructField("violationCode", T.StringType()), T.StructField("total", T.LongType())])
+def start_running_totals(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table TOTALS of a table set up to date with every trigger."""
+    totals = Rewritten(running_code_totals, TOTALS_SCHEMA)
+    return start_recorded(stream_topics(spark, transport, MESSAGE_TOPICS), {TOTALS: totals}, paths, "running-code-totals", trigger)
 
 
 def start_windowed(spark: SparkSession, transport: Transport, topics: list[str], summarise, paths: StreamPaths,
                    name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run one of the summaries above as a checkpointed changelog query."""
-    return start_changelog(stream_topics(spark, transport, topics, exact_copies=True), summarise, paths, name, trigger)
+    """Write one of the summaries above for every trigger, into the table SUMMARIES of a table set."""
+    return start_recorded(stream_topics(spark, transport, topics), {SUMMARIES: summarise}, paths, name, trigger)

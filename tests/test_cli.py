@@ -7,6 +7,8 @@ import tempfile
 
 from parkwatch.plans import cli
 from parkwatch.sources import tables
+from parkwatch.sources.table_sets import TableSet
+from parkwatch.streaming.alerts import OUTBOX, OUTBOX_TABLE
 from tests.test_operators import DRONE_LINES, TICKET_LINES
 
 
@@ -29,12 +31,13 @@ def test_csv_files_to_reports_and_outbox(spark):
               f"{root}/c/r", "--once"])
     cli.main(["outbox", "--topic-dir", f"{root}/alerts", "--output", f"{root}/outbox", "--checkpoint",
               f"{root}/c/o", "--recipient", "ops@example.invalid", "--once"])
+    cli.main(["merge-files", "--archive", f"{root}/archive"])
     cli.main(["reports", "--archive", f"{root}/archive", "--output", f"{root}/viz"])
 
     assert spark.read.parquet(f"{root}/q/d").count() == 2
     assert spark.read.parquet(f"{root}/q/t").count() == 2
-    assert spark.read.parquet(f"{root}/archive").count() == 8
-    bodies = [r.body for r in spark.read.parquet(f"{root}/outbox").collect()]
+    assert tables.read_archive(spark, f"{root}/archive").count() == 8
+    bodies = [r.body for r in TableSet(spark, f"{root}/outbox").read(OUTBOX_TABLE, OUTBOX).collect()]
     assert len(bodies) == 2 and any("&lt;b&gt;Pier &amp; Dock&lt;/b&gt;" in b for b in bodies)
     codes = {r.violationCode: int(r.number_of_violations)
              for r in tables.read_report_csv(spark, f"{root}/viz/top10Viol", ["violationCode", "number_of_violations"]).collect()}

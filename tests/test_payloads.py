@@ -25,7 +25,8 @@ def test_one_final_carriage_return_goes(spark):
 
 def test_only_a_single_object_decodes(spark):
     good = '{"violationCode":"00"}'
-    bad = {good + " trailing": "malformed", good + good: "malformed", good + "}": "malformed", "{'violationCode':'00'}": "malformed",
+    bad = {good + " trailing": "malformed", good + good: "malformed", good + "}": "malformed", good + ',"end"]': "malformed",
+           good + ',{"droneID":"x"}]': "malformed", "null": "not_object", "7": "not_object", "": "empty", "{'violationCode':'00'}": "malformed",
            "[" + good + "]": "not_object", good[:-1]: "malformed"}
     rows = spark.createDataFrame([(good, "ok"), (" \n" + good + " ", "ok"), *bad.items()], "text string, status string")
     for r in rows.select("text", "status", decode_payload("text")["violationCode"].alias("code"), payload_members("text").alias("members"),

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from parkwatch.functions.messages import MESSAGE_FIELDS
+from parkwatch.plans import jobs
 from parkwatch.sources import tables
 from parkwatch.sources.csv_feeds import read_feed_files
-from parkwatch.streaming.sinks import StreamPaths, run_to_end, start_file_sink
+from parkwatch.streaming.sinks import CheckpointMismatchError, StreamPaths, run_to_end, start_file_sink
 
 
 def scratch(spark) -> str:
@@ -48,6 +51,8 @@ def test_a_sink_folder_is_read_through_its_log(spark):
     # A stray file beside the committed ones is not part of the archive.
     tables.write_table(messages(spark, 5), os.path.join(paths.output, "stray"))
     assert tables.read_archive(spark, paths.output, recursive=False).count() == 4
+    with pytest.raises(CheckpointMismatchError):
+        start_file_sink(stream, StreamPaths(paths.output, f"{root}/new-checkpoint"), "log-read")
 
 
 def test_report_csv_keeps_spaces_empty_text_and_nulls(spark):
@@ -58,6 +63,16 @@ def test_report_csv_keeps_spaces_empty_text_and_nulls(spark):
     assert back == {" OAK LN ": "2", "": "1", None: "0"}
 
 
+def test_report_keys_with_line_breaks_read_back(spark):
+    # Made-up messages whose places hold line breaks and quotes.
+    places = ["1 Elm\nRoad", 'a "b"\r\n, c', "\n", "plain", "\\"]
+    rows = messages(spark, 1).drop("location").crossJoin(spark.createDataFrame([(p,) for p in places], "location string"))
+    root = scratch(spark)
+    tables.write_table(rows, f"{root}/archive")
+    written = jobs.read_violation_reports(spark, jobs.write_violation_reports(spark, f"{root}/archive", f"{root}/viz"))
+    assert {(r.key, r["count"]) for r in written.where("report = 'topViolPerLoc'").collect()} == {(p, 1) for p in places}
+
+
 def test_feed_files_are_numbered_across_splits(spark):
     root = scratch(spark)
     # Made-up drone report lines, enough to span many input splits.
