@@ -21,9 +21,20 @@ HEX = 16
 CHARS_AT_ONCE = 500_000
 
 
-def sketches(texts: list[bytes | None], kept: int = KEPT, width: int = WIDTH) -> list[str]:
-    """The fingerprints of some texts."""
-    return [hashes[:kept].astype(">u8").tobytes().hex() for hashes in shingle_sets(texts, width)]
+def sketches(texts: list[bytes | None], kept: int = KEPT, width: int = WIDTH) -> list[np.ndarray]:
+    """The hashes in the fingerprints of some texts."""
+    return [hashes[:kept].copy() for hashes in shingle_sets(texts, width)]
+
+
+def written(hashes: np.ndarray) -> str:
+    """A fingerprint as text."""
+    return hashes.astype(">u8").tobytes().hex()
+
+
+def likeness(a: np.ndarray, b: np.ndarray, kept: int = KEPT) -> float:
+    """What :func:`resemblance` gives for two fingerprints, from their hashes."""
+    joint = np.union1d(a, b)[:kept]
+    return float(np.isin(joint, a).sum() + np.isin(joint, b).sum() - len(joint)) / len(joint) if len(joint) else 1.0
 
 
 def fingerprint(text: Column, kept: int = KEPT, width: int = WIDTH) -> Column:
@@ -32,7 +43,7 @@ def fingerprint(text: Column, kept: int = KEPT, width: int = WIDTH) -> Column:
     def sketch(texts: pd.Series) -> pd.Series:
         out: list[str] = []
         for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
-            out += sketches([t.encode() for t in block], kept, width)
+            out += map(written, sketches([t.encode() for t in block], kept, width))
         return pd.Series(out, dtype=object)
 
     return sketch(text)

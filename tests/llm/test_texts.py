@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from parkwatch.llm.chat_format import format_conversations, read_turns, trained_text
-from parkwatch.llm.fingerprints import containment, distinct_shingles, fingerprint, merged, resemblance
+from parkwatch.llm.fingerprints import containment, distinct_shingles, fingerprint, likeness, merged, resemblance, sketches, written
 from parkwatch.llm.toxicity import fit_tagger, marginals, toxicity
 from parkwatch.llm.url_rules import judge_urls
 
@@ -71,6 +71,9 @@ def test_fingerprints_estimate_sets(spark):
     assert got[1].a == got[1].b and got[1].near == 1 and got[1].n == 1
     assert (got[2].a, got[2].near, got[2].inside) == ("", 1, 0)
     assert (got[3].near, got[3].inside, got[3].n) == (0, 0, 2)
+    for row, texts in zip(got, rows, strict=True):
+        hashes = sketches([(t or "").encode() for t in texts], kept=256)
+        assert [written(h) for h in hashes] == [row.a, row.b] and likeness(*hashes, 256) == row.near
 
 
 def test_urls_take_the_longest_rule_or_the_mined_one(spark):
