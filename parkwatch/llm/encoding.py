@@ -19,7 +19,7 @@ import numpy as np
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 UNEVEN = re.compile(r"\s\s|^\s|\s\Z")
 REMEMBERED = 1_000_000
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class _Numbers(dict):

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
-from corpus_pipeline import drop_exact_copies, drop_near_duplicates
+from corpus_pipeline import drop_exact_copies, drop_near_duplicates, drop_toxic, mix, pack, run
 from parkwatch.llm.mixing import mixed_documents
 
 # Made-up documents: each text has its own words, but for the copies and near copies named below.
@@ -39,3 +40,35 @@ def test_mix_takes_rows_without_or_with_a_shared_id(spark):
     rows = [(None, "one two", "a"), (None, "three", "a"), (1, "four five six", "a"), (1, "seven", "a"), (2, "eight", "a"), (2, "eight", "a")]
     mixed = mixed_documents(documents(spark, rows), [1], share=2.0, most=2.0)
     assert bag(mixed) == Counter([r[:2] for r in rows] * 2)
+
+
+def test_all_stages_pass_on_columns_of_any_name(spark, tmp_path):
+    # Made-up documents; "grobble" stands for an insult. The further columns bear names that the stages use themselves.
+    rng = random.Random(8)
+    names = ["toxic", "_row", "_size", "_taken", "_mix", "_copy", "score"]
+    texts = [" ".join("grobble" if i % 4 == 0 and k % 9 == 0 else f"{rng.choice('bdfg')}{rng.choice('aeiou')}{rng.randrange(60)}" for k in range(60)) for i in range(400)]
+    texts += [texts[1], texts[2] + " more", None, "", "x" * 9000]
+    rows = [(i, t, "en", f"s{i % 3}", len(t or ""), *[i] * len(names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} long" for n in names))
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    toxic = {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()}
+    assert len(toxic ^ set(range(0, 400, 4))) <= 8 and not toxic & {402, 403}
+    assert all(r._row == r.doc_id == r.toxic for r in kept.collect())
+    for stage in (drop_exact_copies, drop_near_duplicates, mix):
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert ids and not ids & {400, 401} and all(r._size == r._taken == r.doc_id for r in kept.collect())
+    packed = run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
+    assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_stages_pass_empty_tables_on(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, [(1, "x", "a")]).where("doc_id > 1")
+    for stage in (drop_toxic, drop_exact_copies, drop_near_duplicates, mix, pack):
+        assert stage(spark, docs, str(tmp_path)).count() == 0
