@@ -37,8 +37,8 @@ def _ends_in_mark(word: str | tuple[str] | None) -> bool:
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
 
-    The strings of special tokens inside a text are ordinary text. The ids of
-    about ``remembered`` distinct words are kept between calls.
+    Strings of special tokens inside a text become those tokens, as the tokenizer
+    does by itself. The ids of about ``remembered`` distinct words are kept between calls.
     """
 
     def __init__(self, path: str, end_id: int, remembered: int = REMEMBERED):
@@ -46,7 +46,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         self.remembered = remembered
         self._forget()

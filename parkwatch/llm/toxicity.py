@@ -5,14 +5,16 @@ begins, turns up in toxic documents far more often than chance allows. The field
 from those word labels, so that it also tags unseen words that begin alike. Forward-backward marginals
 give each word's probability; their sum gives the document's score.
 
-The fit uses a bounded random sample of labelled documents; scoring reads every word.
-The chain starts anew every CHAIN words.
+The fit uses a bounded random sample of labelled documents (TOXIC_SAMPLE and CLEAN_SAMPLE) and runs in one
+task; the links between words are learned from at most CHAINS_FITTED runs of CHAIN words of it. Scoring reads every
+word, and each text is one chain: runs of CHAIN words are worked on side by side and hand on their messages.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -31,7 +33,7 @@ SLOTS = 1 << 21
 CHARS_AT_ONCE = 500_000
 SURE = 25.0
 CLEAR = -30.0
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_500
+TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 8_000
 CHAINS_FITTED = 12_000
 UNKNOWN = -2.0
 STEPS = 80
@@ -43,21 +45,40 @@ def word_features(word: str) -> list[int]:
     return [crc32(part.encode()) % SLOTS for part in (word, "4" + word[:4], "5" + word[:5])]
 
 
-def marginals(emissions: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _onward(odds: np.ndarray, before: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The forward message of words with these ``odds``, from the message of the word before each."""
+    into, out, stay = np.exp(links)
+    return np.clip(odds * (into + stay * before) / (1 + out * before), 1e-60, 1e60)
+
+
+def marginals(emissions: np.ndarray, links: np.ndarray, follows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each word being toxic, and the expected counts of the links 0-1, 1-0 and 1-1.
 
-    ``emissions`` holds log odds, words by chains. All messages are kept as odds.
+    ``emissions`` holds log odds, words by runs. A run that ``follows`` goes on with the chain of the run before it;
+    messages cross such borders until they no longer change. The links across borders are not in the counts.
+    All messages are kept as odds.
     """
     odds = np.exp(np.clip(emissions, CLEAR, -CLEAR))
     into, out, stay = np.exp(links)
+    later = np.flatnonzero(follows) if follows is not None else np.empty(0, dtype=np.int64)
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     forward[0] = odds[0]
-    for t in range(1, len(odds)):
-        before = forward[t - 1]
-        forward[t] = np.clip(odds[t] * (into + stay * before) / (1 + out * before), 1e-60, 1e60)
-    for t in range(len(odds) - 2, -1, -1):
-        after = odds[t + 1] * backward[t + 1]
-        backward[t] = (out + stay * after) / (1 + into * after)
+    while True:
+        for t in range(1, len(odds)):
+            forward[t] = _onward(odds[t], forward[t - 1], links)
+        carried = _onward(odds[0, later], forward[-1, later - 1], links)
+        if np.allclose(carried, forward[0, later], rtol=1e-9, atol=0):
+            break
+        forward[0, later] = carried
+    while True:
+        for t in range(len(odds) - 2, -1, -1):
+            after = odds[t + 1] * backward[t + 1]
+            backward[t] = (out + stay * after) / (1 + into * after)
+        after = odds[0, later] * backward[0, later]
+        carried = (out + stay * after) / (1 + into * after)
+        if np.allclose(carried, backward[-1, later - 1], rtol=1e-9, atol=0):
+            break
+        backward[-1, later - 1] = carried
     both = forward * backward
     after = odds[1:] * backward[1:]
     parts = np.stack([into * after, forward[:-1] * out, forward[:-1] * stay * after])
@@ -104,7 +125,8 @@ class Tagger:
         grid[place] = flat
         chance = np.zeros_like(grid)
         if len(owner):
-            chance = np.ascontiguousarray(marginals(np.ascontiguousarray(grid.reshape(-1, CHAIN).T), self.links)[0].T).ravel()
+            follows = np.diff(owner, prepend=-1) == 0
+            chance = np.ascontiguousarray(marginals(np.ascontiguousarray(grid.reshape(-1, CHAIN).T), self.links, follows)[0].T).ravel()
         sums = np.bincount(owner, weights=(chance ** 2).reshape(-1, CHAIN).sum(axis=1), minlength=len(texts))
         return self.score(sums), np.split(chance[place], np.cumsum(counts)[:-1])
 
@@ -200,9 +222,18 @@ def train_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = TOXIC_SAM
     rows = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
             for kind, n in ((1, toxic_docs), (0, clean_docs))]
     sample = (docs.select("doc_id", "text").join(F.broadcast(rows[0].unionByName(rows[1])), "doc_id").select("doc_id", "text", "toxic")
-              .where("text is not null").toPandas().sort_values("doc_id"))
-    sample = sample[unlike_texts(sample["text"].tolist())]
-    return fit_tagger(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=np.int64))
+              .where("text is not null"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values(["doc_id", "text"])
+        known = known[unlike_texts(known["text"].tolist())]
+        tagger = fit_tagger(known["text"].tolist(), known["toxic"].to_numpy(dtype=np.int64))
+        yield pd.DataFrame([(tagger.weights.tobytes(), tagger.links.tolist(), tagger.slope, tagger.base)], columns=["weights", "links", "slope", "base"])
+
+    fitted = sample.repartition(1).mapInPandas(fit, "weights binary, links array<double>, slope double, base double").first()
+    if fitted is None:
+        return fit_tagger([], np.empty(0, dtype=np.int64))
+    return Tagger(np.frombuffer(fitted["weights"], dtype=np.float32), np.array(fitted["links"]), fitted["slope"], fitted["base"])
 
 
 def toxicity(tagger: Tagger, text: Column) -> Column:

@@ -31,14 +31,12 @@ def tokenizer(name):
 
 def plain_ids(name, text, end):
     from tokenizers import Tokenizer
-    plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
-    return plain.encode(text or "", add_special_tokens=False).ids + [end]
+    return Tokenizer.from_file(tokenizer(name)).encode(text or "", add_special_tokens=False).ids + [end]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_plain_tokenizer(name):
-    texts = ["", "a  b\n\n c\t \nx \x1c y  ", "don't <|endoftext|> İ ΑΣ.", "\u00a0 x \u2003\u2003y", "lead the the the", "z" * 999]
+    texts = ["", "a  b\n\n c\t \nx \x1c y  ", "don't <|endoftext|> İ ΑΣ.", "<|endoftext|>a, b<|endoftext|>.  <|endoftext|>  <|ENDOFTEXT|>, <|startoftext|>\n", "\u00a0 x \u2003\u2003y", "lead the the the", "z" * 999]
     encoder = WordEncoder(tokenizer(name), 2, remembered=3)
     for _ in range(2):
         ids, bounds = encoder.encode(texts)

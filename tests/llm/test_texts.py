@@ -39,6 +39,16 @@ def test_marginals_equal_enumeration():
     assert np.allclose(marginals(emissions, links)[0][:, 0], weight / total)
 
 
+def test_marginals_cross_the_borders_of_runs():
+    rng = np.random.default_rng(3)
+    chains = [rng.normal(size=(12, 1)), rng.normal(size=(3, 1)), rng.normal(size=(6, 1))]
+    links = np.array([-2.0, -1.0, 2.5])
+    runs = np.concatenate([c.reshape(-1, 3) for c in chains]).T
+    follows = np.array([False, True, True, True, False, False, True])
+    got = marginals(runs, links, follows)[0].T.ravel()
+    assert np.allclose(got, np.concatenate([marginals(c, links)[0].ravel() for c in chains]))
+
+
 def test_tagger_finds_held_out_toxic_texts(spark):
     # Made-up texts; "grobble" and words that begin with "snark" stand for insults.
     rng = random.Random(4)
