@@ -17,7 +17,7 @@ from parkwatch.llm.ngram_join import find_near_duplicates
 from parkwatch.llm.packing import pack_documents
 from parkwatch.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, WINDOW, tokenizer
 from parkwatch.llm.tables import numbered, saved
-from parkwatch.llm.toxicity import toxicity_score, train_tagger
+from parkwatch.llm.toxicity import score_texts, train_tagger
 from parkwatch.plans.catalog import load
 
 
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that score below 0.5, learned from all labels. Null and empty texts stay."""
     tagger = train_tagger(docs, load(spark, tables_dir, "labels"))
     rows, row = numbered(docs, "toxicity-rows")
-    scored = saved(rows.select(row, toxicity_score(tagger, F.col("text")).alias("score")), "toxicity-scores")
+    scored = saved(score_texts(tagger, rows, row), "toxicity-scores")
     return rows.join(scored.where("score >= 0.5").select(row), row, "left_anti").drop(row)
 
 

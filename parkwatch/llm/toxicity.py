@@ -14,23 +14,27 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.llm.encoding import in_blocks
 from parkwatch.llm.shingles import shingle_sets
+from parkwatch.llm.tables import slices
 
 WORD = re.compile(r"\w+")
 CHAIN = 64
 SLOTS = 1 << 21
 CHARS_AT_ONCE = 500_000
+WORDS_KEPT = 100_000
+RUNS_AT_ONCE = 1_000
 SURE = 25.0
 CLEAR = -30.0
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 8_000
@@ -146,9 +150,14 @@ def unlike_texts(texts: list[str], kept: int = 8) -> np.ndarray:
     return out
 
 
-def _telling(present: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Which features turn up in toxic documents beyond chance, by a likelihood-ratio test."""
-    seen = [np.bincount(np.concatenate([p for p, t in zip(present, toxic, strict=True) if t == side]), minlength=SLOTS) for side in (0, 1)]
+def _telling(present: Iterable[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Which features turn up in toxic documents beyond chance, by a likelihood-ratio test.
+
+    ``present`` gives the distinct features of one document after another.
+    """
+    seen = np.zeros((2, SLOTS), dtype=np.int32)
+    for slots, kind in zip(present, toxic, strict=True):
+        seen[kind, slots] += 1
     there = np.flatnonzero(seen[1])
     clean, bad = seen[0][there].astype(float), seen[1][there].astype(float)
     n_clean, n_bad = float((toxic == 0).sum()), float((toxic == 1).sum())
@@ -169,7 +178,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Tagger:
     coded = [np.array([numbers[w] for w in WORD.findall(text)], dtype=np.int32) for text in texts]
     features = np.fromiter(chain.from_iterable(map(word_features, numbers)), np.int32, 3 * len(numbers)).reshape(-1, 3)
     del numbers
-    telling = _telling([np.unique(features[c]) for c in coded], toxic)
+    telling = _telling((np.unique(features[c]) for c in coded), toxic)
     marked = telling[features].any(axis=1)
     counts = np.fromiter(map(len, coded), np.int64, len(coded))
     place, owner = _layout(counts)
@@ -184,16 +193,21 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Tagger:
     picked = np.concatenate([order[truth[order].any(axis=1)][:CHAINS_FITTED // 2], order[~truth[order].any(axis=1)][:CHAINS_FITTED // 2]])
     grid, truth = np.ascontiguousarray(grid[picked].T), np.ascontiguousarray(truth[picked].T)
     real = grid >= 0
-    used, slot = np.unique(features[grid[real]], return_inverse=True)
+    words, word = np.unique(grid[real], return_inverse=True)
+    used, slot = np.unique(features[words], return_inverse=True)
     slot = slot.reshape(-1, 3)
     seen = np.array([(~truth[:-1] & truth[1:]).sum(), (truth[:-1] & ~truth[1:]).sum(), (truth[:-1] & truth[1:]).sum()], float)
     weights, links = np.full(len(used), UNKNOWN), np.zeros(3)
     speed, link_speed = np.full(len(used), 1e-3), np.full(3, 1e-3)
-    emissions = np.full(grid.shape, CLEAR)
+    emissions, chance = np.full(grid.shape, CLEAR), np.empty(grid.shape)
     for _ in range(STEPS):
-        emissions[real] = weights[slot].sum(axis=1)
-        chance, expected = marginals(emissions, links)
-        error = (truth - chance)[real]
+        emissions[real] = weights[slot].sum(axis=1)[word]
+        expected = np.zeros(3)
+        for first in range(0, grid.shape[1], RUNS_AT_ONCE):
+            some = slice(first, first + RUNS_AT_ONCE)
+            chance[:, some], counted = marginals(emissions[:, some], links)
+            expected += counted
+        error = np.bincount(word, weights=(truth - chance)[real], minlength=len(words))
         slope = np.bincount(slot.ravel(), weights=np.repeat(error, 3), minlength=len(used)) - 0.01 * weights
         speed += slope ** 2
         weights += 0.5 * slope / np.sqrt(speed)
@@ -245,7 +259,7 @@ def toxicity(tagger: Tagger, text: Column) -> Column:
     def judge(texts: pd.Series) -> pd.DataFrame:
         known, scores, spans = _Scores(tagger.weights), [], []
         for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
-            if len(known) > 500_000:
+            if len(known) > WORDS_KEPT:
                 known.clear()
             values, chances = tagger.tag(block, known)
             scores.append(values)
@@ -258,15 +272,15 @@ def toxicity(tagger: Tagger, text: Column) -> Column:
     return judge(text)
 
 
-def toxicity_score(tagger: Tagger, text: Column) -> Column:
-    """The score of :func:`toxicity` alone."""
-    @F.pandas_udf("double")
-    def judge(texts: pd.Series) -> pd.Series:
-        known, scores = _Scores(tagger.weights), [np.empty(0)]
-        for _, block in in_blocks(texts.tolist(), CHARS_AT_ONCE):
-            if len(known) > 500_000:
-                known.clear()
-            scores.append(tagger.tag(block, known)[0])
-        return pd.Series(np.concatenate(scores))
+def score_texts(tagger: Tagger, rows: DataFrame, row: str) -> DataFrame:
+    """The number ``row`` of each of ``rows`` and the score of its text as in :func:`toxicity`, a few megabytes of text at a time."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Scores(tagger.weights)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                if len(known) > WORDS_KEPT:
+                    known.clear()
+                scores = tagger.tag([text or "" for text in part["text"].to_pylist()], known)[0]
+                yield pa.record_batch([part[row], pa.array(scores, pa.float64())], [row, "score"])
 
-    return judge(text)
+    return rows.select(row, "text").mapInArrow(judge, f"{row} long, score double")
