@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from parkwatch.operators import reports
 from parkwatch.plans import jobs
 from parkwatch.plans.catalog import ARCHIVE, archive, table_path
+from parkwatch.plans.star_schema import load_violations, violations_by_place
 from parkwatch.session import work_dir
 from parkwatch.sources import tables
 from parkwatch.sources.topics import Transport, read_topics
@@ -47,3 +48,12 @@ def publish_table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Transport.files(f"{work_dir(spark, 'publish')}/topic")
     jobs.publish_messages(archive(spark, tables_dir), topic, PUBLISH_TOPIC)
     return read_topics(spark, topic, [PUBLISH_TOPIC]).select(F.col("value").cast("string").alias("value"))
+
+
+def violation_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations loaded into fact and place tables, drone reports first and then tickets, and read back."""
+    root = f"{work_dir(spark, 'star-schema')}/violations"
+    messages = archive(spark, tables_dir)
+    load_violations(spark, messages.where("droneID is not null"), root, "drone reports")
+    load_violations(spark, messages.where("droneID is null"), root, "tickets")
+    return violations_by_place(spark, root)
