@@ -1,9 +1,9 @@
 """Exact copies, found with mergeable counting quotient filters.
 
 Every text without its white space has a 64-bit fingerprint. Each partition counts its
-fingerprints in a quotient filter: the leading bits (the quotient) say which run a fingerprint belongs
+fingerprints in quotient filters: the leading bits (the quotient) say which run a fingerprint belongs
 to, and the run holds the other bits (the remainder) in ascending order with a count. Filters of the same
-range merge without loss, as nothing is hashed away. Only documents whose
+range merge without loss, as nothing is hashed away, and are as large as what they hold. Only documents whose
 fingerprint counts more than once are compared, by their whole texts.
 """
 
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from parkwatch.llm.tables import saved
 
-RUN_BITS = 8
-PER_FILTER = 50_000
-SALTS = 16
-FILTER = "range int, runs binary, remainders binary, counts binary"
+# Distinct fingerprints to a merged filter, and fingerprints that a task holds before it hands on its filters.
+PER_FILTER = 1_000_000
+HELD = 2_000_000
+FILTER = "range int, run_bits int, runs binary, remainders binary, counts binary"
 
 
 def normalised(text: Column) -> Column:
@@ -30,27 +30,30 @@ def normalised(text: Column) -> Column:
 
 
 def build_filters(fingerprints: np.ndarray, counts: np.ndarray, range_bits: int) -> pd.DataFrame:
-    """Counting quotient filters of unsigned 64-bit fingerprints, one for each range of quotients."""
+    """Counting quotient filters of unsigned 64-bit fingerprints, one for each range that holds any.
+
+    The leading ``range_bits`` name the range. A filter has about one run for eight fingerprints.
+    """
     distinct, where = np.unique(fingerprints, return_inverse=True)
     total = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.uint64)
-    shift = np.uint64(64 - range_bits - RUN_BITS)
-    quotients = (distinct >> shift).astype(np.int64)
-    remainders = distinct & ((np.uint64(1) << shift) - np.uint64(1))
-    ranges = quotients >> RUN_BITS
+    numbers, starts = np.unique(distinct >> np.uint64(64 - range_bits), return_index=True)
     rows = []
-    for number in np.unique(ranges):
-        a, b = np.searchsorted(ranges, [number, number + 1])
-        runs = np.bincount(quotients[a:b] & ((1 << RUN_BITS) - 1), minlength=1 << RUN_BITS)
-        rows.append((int(number), runs.astype("<u4").tobytes(), remainders[a:b].tobytes(), total[a:b].tobytes()))
-    return pd.DataFrame(rows, columns=["range", "runs", "remainders", "counts"])
+    for number, a, b in zip(numbers, starts, [*starts[1:], len(distinct)], strict=True):
+        run_bits = int((b - a) // 8).bit_length()
+        shift = np.uint64(64 - range_bits - run_bits)
+        quotients = (distinct[a:b] >> shift).astype(np.int64) & ((1 << run_bits) - 1)
+        remainders = distinct[a:b] & ((np.uint64(1) << shift) - np.uint64(1))
+        runs = np.bincount(quotients, minlength=1 << run_bits).astype("<u4")
+        rows.append((int(number), run_bits, runs.tobytes(), remainders.tobytes(), total[a:b].tobytes()))
+    return pd.DataFrame(rows, columns=["range", "run_bits", "runs", "remainders", "counts"])
 
 
 def read_filter(row: pd.Series, range_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of a filter, ascending, and their counts."""
-    shift = np.uint64(64 - range_bits - RUN_BITS)
-    runs = np.repeat(np.arange(1 << RUN_BITS, dtype=np.uint64), np.frombuffer(row["runs"], dtype="<u4"))
-    quotients = (np.uint64(int(row["range"]) << RUN_BITS)) | runs
-    return ((quotients << shift) | np.frombuffer(row["remainders"], dtype=np.uint64),
+    run_bits = int(row["run_bits"])
+    runs = np.repeat(np.arange(1 << run_bits, dtype=np.uint64), np.frombuffer(row["runs"], dtype="<u4"))
+    quotients = np.uint64(int(row["range"]) << run_bits) | runs
+    return ((quotients << np.uint64(64 - range_bits - run_bits)) | np.frombuffer(row["remainders"], dtype=np.uint64),
             np.frombuffer(row["counts"], dtype=np.uint64))
 
 
@@ -59,9 +62,15 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
     range_bits = max(1, int(rows // PER_FILTER).bit_length())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
-            values = batch["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-            yield build_filters(values, np.ones(len(values)), range_bits)
+            held.append(batch["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64))
+            size += len(batch)
+            if size >= HELD:
+                yield build_filters(np.concatenate(held), np.ones(size), range_bits)
+                held, size = [], 0
+        if size:
+            yield build_filters(np.concatenate(held), np.ones(size), range_bits)
 
     def merge(filters: pd.DataFrame) -> pd.DataFrame:
         parts = [read_filter(row, range_bits) for _, row in filters.iterrows()]
@@ -83,11 +92,9 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     text = normalised(F.col("text"))
     known = saved(docs.select("doc_id", F.xxhash64(text).alias("fingerprint"), F.sha2(text, 256).alias("text_sha256")), "texts")
     repeated = saved(repeated_fingerprints(known.select("fingerprint"), known.count()), "repeated-fingerprints")
-    salted = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     best = F.max(F.struct("_chars", F.col("doc_id").isNotNull(), -F.col("doc_id"), "doc_id"))["doc_id"]
-    compared = (docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), text.alias("_text"), F.xxhash64(text).alias("fingerprint"),
-                            F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("_salt"))
-                .join(salted, ["fingerprint", "_salt"], "left_semi")
+    compared = (docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), text.alias("_text"), F.xxhash64(text).alias("fingerprint"))
+                .join(repeated, "fingerprint", "left_semi")
                 .groupBy("_text").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
                 .select(F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size"))
     return (known.join(compared.where("group_size > 1").withColumn("_copied", F.lit(True)), "text_sha256", "left")
