@@ -19,6 +19,9 @@ MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for nam
 # The open-schema view of a payload: every top-level member as text.
 PAYLOAD_MAP_SCHEMA = T.MapType(T.StringType(), T.StringType(), True)
 
+# What newer drones send besides, as archived.
+TELEMETRY_SCHEMA = "source string, battery double, altitude_m long"
+
 ALERT_CODE = "00"
 
 
@@ -74,6 +77,20 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     return decoded.select(*keep, *[F.col("_message")[name].alias(name) for name in MESSAGE_FIELDS])
 
 
+def decode_telemetry(text: Column | str) -> list[Column]:
+    """The columns of ``TELEMETRY_SCHEMA`` of a JSON payload, read by exact key.
+
+    ``source`` follows the text rules of :func:`decode_payload`. ``battery`` takes any JSON number, ``altitude_m`` one without
+    fraction or exponent. Other values, numbers outside a column's range, missing members and payloads that are no object give null.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    found = F.from_json(F.when(decode_payload(text).isNotNull(), text), "source string, battery variant, altitude_m variant")
+    battery, altitude = found["battery"], found["altitude_m"]
+    level = F.when(F.schema_of_variant(battery).rlike("^(BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"), F.try_variant_get(battery, "$", "double"))
+    return [found["source"].alias("source"), F.when(F.abs(level) < float("inf"), level).alias("battery"),
+            F.when(F.schema_of_variant(altitude) == "BIGINT", F.try_variant_get(altitude, "$", "long")).alias("altitude_m")]
+
+
 def encode_message(fields: list[str] | None = None) -> Column:
     """Compact JSON object of the message fields; null fields are omitted.
 

@@ -5,7 +5,8 @@ Run with ``spark-submit`` (ship the package with ``--py-files``) or
 
     ingest-drones    --input DIR  (--kafka SERVERS | --topic-dir DIR) [--topic NAME] --quarantine DIR
     backfill-tickets --input DIR  (--kafka SERVERS | --topic-dir DIR) [--topic NAME] --quarantine DIR
-    archive          (--kafka SERVERS | --topic-dir DIR) --topics T1,T2 --output DIR --checkpoint DIR [--preview]
+    archive          (--kafka SERVERS | --topic-dir DIR) --topics T1,T2 --output DIR --checkpoint DIR [--preview] [--telemetry]
+    repair-archive   (--kafka SERVERS | --topic-dir DIR) --topics T1,T2 --output DIR
     route-alerts     (--kafka SERVERS | --topic-dir DIR) --alert-topic-dir DIR --checkpoint DIR [--preview]
     outbox           (--kafka SERVERS | --topic-dir DIR) --output DIR --checkpoint DIR --recipient ADDRESS
     merge-files      --archive DIR
@@ -20,11 +21,12 @@ from __future__ import annotations
 import argparse
 
 from parkwatch.plans import jobs
+from parkwatch.plans.repair import rebuild_archive
 from parkwatch.session import build_session
 from parkwatch.sources.csv_feeds import read_feed_files
 from parkwatch.sources.table_sets import TableSet
 from parkwatch.sources.tables import ARCHIVE_TABLE
-from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport
+from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, read_topics
 from parkwatch.streaming import alerts, archive
 from parkwatch.streaming.sinks import StreamPaths
 
@@ -73,6 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True)
     command.add_argument("--checkpoint", required=True)
     command.add_argument("--preview", action="store_true")
+    command.add_argument("--telemetry", action="store_true", help="also archive the source, battery and altitude of newer drones")
+    command = commands.add_parser("repair-archive", help="write a new archive from the topics, with damaged payloads repaired")
+    _add_transport(command)
+    command.add_argument("--topics", default=f"{TICKET_TOPIC},{DRONE_TOPIC}")
+    command.add_argument("--output", required=True)
     command = commands.add_parser("route-alerts")
     _add_transport(command)
     _add_stream(command)
@@ -103,8 +110,11 @@ def main(argv: list[str] | None = None) -> None:
         run(read_feed_files(spark, args.input), _transport(args), args.quarantine, topic=args.topic)
     elif args.command == "archive":
         paths = StreamPaths(args.output, args.checkpoint)
-        query = archive.start_archive(spark, _transport(args), args.topics.split(","), paths, "archive", _trigger(args), args.preview)
+        query = archive.start_archive(spark, _transport(args), args.topics.split(","), paths, "archive", _trigger(args), args.preview,
+                                      args.telemetry)
         _wait(spark, query, args.once)
+    elif args.command == "repair-archive":
+        rebuild_archive(read_topics(spark, _transport(args), args.topics.split(",")), args.output)
     elif args.command == "route-alerts":
         sink = Transport.files(args.alert_topic_dir) if args.alert_topic_dir else _transport(args)
         query = alerts.start_alert_router(spark, _transport(args), sink, args.checkpoint, _trigger(args), args.preview)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkwatch.functions.messages import MESSAGE_SCHEMA
+from parkwatch.functions.messages import MESSAGE_SCHEMA, TELEMETRY_SCHEMA
 from parkwatch.sources.table_sets import TableSet
 
 ARCHIVE_TABLE = "archive"
@@ -39,6 +39,12 @@ def read_archive(spark: SparkSession, path: str, recursive: bool = True) -> Data
     return spark.read.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
 
 
+def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
+    """A streamed archive's messages with the drones' source, battery and altitude, null where they were not archived."""
+    schema = ", ".join(f"{name} string" for name in MESSAGE_SCHEMA.names)
+    return TableSet(spark, path).read(ARCHIVE_TABLE, f"{schema}, {TELEMETRY_SCHEMA}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
                 options: dict[str, str] | None = None, partition_by: list[str] | None = None) -> None:
     """Write a table, appending by default."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parkwatch.functions.messages import decode_messages
+from parkwatch.functions.messages import decode_messages, decode_telemetry, payload_text
 from parkwatch.sources.table_sets import TableSet
 from parkwatch.sources.tables import ARCHIVE_TABLE
 from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, RECORDS_TABLE, TICKET_TOPIC, Transport, stream_topics
@@ -27,10 +27,20 @@ def archived(records: DataFrame) -> DataFrame:
     return decode_messages(records, keep=["batch", "topic", "partition", "offset"])
 
 
+def archived_with_telemetry(records: DataFrame) -> DataFrame:
+    """The archive's rows with the source, battery and altitude that newer drones send."""
+    rows = decode_messages(records.withColumn("_text", payload_text("value")), "_text", keep=["batch", "topic", "partition", "offset", "_text"])
+    return rows.select("*", *decode_telemetry("_text")).drop("_text")
+
+
 def start_archive(spark: SparkSession, transport: Transport, topics: list[str], paths: StreamPaths, name: str,
-                  trigger: dict | None = None, preview: bool = False) -> StreamingQuery:
-    """Start archiving ``topics``; ``preview`` prints the first messages of every trigger."""
-    return start_recorded(stream_topics(spark, transport, topics), {ARCHIVE_TABLE: archived}, paths, name, trigger, preview)
+                  trigger: dict | None = None, preview: bool = False, telemetry: bool = False) -> StreamingQuery:
+    """Start archiving ``topics``; ``preview`` prints the first messages of every trigger.
+
+    An archive can go on with ``telemetry`` at any time: its earlier files stay as they are, and their rows have nulls in the new columns.
+    """
+    rows = archived_with_telemetry if telemetry else archived
+    return start_recorded(stream_topics(spark, transport, topics), {ARCHIVE_TABLE: rows}, paths, name, trigger, preview)
 
 
 def start_drone_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None,
@@ -40,9 +50,9 @@ def start_drone_archive(spark: SparkSession, transport: Transport, paths: Stream
 
 
 def start_unified_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None,
-                          preview: bool = False) -> StreamingQuery:
+                          preview: bool = False, telemetry: bool = False) -> StreamingQuery:
     """Archive both message topics, drone reports and ticket backfill, into one table."""
-    return start_archive(spark, transport, MESSAGE_TOPICS, paths, "unified-archive", trigger, preview)
+    return start_archive(spark, transport, MESSAGE_TOPICS, paths, "unified-archive", trigger, preview, telemetry)
 
 
 def start_alert_archive(spark: SparkSession, transport: Transport, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
