@@ -28,22 +28,29 @@ DRONE_CUTOFF = "imageCode"
 TICKET_CUTOFF = "Street Name"
 
 
+# What a text source is asked for, so that its lines can be numbered.
+TEXT_COLUMNS = ["_metadata.file_path AS file", "_metadata.file_block_start AS _split", "value AS line"]
+
+
 def read_feed_files(spark, path: str) -> DataFrame:
     """Lines of every CSV file under ``path``: ``file, line_no, line``.
 
     Files are read with the splittable text source, so a large export is
-    read by many tasks. Line numbers are rebuilt per file: rows of one split
-    keep their order, so a line's number is the count of lines in the file's
-    earlier splits plus its position in its own split. The per-split table
-    has one row per split and is joined back after a counted bound.
-    ``file`` is the full path; line separators (``\n``, ``\r\n``, ``\r``)
-    are removed by the reader.
+    read by many tasks. ``file`` is the full path; line separators
+    (``\n``, ``\r\n``, ``\r``) are removed by the reader.
+    """
+    return numbered_lines(spark.read.option("recursiveFileLookup", "true").text(path).selectExpr(*TEXT_COLUMNS))
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """``file, line_no, line`` from the ``TEXT_COLUMNS`` of a text scan, just as its tasks read them.
+
+    Line numbers are rebuilt per file: rows of one split keep their order, so
+    a line's number is the count of lines in the file's earlier splits plus its
+    position in its own split. The per-split table has one row per split and is
+    joined back after a counted bound.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
-           .select(F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_row"),
-                   F.col("value").alias("line")))
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
     splits = raw.groupBy("file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))

@@ -1,7 +1,7 @@
 """Watch a landing folder for drone CSV files and publish their accepted rows.
 
-Each new file is read whole as one row, split into numbered lines, and then
-handled by the same batch code as the drone ingest: columns bound by the
+New files are read line by line, a large one by many tasks, and their lines are
+numbered and handled by the same batch code as the drone ingest: columns bound by the
 file's own header, short lines quarantined, accepted lines published as
 six-member JSON messages. The file source's checkpoint records which files
 were processed, so each file is handled once, also across restarts. Each
@@ -18,24 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from parkwatch.operators import ingest
 from parkwatch.plans.jobs import line_headers
 from parkwatch.sources import tables
-from parkwatch.sources.csv_feeds import DRONE_REQUIRED, validate_headers
+from parkwatch.sources.csv_feeds import DRONE_REQUIRED, TEXT_COLUMNS, numbered_lines, validate_headers
 from parkwatch.sources.topics import DRONE_TOPIC, as_records
 from parkwatch.streaming.sinks import AVAILABLE_NOW, start_with_state_partitions
 
 
-def file_lines(files: DataFrame, landing_uri: str) -> DataFrame:
-    """``file, line_no, line`` from rows of ``path, text`` (one row per file).
-
-    ``file`` is the path relative to the landing folder. Lines are split on
-    line feeds; a final carriage return stays on its line, as in the lines
-    tables, and a final line feed ends the last line.
-    """
+def relative_to(path: str, landing_uri: str) -> F.Column:
+    """The file path in column ``path`` as seen from the landing folder."""
     prefix = landing_uri.rstrip("/") + "/"
-    relative = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(
-        F.col("path"))
-    body = F.regexp_replace("text", "\n$", "")
-    return files.select(relative.alias("file"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return F.when(F.col(path).startswith(prefix), F.expr(f"substring({path}, {len(prefix) + 1})")).otherwise(F.col(path))
 
 
 def publish_batch(lines: DataFrame, topic_path: str, quarantine_path: str, rejected_headers_path: str,
@@ -63,22 +54,23 @@ def start_csv_folder_ingest(spark: SparkSession, landing: str, topic_path: str,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start watching ``landing`` (searched recursively) for new CSV files.
 
-    The landing folder is created when it does not exist yet.
+    The landing folder is created when it does not exist yet. Lines end at line feeds; a final carriage return
+    stays on its line. A file without any line publishes nothing.
     """
     jvm = spark.sparkContext._jvm
     landing_path = jvm.org.apache.hadoop.fs.Path(landing)
-    landing_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(landing_path)
+    folders = landing_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders.mkdirs(landing_path)
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    landing_uri = landing_path.toUri().toString()
-    if landing_uri.startswith("/"):
-        landing_uri = "file:" + landing_uri
+    texts = reader.text(landing, lineSep="\n").selectExpr(*TEXT_COLUMNS)
+    landing_uri = folders.getFileStatus(landing_path).getPath().toString()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(file_lines(batch, landing_uri), topic_path, quarantine_path, rejected_headers_path, batch_id)
+        lines = numbered_lines(batch).withColumn("file", relative_to("file", landing_uri))
+        publish_batch(lines, topic_path, quarantine_path, rejected_headers_path, batch_id)
 
-    writer = (files.writeStream.queryName("drone-csv-folder").option("checkpointLocation", checkpoint)
+    writer = (texts.writeStream.queryName("drone-csv-folder").option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
     return start_with_state_partitions(spark, lambda: writer.trigger(**(trigger or AVAILABLE_NOW)).start())

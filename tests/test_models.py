@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -56,3 +57,36 @@ def test_forecast_beats_zero_on_the_last_week(spark, sf001):
     assert forecast.select("date").distinct().count() == 7
     assert forecast.where(F.col("forecast") < 0).count() == 0
     assert errors.mse < errors.zero_mse
+
+
+@pytest.fixture(scope="module")
+def patterned(spark):
+    """Made-up drone reports of 70 days. The place decides the code, but drones D0 and D1 mostly raise alerts; weekends are quiet."""
+    rows = []
+    for day in range(70):
+        date = dt.date(2023, 1, 2) + dt.timedelta(days=day)
+        for i in range(40 if date.weekday() < 5 else 10):
+            drone, place = (i + day) % 10, (i * 7 + day) % 20
+            code = "00" if drone < 2 and (i + day // 10) % 5 else str(10 + place % 4)
+            rows.append((f"D{drone}", f"{place} Elm Road", f"{date:%d/%m/%Y}", code, "", "null"))
+    return spark.createDataFrame(rows, "droneID string, location string, time string, violationCode string, imageID string, image string")
+
+
+def test_alert_model_learns_which_drones_raise_alerts(patterned):
+    scored = models.alert_likelihood(patterned).persist()
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
+        scored.select(F.col("is_alert").cast("double").alias("label"), F.col("probability").alias("rawPrediction")))
+    assert auc > 0.9
+    means = {r.alert: r.p for r in scored.groupBy(F.col("is_alert").alias("alert")).agg(F.avg("probability").alias("p")).collect()}
+    assert means[True] > 0.6 and means[False] < 0.2
+
+
+def test_classifier_learns_the_code_of_each_place(patterned):
+    predicted = models.predict_codes(patterned).where("violationCode <> '00'").persist()
+    assert predicted.where("predicted = violationCode").count() > 0.95 * predicted.count()
+
+
+def test_forecast_follows_the_weekdays(patterned):
+    days = models.daily_forecast(patterned).groupBy("date").agg(F.sum("forecast").alias("n")).collect()
+    assert {r.date: round(r.n, 6) for r in days} == {
+        dt.date(2023, 3, 13) + dt.timedelta(days=i): 40 if i < 5 else 10 for i in range(7)}
