@@ -57,14 +57,14 @@ def _complete_members(texts: pd.Series) -> pd.Series:
     return texts.map(complete_members, na_action="ignore")
 
 
-def whole_object(text: Column) -> Column:
+def whole_object(text: Column, intact: Column) -> Column:
     """``text`` as one JSON object: taken out of an array that holds just it, or without the member at which it was cut.
 
-    Other texts that are no object come back as they are. Only damaged texts go through Python.
+    Texts that are an object already, as ``intact`` tells, and those that are none come back as they are.
     """
     inner = F.regexp_extract(text, rf"(?s)^{JSON_SPACE}\[(.*)\]{JSON_SPACE}$", 1)
-    cut = F.when(payload_members(text).isNull() & text.rlike(f"^{JSON_SPACE}\\{{"), text)
-    return F.when(payload_members(inner).isNotNull(), inner).otherwise(F.coalesce(_complete_members(cut), text))
+    cut = F.when(~intact & text.rlike(f"^{JSON_SPACE}\\{{"), text)
+    return F.when(intact, text).when(payload_members(inner).isNotNull(), inner).otherwise(F.coalesce(_complete_members(cut), text))
 
 
 def _member(members: Column, name: str) -> Column:
@@ -75,13 +75,12 @@ def _member(members: Column, name: str) -> Column:
     return F.element_at(F.when(F.size(exact) > 0, exact).when(F.size(similar) == 1, similar), -1)["value"]
 
 
-def repaired_fields(whole: Column) -> list[Column]:
-    """The six message fields of a text from :func:`whole_object`; all null if it is no object.
+def repaired_fields(whole: Column, members: Column) -> list[Column]:
+    """The six message fields of a text from :func:`whole_object` with these ``members``; all null if it is no object.
 
     A location that is an object with a string member ``text`` becomes that string.
     """
-    members = payload_members(whole)
-    typed = F.from_json(F.when(members.isNotNull(), whole), "map<string, variant>")
+    typed = F.from_json(F.when(_member(members, "location").startswith("{"), whole), "map<string, variant>")
     inside = F.try_variant_get(_member(typed, "location"), "$.text", "variant")
     place = F.when(F.schema_of_variant(inside) == "STRING", inside.cast("string"))
     return [(F.coalesce(place, _member(members, name)) if name == "location" else _member(members, name)).alias(name) for name in MESSAGE_FIELDS]

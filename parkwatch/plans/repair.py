@@ -21,9 +21,12 @@ def repaired_messages(records: DataFrame) -> DataFrame:
 
     ``repaired`` tells whether a field changed, ``readable`` whether the value is an object after all.
     """
-    whole = distinct_records(records).withColumn("_text", payload_text("value")).withColumn("_whole", whole_object(F.col("_text")))
-    fields = whole.select(*RECORD_KEY, "value", decode_payload("_text").alias("_before"), payload_members("_whole").isNotNull().alias("readable"),
-                          *repaired_fields(F.col("_whole")))
+    # One projection after the other, so that each payload is parsed once for all its fields.
+    whole = (distinct_records(records).withColumn("_text", payload_text("value")).withColumn("_before", decode_payload("_text"))
+             .withColumn("_whole", whole_object(F.col("_text"), F.col("_before").isNotNull()))
+             .withColumn("_members", payload_members("_whole")))
+    fields = whole.select(*RECORD_KEY, "value", "_before", F.col("_members").isNotNull().alias("readable"),
+                          *repaired_fields(F.col("_whole"), F.col("_members")))
     same = [F.col(name).eqNullSafe(F.col("_before")[name]) for name in MESSAGE_FIELDS]
     return fields.withColumn("repaired", ~F.forall(F.array(*same), lambda s: s)).drop("_before")
 
