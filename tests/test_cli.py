@@ -26,7 +26,8 @@ def test_csv_files_to_reports_and_outbox(spark):
     cli.main(["ingest-drones", "--input", f"{root}/in/drones", "--topic-dir", topics, "--quarantine", f"{root}/q/d"])
     cli.main(["backfill-tickets", "--input", f"{root}/in/tickets", "--topic-dir", topics,
               "--quarantine", f"{root}/q/t"])
-    cli.main(["archive", "--topic-dir", topics, "--output", f"{root}/archive", "--checkpoint", f"{root}/c/a", "--once"])
+    cli.main(["archive", "--topic-dir", topics, "--output", f"{root}/archive", "--checkpoint", f"{root}/c/a", "--once", "--telemetry"])
+    cli.main(["repair-archive", "--topic-dir", topics, "--output", f"{root}/repaired"])
     cli.main(["route-alerts", "--topic-dir", topics, "--alert-topic-dir", f"{root}/alerts", "--checkpoint",
               f"{root}/c/r", "--once"])
     cli.main(["outbox", "--topic-dir", f"{root}/alerts", "--output", f"{root}/outbox", "--checkpoint",
@@ -37,6 +38,9 @@ def test_csv_files_to_reports_and_outbox(spark):
     assert spark.read.parquet(f"{root}/q/d").count() == 2
     assert spark.read.parquet(f"{root}/q/t").count() == 2
     assert tables.read_archive(spark, f"{root}/archive").count() == 8
+    assert tables.read_telemetry(spark, f"{root}/archive").where("battery is null").count() == 8
+    assert tables.read_archive(spark, f"{root}/repaired").exceptAll(tables.read_archive(spark, f"{root}/archive")).isEmpty()
+    assert tables.read_archive(spark, f"{root}/repaired").count() == 8
     bodies = [r.body for r in TableSet(spark, f"{root}/outbox").read(OUTBOX_TABLE, OUTBOX).collect()]
     assert len(bodies) == 2 and any("&lt;b&gt;Pier &amp; Dock&lt;/b&gt;" in b for b in bodies)
     codes = {r.violationCode: int(r.number_of_violations)
