@@ -127,33 +127,39 @@ def publish_messages(messages: DataFrame, transport: Transport, topic: str) -> N
 
 
 TICKET_KEY = ["file", "line_no"]
-TICKET_SCHEMA = "line_no long, location string, time string, violationCode string, file string"
+TICKET_SCHEMA = "file string, line_no long, location string, time string, violationCode string, folder int"
+TICKET_FOLDERS = 64
 
 
 def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Merge accepted ticket lines into a table keyed by (file, line_no).
 
-    The table is partitioned by source file. Only the files present in
+    A hash of the source file's name deals the rows into ``TICKET_FOLDERS``
+    folders, however many files there are. Only the folders of files present in
     ``lines`` are rewritten: their stored rows whose key is not re-sent are
-    kept, re-sent keys are replaced, and other files' partitions are left
-    untouched, so re-sending or re-running a file adds nothing twice. The
-    merged rows are checkpointed before the partitions they came from are
-    overwritten.
+    kept and re-sent keys are replaced, so re-sending or re-running a file adds
+    nothing twice. The merged rows are checkpointed before the folders they
+    came from are overwritten.
     """
     require_headers(lines, "ticket", TICKET_REQUIRED)
-    bound = ingest.bind_ticket_lines(lines)
-    tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
-    incoming = ingest.ticket_messages(bound).select(*TICKET_KEY, "location", "time", "violationCode")
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
-    exists = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-    if exists:
-        stored = spark.read.schema(TICKET_SCHEMA).parquet(table_path)
-        touched = incoming.select("file").distinct()
-        kept = (stored.join(touched, "file", "left_semi")
-                .join(incoming.select(*TICKET_KEY), TICKET_KEY, "left_anti"))
-        incoming = incoming.unionByName(kept.select(*incoming.columns)).checkpoint()
-    (incoming.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file").parquet(table_path))
+    bound = ingest.bind_ticket_lines(lines).persist()
+    try:
+        tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
+        folder = F.pmod(F.crc32(F.coalesce("file", F.lit("")).cast("binary")), F.lit(TICKET_FOLDERS)).cast("int")
+        incoming = ingest.ticket_messages(bound).select(*TICKET_KEY, "location", "time", "violationCode", folder.alias("folder"))
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+        exists = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+        if exists:
+            stored = spark.read.schema(TICKET_SCHEMA).parquet(table_path)
+            sent = incoming.select(*[F.col(name).alias(f"sent_{name}") for name in TICKET_KEY])
+            same_key = [F.col(name).eqNullSafe(F.col(f"sent_{name}")) for name in TICKET_KEY]
+            kept = (stored.join(F.broadcast(incoming.select("folder").distinct()), "folder", "left_semi")
+                    .join(sent, same_key, "left_anti"))
+            incoming = incoming.unionByName(kept).checkpoint()
+        (incoming.hint("rebalance", "folder").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("folder").parquet(table_path))
+    finally:
+        bound.unpersist()
 
 
 def read_ticket_messages(spark: SparkSession, table_path: str) -> DataFrame:
