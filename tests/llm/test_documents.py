@@ -43,6 +43,17 @@ def test_encoder_equals_plain_tokenizer(name):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [plain_ids(name, t, 2) for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_line_breaks_join_no_words(name):
+    texts = ["A lamb,\nb Lamb.\n's 12,\nÉté\n<|endoftext|>\na.b\n-", "b Lamb.\nA lamb,\nÉté 12,\n-\na.b"]
+    encoder = WordEncoder(tokenizer(name), 2)
+    ids, bounds = encoder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [plain_ids(name, t, 2) for t in texts]
+    known = len(encoder.numbers)
+    encoder.encode(["A lamb,\nA Lamb.\nb lamb,\nb Lamb."])
+    assert len(encoder.numbers) == known
+
+
 def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs):
     folder = work_dir(spark, "token-test")
     write_token_files(odd_docs, folder, tokenizer("word_bpe_49k.json"), 2)
