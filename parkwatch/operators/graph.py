@@ -4,9 +4,9 @@ Each node takes the smallest node id of its component as its label. Labels
 spread by repeated min-propagation over the edges, and each round then jumps
 every label to its own label's label (a node of the same component), so a
 long chain converges in far fewer rounds than its length. Every round is a
-few joins and an aggregation, run until no label changes, with the label
-table checkpointed into the shared checkpoint folder every few rounds so
-lineage stays short and a lost executor costs at most those rounds.
+few joins and an aggregation, run until no label changes. It writes its label
+table into the shared checkpoint folder and the next round reads that, so plans stay
+as small as those of the first round and a lost executor costs no earlier round.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.session import checkpoint_root
+from parkwatch.session import work_dir
 
-CHECKPOINT_EVERY = 4
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -26,37 +30,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     round changes no label, which takes at most the graph's diameter rounds
     and usually about its logarithm.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b"))
-            .distinct())
-    both = both.checkpoint()
+    both = _written(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                    .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                    .where(F.col("a") != F.col("b"))
+                    .distinct(), "component-edges")
     ids = both.select(F.col("a").alias("node"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("node"))
-    labels = ids.distinct().withColumn("component", F.col("node")).checkpoint()
-    rounds = 0
-    cached = None
+    labels = _written(ids.distinct().withColumn("component", F.col("node")), "component-labels")
     while True:
-        rounds += 1
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("offer")))
         spread = (labels.join(offered, "node", "left")
                   .select("node", F.col("component").alias("_old"),
                           F.least("component", F.coalesce("offer", "component")).alias("component")))
         # Jump through the label table of the previous round, which is
-        # already materialised, rather than recomputing this round's spread.
+        # already written, rather than recomputing this round's spread.
         hops = labels.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
-        updated = (spread.join(hops, "component", "left")
-                   .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"), "_old")
-                   .select("node", "component", (F.col("component") < F.col("_old")).alias("_changed")))
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.where(F.col("_changed")).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
+        updated = _written(spread.join(hops, "component", "left")
+                           .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"), "_old")
+                           .select("node", "component", (F.col("component") < F.col("_old")).alias("_changed")), "component-labels")
         labels = updated.select("node", "component")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             return labels

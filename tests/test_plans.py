@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parkwatch.operators import reports
+from parkwatch.operators.graph import connected_components
 from parkwatch.plans import archive_queries, feed_queries, topic_queries
 from parkwatch.plans.catalog import archive
 
@@ -45,3 +46,12 @@ def test_batch_queries_stay_in_the_jvm(spark, sf001):
     for df in (archive_queries.violations_per_typed_day(spark, sf001), topic_queries.decode_payloads(spark, sf001),
                feed_queries.union_feeds(spark, sf001), archive_queries.top_locations_per_code(spark, sf001)):
         assert "ArrowEvalPython" not in plan_of(df) and "BatchEvalPython" not in plan_of(df)
+
+
+def test_component_labels_of_a_long_chain_have_a_small_plan(spark):
+    # Takes several rounds; the plan of the last must not hold those of the rounds before it.
+    chain = spark.range(40).selectExpr("id src", "id + 1 dst")
+    labels = connected_components(chain)
+    plan = plan_of(labels)
+    assert "InMemoryTableScan" not in plan and "Exchange" not in plan and "Join" not in plan
+    assert {r.component for r in labels.collect()} == {0} and labels.count() == 41
