@@ -16,7 +16,7 @@ from parkwatch.llm.mixing import mixed_documents
 from parkwatch.llm.ngram_join import find_near_duplicates
 from parkwatch.llm.packing import pack_documents
 from parkwatch.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, WINDOW, tokenizer
-from parkwatch.llm.tables import numbered, saved
+from parkwatch.llm.tables import numbered, saved, without
 from parkwatch.llm.toxicity import score_texts, train_tagger
 from parkwatch.plans.catalog import load
 
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     tagger = train_tagger(docs, load(spark, tables_dir, "labels"))
     rows, row = numbered(docs, "toxicity-rows")
     scored = saved(score_texts(tagger, rows, row), "toxicity-scores")
-    return rows.join(scored.where("score >= 0.5").select(row), row, "left_anti").drop(row)
+    return without(rows, scored.where("score >= 0.5").select(row), row)
 
 
 def first_of_each(rows: DataFrame, row: str, groups: DataFrame, *order: Column) -> DataFrame:
@@ -38,7 +38,7 @@ def first_of_each(rows: DataFrame, row: str, groups: DataFrame, *order: Column)
     place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", row).alias("place")
     kept = rows.select(row, place).join(groups, row).groupBy("group").agg(F.min("place")[row].alias(row))
     dropped = saved(groups.select(row).join(kept, row, "left_anti"), "dropped-rows")
-    return rows.join(dropped, row, "left_anti").drop(row)
+    return without(rows, dropped, row)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwatch.operators.joins import join_dimension
 from parkwatch.session import work_dir
 
 ROWS_PER_BUCKET = 20_000
 ROWS_AT_ONCE = 500
 BYTES_AT_ONCE = 4_000_000
+# A row's number is its file's, shifted by so many bits, plus its place in the file.
+PLACE_BITS = 40
+BLOCKS_SENT = 1_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -40,9 +46,39 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
 
 
 def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """``df`` written once with a number of its own for every row, and the new column's name."""
-    row, = free_names(df, "_row")
-    return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
+    """``df`` with a number of its own for every row, the same at every reading, and the new column's name.
+
+    Where ``df`` holds every row of its Parquet files once, the number comes from the file and the
+    place in it, and nothing is copied. Any other ``df`` is written once first.
+    """
+    row, file, place, order = free_names(df, "_row", "_file", "_place", "_order")
+    try:
+        source = df.metadataColumn("_metadata")
+        placed = df.withColumns({file: source["file_path"], place: source["row_index"]})
+        stored = df.sparkSession.read.parquet(*map(unquote, df.inputFiles())).count()
+    except AnalysisException:
+        return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
+    files = saved(placed.groupBy(file).agg(F.count("*").alias("rows"), F.count_distinct(place).alias("places")), f"{name}-files")
+    found = files.agg(F.sum("rows").alias("rows"), F.sum("places").alias("places")).first()
+    if not found["rows"] == found["places"] == stored:
+        return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
+    ordered = files.select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(order))
+    return (join_dimension(placed, ordered, file).withColumn(row, F.shiftleft(order, PLACE_BITS) + F.col(place))
+            .select(*[F.col(f"`{c.replace('`', '``')}`") for c in [*df.columns, row]])), row
+
+
+def without(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``rows`` less those whose number ``row`` is in ``dropped``, and without that column.
+
+    Numbers lie close together, so 64 of them become one row with a bit for each. That table is
+    small enough to be sent to every task, and the texts are not shuffled.
+    """
+    block, bits = free_names(rows, "_block", "_bits")
+    number = F.shiftright(row, 6).alias(block)
+    bit = F.expr(f"shiftleft(1L, cast({row} & 63 as int))")
+    gone = dropped.groupBy(number).agg(F.bit_or(bit).alias(bits))
+    return (join_dimension(rows.withColumn(block, number), gone, block, "left", row_limit=BLOCKS_SENT)
+            .where(F.coalesce(F.col(bits).bitwiseAND(bit), F.lit(0)) == 0).drop(row, block, bits))
 
 
 def spread_bucket(rows: int, *cols: Column) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from corpus_pipeline import drop_exact_copies, drop_near_duplicates, drop_toxic, mix, pack, run
 from parkwatch.llm.mixing import mixed_documents
+from parkwatch.llm.tables import numbered, without
 
 # Made-up documents: each text has its own words, but for the copies and near copies named below.
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -72,3 +73,22 @@ def test_stages_pass_empty_tables_on(spark, tmp_path):
     docs = documents(spark, [(1, "x", "a")]).where("doc_id > 1")
     for stage in (drop_toxic, drop_exact_copies, drop_near_duplicates, mix, pack):
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_rows_of_files_are_numbered_without_a_copy(spark, tmp_path):
+    spark.range(300).selectExpr("id doc_id", "repeat('x', 9) text", "id _row").repartition(3).write.parquet(f"{tmp_path}/some docs")
+    docs = spark.read.parquet(f"{tmp_path}/some docs")
+    rows, row = numbered(docs, "rows")
+    assert rows.columns == [*docs.columns, row] and set(docs.inputFiles()) <= set(rows.inputFiles())
+    first = {r.doc_id: r[row] for r in rows.collect()}
+    assert len(set(first.values())) == 300 and first == {r.doc_id: r[row] for r in rows.repartition(5).collect()}
+    gone = rows.where("doc_id % 3 = 0")
+    assert {r.doc_id for r in without(rows, gone.select(row), row).collect()} == {i for i in range(300) if i % 3}
+
+
+def test_rows_that_files_hold_otherwise_are_numbered_too(spark, tmp_path):
+    spark.range(50).selectExpr("id doc_id").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    for other in (docs.limit(20), docs.selectExpr("doc_id", "explode(array(1, 2)) copy"), docs.where("doc_id > 9").union(docs.where("doc_id < 10"))):
+        rows, row = numbered(other, "rows")
+        assert rows.select(row).distinct().count() == rows.count() == other.count()
