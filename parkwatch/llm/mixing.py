@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: f
                                                  F.coalesce("source", F.lit(""))).alias("source_key"),
                               word_count(F.col("text")).alias("size"), bucket_key.alias("_place")), "mix-sizes")
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights, share, most)
+    targets = saved(source_targets(sources, weights, share, most), "mix-targets")
     buckets = sized.count() // ROWS_PER_BUCKET + 1
     placed = sized.withColumn("_bucket", F.floor(F.col("_place") * F.lit(buckets) / F.lit(float(1 << 40))).cast("int"))
     ranged = running_totals(placed, "source_key", "_bucket", ["_place", "doc_id", "size", *number], "size", "_before")
@@ -82,8 +82,8 @@ def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, mos
     """
     rows, row = numbered(docs, "mix-rows")
     mix, copy = free_names(rows, "_mix", "_copy")
-    decided = mix_sources(rows.select(row, "doc_id", "text", "source"), weights, share, most, seed, row=row).where("taken > 0").select(
-        row, F.struct("size", "taken").alias(mix))
+    decided = saved(mix_sources(rows.select(row, "doc_id", "text", "source"), weights, share, most, seed, row=row).where("taken > 0").select(
+        row, F.struct("size", "taken").alias(mix)), "mix-taken")
     size, taken = F.col(mix)["size"], F.col(mix)["taken"]
     words_left = F.least(size, taken - F.col(copy) * size)
     after = F.element_at(F.split("text", r"(?<=[^\x20\x09-\x0D])[\x20\x09-\x0D]+", (words_left + 1).cast("int")), -1)

@@ -37,6 +37,7 @@ PERCENT = 80
 WIDTH = 5
 FREQUENT = 20
 HASHES_PER_RANGE = 4_000_000
+HASHES_HELD = 1_000_000
 HEADS = 3
 FAMILY = 32
 
@@ -62,8 +63,10 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     range_bits = min(BITS - 3, max(3, int(size / 6 / HASHES_PER_RANGE).bit_length()))
 
     def ranges(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        ordered = np.sort(np.concatenate(hashes))
-        bounds = np.searchsorted(ordered >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1, dtype=np.uint64))
+        ordered = np.concatenate(hashes)
+        ordered.sort()
+        firsts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+        bounds = [*np.searchsorted(ordered, firsts), len(ordered)]
         low = (ordered >> np.uint64(32 - range_bits)).astype("<u4")
         planes = [low[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
         return pa.RecordBatch.from_arrays([pa.array(range(1 << range_bits), pa.int32()), pa.array(planes, pa.binary())],
@@ -74,14 +77,15 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
         for _, _, sets in _sets(batches, width):
             held += sets
             count += sum(map(len, sets))
-            if count >= HASHES_PER_RANGE:
+            if count >= HASHES_HELD:
                 yield ranges(held)
                 held, count = [], 0
         if held:
             yield ranges(held)
 
     def count(sent: pd.DataFrame) -> pd.DataFrame:
-        low = np.sort(np.concatenate([np.frombuffer(h, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for h in sent["hashes"]]))
+        low = np.concatenate([np.frombuffer(h, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for h in sent["hashes"]])
+        low.sort()
         often = low[FREQUENT:][low[FREQUENT:] == low[:-FREQUENT]] if len(low) > FREQUENT else low[:0]
         bits = np.zeros(1 << (BITS - range_bits), dtype=bool)
         bits[often >> np.uint32(32 - BITS + range_bits)] = True
@@ -207,7 +211,7 @@ def _pairs_left(shared: DataFrame, placed: DataFrame) -> DataFrame:
                                              & may_share(F.col("bits1"), F.col("bits2"), F.col("n1"), F.col("n2"), PERCENT))
               .select("g1", "g2").distinct())
     divided = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    groups = groups.unionByName(divided.select(F.col("g").alias("g1"), F.col("g").alias("g2")))
+    groups = saved(groups.unionByName(divided.select(F.col("g").alias("g1"), F.col("g").alias("g2"))), "open-groups")
     one, two = (placed.select(F.col("g").alias("g" + side), F.col("node").alias(node), F.col("component").alias("c" + side),
                               F.col("n").alias("n" + side), F.col("bits").alias("bits" + side)) for side, node in ("1a", "2b"))
     possible = F.expr("c1 != c2 and (g1 != g2 or a < b)") & may_share(F.col("bits1"), F.col("bits2"), F.col("n1"), F.col("n2"), PERCENT)
@@ -240,7 +244,7 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     near = (shared.select("g", "n", F.posexplode(F.array(*heads)).alias("draw", "head"))
             .where((F.col("g") != F.col("head.g")) & _alike(F.col("n"), F.col("head.n")))
             .groupBy("g", "draw", F.col("head.g").alias("h")).count())
-    nearest = near.groupBy("g", "draw").agg(F.max(F.struct("count", "h"))["h"].alias("h")).select("g", "h").distinct()
+    nearest = saved(near.groupBy("g", "draw").agg(F.max(F.struct("count", "h"))["h"].alias("h")).select("g", "h").distinct(), "nearest-heads")
     to_first = firsts.select(F.col("g").alias("h"), F.col("first").alias("b"))
     between = nearest.join(firsts, "g").join(to_first, "h").select(F.col("first").alias("a"), "b")
     inside = (nodes.join(firsts.where("nodes > 1"), nodes["group_key"] == firsts["g"]).where("node != first")
@@ -254,9 +258,11 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     placed = saved(merged(nodes.select("node", F.col("group_key").alias("g"), F.col("n_shingles").alias("n"),
                                        F.col("node").alias("component"), "bits"), links), "placed")
-    links = saved(verified(_family_pairs(shared, placed), texts, width, PERCENT), "family-links")
+    pairs = saved(_family_pairs(shared, placed), "family-pairs")
+    links = saved(verified(pairs, texts, width, PERCENT), "family-links")
     placed = saved(merged(placed, links), "placed-again")
-    links = saved(verified(_pairs_left(shared, placed), texts, width, PERCENT), "last-links")
+    pairs = saved(_pairs_left(shared, placed), "last-pairs")
+    links = saved(verified(pairs, texts, width, PERCENT), "last-links")
     by_set = saved(nodes.join(merged(placed, links).select("node", "component"), "node").select("set_key", "component", "first_id"), "components")
     named = by_set.groupBy("component").agg(F.min("first_id").alias("_first"))
     return (signed.join(by_set.join(named, "component").select("set_key", "_first"), "set_key", "left")

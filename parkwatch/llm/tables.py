@@ -27,7 +27,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps read files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. Plans stay short too: each stage and each scan that starts takes a
+    few megabytes of the driver, so one plan should not start many at once.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -58,12 +59,12 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
         stored = df.sparkSession.read.parquet(*map(unquote, df.inputFiles())).count()
     except AnalysisException:
         return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
-    files = saved(placed.groupBy(file).agg(F.count("*").alias("rows"), F.count_distinct(place).alias("places")), f"{name}-files")
+    files = saved(placed.groupBy(file).agg(F.count("*").alias("rows"), F.count_distinct(place).alias("places"))
+                  .withColumn(order, F.row_number().over(Window.orderBy(file)).cast("long")), f"{name}-files")
     found = files.agg(F.sum("rows").alias("rows"), F.sum("places").alias("places")).first()
     if not found["rows"] == found["places"] == stored:
         return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
-    ordered = files.select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(order))
-    return (join_dimension(placed, ordered, file).withColumn(row, F.shiftleft(order, PLACE_BITS) + F.col(place))
+    return (join_dimension(placed, files.select(file, order), file).withColumn(row, F.shiftleft(order, PLACE_BITS) + F.col(place))
             .select(*[F.col(f"`{c.replace('`', '``')}`") for c in [*df.columns, row]])), row
 
 
@@ -96,8 +97,8 @@ def running_totals(df: DataFrame, group: str, bucket: str, order: list[str], val
     """
     within = Window.partitionBy(group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (df.groupBy(group, bucket).agg(F.sum(value).alias("_total"))
-               .select(group, bucket, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried")))
+    carried = saved(df.groupBy(group, bucket).agg(F.sum(value).alias("_total"))
+                    .select(group, bucket, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried")), "bucket-totals")
     return (df.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
             .join(carried, [group, bucket])
             .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried"))

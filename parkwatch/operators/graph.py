@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     round changes no label, which takes at most the graph's diameter rounds
     and usually about its logarithm.
     """
-    both = _written(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                    .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+    ways = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (("src", "dst"), ("dst", "src"))])
+    both = _written(edges.select(F.inline(ways))
                     .where(F.col("a") != F.col("b"))
                     .distinct(), "component-edges")
     ids = both.select(F.col("a").alias("node"))
@@ -39,11 +39,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         ids = ids.unionByName(nodes.select("node"))
     labels = _written(ids.distinct().withColumn("component", F.col("node")), "component-labels")
     while True:
-        offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("offer")))
-        spread = (labels.join(offered, "node", "left")
-                  .select("node", F.col("component").alias("_old"),
-                          F.least("component", F.coalesce("offer", "component")).alias("component")))
+        own = labels.withColumn("_old", F.col("component"))
+        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
+        spread = (own.unionByName(offered, allowMissingColumns=True)
+                  .groupBy("node").agg(F.min("component").alias("component"), F.min("_old").alias("_old")))
         # Jump through the label table of the previous round, which is
         # already written, rather than recomputing this round's spread.
         hops = labels.select(F.col("node").alias("component"), F.col("component").alias("_hop"))

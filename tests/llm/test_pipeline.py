@@ -43,6 +43,12 @@ def test_mix_takes_rows_without_or_with_a_shared_id(spark):
     assert bag(mixed) == Counter([r[:2] for r in rows] * 2)
 
 
+def test_mix_starts_few_stages_at_once(spark):
+    rows = [(i, f"word{i} and more", f"s{i % 4}") for i in range(50)]
+    plan = mixed_documents(documents(spark, rows), [5, 2, 1])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") <= 3 and plan.count("FileScan") <= 3
+
+
 def test_all_stages_pass_on_columns_of_any_name(spark, tmp_path):
     # Made-up documents; "grobble" stands for an insult. The further columns bear names that the stages use themselves.
     rng = random.Random(8)
