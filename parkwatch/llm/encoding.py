@@ -1,4 +1,4 @@
-"""Token ids of many texts, encoding each distinct word once per worker.
+"""Token ids of many texts, encoding each distinct word once per task.
 
 Every pattern-based tokenizer here starts a new token where white space
 begins after other text, so a text's ids are those of its pieces (leading white space
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
@@ -67,7 +66,9 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
 
     Strings of special tokens inside a text become those tokens, as the tokenizer
-    does by itself. The ids of about ``remembered`` distinct words are kept between calls.
+    does by itself. The ids of about ``remembered`` distinct words are kept between calls, which
+    may take some 200 MB. Each task makes its own encoder, so that idle workers hold none: later tasks bring
+    mostly other words, and loading the file takes a fifth of a second.
     """
 
     def __init__(self, path: str, end_id: int, remembered: int = REMEMBERED):
@@ -159,12 +160,6 @@ class WordEncoder:
         return ids, np.concatenate([[0], after[ends - 1]]).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str, end_id: int) -> WordEncoder:
-    """This worker process's encoder, which later tasks find with its words."""
-    return WordEncoder(path, end_id)
-
-
 def in_blocks(texts: list[str | None], chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, list[str]]]:
     """Runs of texts of about ``chars`` characters, each with its first index; null becomes empty."""
     first, block, size = 0, [], 0

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from parkwatch.llm.bitmaps import BITS, bitmap_of, holds, may_hold
 from parkwatch.llm.set_bits import TYPE, as_array, may_share, parity
 from parkwatch.llm.shingles import shingle_sets
-from parkwatch.llm.tables import saved, slices
+from parkwatch.llm.tables import handing_back, saved, slices
 from parkwatch.llm.verifying import merged, verified
 
 PERCENT = 80
@@ -91,7 +91,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
         bits[often >> np.uint32(32 - BITS + range_bits)] = True
         return pd.DataFrame({"range": [int(sent["range"].iloc[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    found = docs.mapInArrow(send, "range int, hashes binary").groupBy("range").applyInPandas(count, "range int, bits binary")
+    found = docs.mapInArrow(handing_back(send), "range int, hashes binary").groupBy("range").applyInPandas(count, "range int, bits binary")
     bitmap = np.zeros((1 << range_bits, 1 << (BITS - range_bits - 3)), dtype=np.uint8)
     for row in found.collect():
         bitmap[row["range"]] = np.frombuffer(row["bits"], np.uint8)
@@ -117,7 +117,7 @@ def _signatures(docs: DataFrame, frequent, width: int) -> DataFrame:
                                               pa.array(groups, pa.int64()), as_array([parity(s) for s in sets])],
                                              names=["doc_id", "text_key", "n_shingles", "set_key", "group_key", "bits"])
 
-    return docs.mapInArrow(sign, f"doc_id long, text_key long, n_shingles long, set_key binary, group_key long, bits {TYPE}")
+    return docs.mapInArrow(handing_back(sign), f"doc_id long, text_key long, n_shingles long, set_key binary, group_key long, bits {TYPE}")
 
 
 def _prefixes(docs: DataFrame, frequent, width: int) -> DataFrame:
@@ -140,7 +140,7 @@ def _prefixes(docs: DataFrame, frequent, width: int) -> DataFrame:
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), lengths)),
                  pa.array(np.repeat(np.array(sizes, np.int32), lengths))], names=["shingle", "g", "n"])
 
-    return docs.mapInArrow(spread, "shingle long, g long, n int")
+    return docs.mapInArrow(handing_back(spread), "shingle long, g long, n int")
 
 
 def _alike(a: Column, b: Column) -> Column:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.llm.encoding import in_blocks, word_encoder
-from parkwatch.llm.tables import running_totals, saved, spread_bucket
+from parkwatch.llm.encoding import WordEncoder, in_blocks
+from parkwatch.llm.tables import handing_back, running_totals, saved, slices, spread_bucket
 
 STEPS = 128
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -29,8 +29,8 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
     """Pieces of at most ``window`` ids of every text of ``docs`` (doc_id, text), each text closed by ``end_id``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path, end_id)
-        for batch in batches:
+        encoder = WordEncoder(tokenizer_path, end_id)
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             names = batch["doc_id"]
             for first, texts in in_blocks(batch["text"].to_pylist()):
                 ids, bounds = encoder.encode(texts)
@@ -45,7 +45,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
                     [names.take(pa.array(owner + first)), pa.array(start), pa.array(length), pa.array(sums, pa.int64()),
                      pa.array(sizes[owner])], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(handing_back(cut), PIECES)
 
 
 def filling_combinations(steps: int) -> list[tuple[int, ...]]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import numpy as np
@@ -104,6 +106,22 @@ def running_totals(df: DataFrame, group: str, bucket: str, order: list[str], val
             .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried"))
 
 
+def handing_back(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, after which a task returns the memory that it no longer uses to the system.
+
+    Spark keeps Python workers for later tasks, also of other jobs. Arrow and the C library keep what was
+    freed, which would stay with the executor beside all that comes later.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+        if trim:
+            trim(0)
+
+    return run
+
+
 def slices(batch: pa.RecordBatch, *texts: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of few rows and, where a row allows it, of about BYTES_AT_ONCE in the columns ``texts``."""
     sizes = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in texts)

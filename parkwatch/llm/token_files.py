@@ -26,7 +26,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from parkwatch.llm.encoding import in_blocks, word_encoder
+from parkwatch.llm.encoding import WordEncoder, in_blocks
+from parkwatch.llm.tables import handing_back, slices
 
 INDEX = "index.json"
 NO_ID = -(1 << 63)
@@ -36,7 +37,7 @@ ENCODED = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def _width(path: str, end_id: int) -> str:
-    return "<u2" if max(word_encoder(path, end_id).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    return "<u2" if max(WordEncoder(path, end_id).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> list[dict]:
@@ -51,7 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     system.create_dir(root, recursive=True)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path, end_id)
+        encoder = WordEncoder(tokenizer_path, end_id)
         system, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex[:12]}"
@@ -59,7 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with (system.open_output_stream(f"{root}/{name}.ids") as ids_out,
               system.open_output_stream(f"{root}/{name}.offsets") as offsets_out,
               system.open_output_stream(f"{root}/{name}.docs") as docs_out):
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole, "text")):
                 docs_out.write(batch["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                 for _, texts in in_blocks(batch["text"].to_pylist()):
                     ids, bounds = encoder.encode(texts)
@@ -75,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ordered = (docs.selectExpr("cast(doc_id as long) doc_id", "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     index, first = [], 0
-    for row in sorted(ordered.mapInArrow(encode, PARTS).collect()):
+    for row in sorted(ordered.mapInArrow(handing_back(encode), PARTS).collect()):
         if row.documents:
             index.append({"file": row.file, "dtype": dtype, "documents": row.documents,
                           "tokens": row.tokens, "first_token": first})

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parkwatch.llm.encoding import in_blocks
 from parkwatch.llm.shingles import shingle_sets
-from parkwatch.llm.tables import slices
+from parkwatch.llm.tables import handing_back, slices
 
 WORD = re.compile(r"\w+")
 CHAIN = 64
@@ -283,4 +283,4 @@ def score_texts(tagger: Tagger, rows: DataFrame, row: str) -> DataFrame:
                 scores = tagger.tag([text or "" for text in part["text"].to_pylist()], known)[0]
                 yield pa.record_batch([part[row], pa.array(scores, pa.float64())], [row, "score"])
 
-    return rows.select(row, "text").mapInArrow(judge, f"{row} long, score double")
+    return rows.select(row, "text").mapInArrow(handing_back(judge), f"{row} long, score double")

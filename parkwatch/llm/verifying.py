@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.llm.shingles import shingle_sets
-from parkwatch.llm.tables import slices
+from parkwatch.llm.tables import handing_back, slices
 from parkwatch.operators.graph import connected_components
 
 
@@ -31,7 +31,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                                                  names=["src", "dst"])
 
     side = {s: texts.select(F.col("text_key").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
-    return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "src long, dst long")
+    return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(handing_back(compare), "src long, dst long")
 
 
 def merged(placed: DataFrame, links: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from corpus_pipeline import drop_exact_copies, drop_near_duplicates, drop_toxic, mix, pack, run
+from parkwatch.llm.encoding import WordEncoder
 from parkwatch.llm.mixing import mixed_documents
 from parkwatch.llm.tables import numbered, without
 
@@ -74,6 +78,16 @@ def test_all_stages_pass_on_columns_of_any_name(spark, tmp_path):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
 
 
+def test_workers_keep_no_encoder_after_packing(spark):
+    def encoders(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([sum(isinstance(x, WordEncoder) for x in gc.get_objects())], pa.int64())], ["n"])
+
+    docs = documents(spark, [(i, f"some words {i}", "a") for i in range(30)])
+    assert pack(spark, docs, "").count() == 30
+    assert spark.range(64).repartition(16).mapInArrow(encoders, "n long").agg({"n": "sum"}).first()[0] == 0
+
+
 def test_stages_pass_empty_tables_on(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [(1, "x", "a")]).where("doc_id > 1")
