@@ -6,6 +6,9 @@ are given; they never delete anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +16,7 @@ from pyspark.sql import types as T
 from parkwatch.functions.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA, encode_messages
 from parkwatch.operators import ingest, reports
 from parkwatch.sources import tables
-from parkwatch.sources.csv_feeds import DRONE_REQUIRED, TICKET_REQUIRED, require_headers
+from parkwatch.sources.csv_feeds import DRONE_REQUIRED, TICKET_REQUIRED, header_lines, require_headers
 from parkwatch.sources.topics import DRONE_TOPIC, TICKET_TOPIC, Transport, publish
 
 def line_headers() -> F.Column:
@@ -24,6 +27,21 @@ def line_headers() -> F.Column:
     )
 
 
+@contextmanager
+def bound_lines(lines: DataFrame, feed: str, required: list[str], bind: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The lines of a feed bound by ``bind`` and persisted, once every file's header holds the ``required`` names."""
+    headers = header_lines(lines).persist()
+    try:
+        require_headers(lines, feed, required)
+        bound = bind(lines).persist()
+        try:
+            yield bound
+        finally:
+            bound.unpersist()
+    finally:
+        headers.unpersist()
+
+
 def ingest_drone_csv(lines: DataFrame, transport: Transport, quarantine_path: str,
                      topic: str = DRONE_TOPIC) -> None:
     """Publish accepted drone CSV lines as six-member JSON messages.
@@ -31,27 +49,19 @@ def ingest_drone_csv(lines: DataFrame, transport: Transport, quarantine_path: st
     Fails before publishing anything when a file header lacks a required
     column. Short lines go to the quarantine table with their raw text.
     """
-    require_headers(lines, "drone", DRONE_REQUIRED)
-    bound = ingest.bind_drone_lines(lines).persist()
-    try:
+    with bound_lines(lines, "drone", DRONE_REQUIRED, ingest.bind_drone_lines) as bound:
         tables.write_table(ingest.rejected_lines(bound, "drone"), quarantine_path)
         payloads = ingest.drone_payloads(ingest.drone_messages(bound))
         publish(payloads.withColumn("headers", line_headers()), transport, topic)
-    finally:
-        bound.unpersist()
 
 
 def backfill_ticket_csv(lines: DataFrame, transport: Transport, quarantine_path: str,
                         topic: str = TICKET_TOPIC) -> None:
     """Publish accepted ticket CSV lines as three-member JSON messages."""
-    require_headers(lines, "ticket", TICKET_REQUIRED)
-    bound = ingest.bind_ticket_lines(lines).persist()
-    try:
+    with bound_lines(lines, "ticket", TICKET_REQUIRED, ingest.bind_ticket_lines) as bound:
         tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
         payloads = ingest.ticket_payloads(ingest.ticket_messages(bound))
         publish(payloads.withColumn("headers", line_headers()), transport, topic)
-    finally:
-        bound.unpersist()
 
 
 def published_lines(records: DataFrame) -> DataFrame:
@@ -141,9 +151,7 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
     nothing twice. The merged rows are checkpointed before the folders they
     came from are overwritten.
     """
-    require_headers(lines, "ticket", TICKET_REQUIRED)
-    bound = ingest.bind_ticket_lines(lines).persist()
-    try:
+    with bound_lines(lines, "ticket", TICKET_REQUIRED, ingest.bind_ticket_lines) as bound:
         tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
         folder = F.pmod(F.crc32(F.coalesce("file", F.lit("")).cast("binary")), F.lit(TICKET_FOLDERS)).cast("int")
         incoming = ingest.ticket_messages(bound).select(*TICKET_KEY, "location", "time", "violationCode", folder.alias("folder"))
@@ -158,8 +166,6 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
             incoming = incoming.unionByName(kept).checkpoint()
         (incoming.hint("rebalance", "folder").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("folder").parquet(table_path))
-    finally:
-        bound.unpersist()
 
 
 def read_ticket_messages(spark: SparkSession, table_path: str) -> DataFrame:

@@ -62,6 +62,15 @@ class MissingColumnsError(ValueError):
     """A feed file's header lacks a required column; nothing was ingested."""
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of every file.
+
+    Persist it while files are both checked and bound: both then read their
+    headers from one scan.
+    """
+    return lines.where(F.col("line_no") == 1)
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """``file, columns``: each file's header names in file order.
 
@@ -70,7 +79,7 @@ def header_columns(lines: DataFrame) -> DataFrame:
     """
     names = split_csv_line(strip_line_end("line"))
     trimmed = F.when(F.element_at(names, -1) == F.lit(""), F.slice(names, 1, F.size(names) - 1)).otherwise(names)
-    return lines.where(F.col("line_no") == 1).select("file", trimmed.alias("columns"))
+    return header_lines(lines).select("file", trimmed.alias("columns"))
 
 
 def validate_headers(lines: DataFrame, feed: str, required: list[str]) -> DataFrame:
@@ -104,7 +113,7 @@ def bind_columns(lines: DataFrame, names: list[str], cutoff: str) -> DataFrame:
     an empty field is the empty string. ``short`` marks a line whose fields
     from the ``cutoff`` column on are all empty or absent.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
+    headers = header_lines(lines).select(
         "file", split_csv_line(strip_line_end("line")).alias("_header"))
     positions = headers.select(
         "file",

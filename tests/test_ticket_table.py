@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from parkwatch.plans.jobs import TICKET_FOLDERS, read_ticket_messages, upsert_ticket_messages
 from parkwatch.session import work_dir
 
@@ -25,3 +27,17 @@ def test_many_files_share_a_bounded_number_of_folders(spark):
     assert sorted((r.file, r.line_no, r.location, r.time, r.violationCode) for r in got) == sorted(
         (name, 2, "1 Main St", "01/02/2020", "21" if name in names[:5] else "07") for name in names)
     assert len([name for name in os.listdir(f"{root}/tickets") if "=" in name]) <= TICKET_FOLDERS
+
+
+def test_headers_are_read_once_for_the_check_and_the_binding(spark):
+    root = work_dir(spark, "ticket-headers-test")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        read.add(line == HEADER)
+        return line
+
+    lines = feed(spark, ["a.csv", "b.csv"], "07").withColumn("line", F.udf(counted)("line"))
+    upsert_ticket_messages(spark, lines, f"{root}/tickets", f"{root}/rejected")
+    assert read_ticket_messages(spark, f"{root}/tickets").count() == 2
+    assert read.value == 2
