@@ -148,8 +148,8 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
     folders, however many files there are. Only the folders of files present in
     ``lines`` are rewritten: their stored rows whose key is not re-sent are
     kept and re-sent keys are replaced, so re-sending or re-running a file adds
-    nothing twice. The merged rows are checkpointed before the folders they
-    came from are overwritten.
+    nothing twice. The kept rows are checkpointed before the folders they came
+    from are overwritten; the sent ones do not come from there.
     """
     with bound_lines(lines, "ticket", TICKET_REQUIRED, ingest.bind_ticket_lines) as bound:
         tables.write_table(ingest.rejected_lines(bound, "ticket"), quarantine_path)
@@ -163,7 +163,7 @@ def upsert_ticket_messages(spark: SparkSession, lines: DataFrame, table_path: st
             same_key = [F.col(name).eqNullSafe(F.col(f"sent_{name}")) for name in TICKET_KEY]
             kept = (stored.join(F.broadcast(incoming.select("folder").distinct()), "folder", "left_semi")
                     .join(sent, same_key, "left_anti"))
-            incoming = incoming.unionByName(kept).checkpoint()
+            incoming = incoming.unionByName(kept.checkpoint())
         (incoming.hint("rebalance", "folder").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("folder").parquet(table_path))
 

@@ -41,3 +41,23 @@ def test_headers_are_read_once_for_the_check_and_the_binding(spark):
     upsert_ticket_messages(spark, lines, f"{root}/tickets", f"{root}/rejected")
     assert read_ticket_messages(spark, f"{root}/tickets").count() == 2
     assert read.value == 2
+
+
+def test_only_kept_rows_are_checkpointed(spark, monkeypatch):
+    root = work_dir(spark, "ticket-kept-test")
+    upsert_ticket_messages(spark, feed(spark, ["a.csv"], "07"), f"{root}/tickets", f"{root}/rejected/1")
+    frame, checkpointed = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        checkpointed.append(sorted(r.line_no for r in df.collect()))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    # Tickets made up for this test.
+    sent = spark.createDataFrame([("a.csv", 1, HEADER), ("a.csv", 5, "9,Elm St,01/03/2020,21")], "file string, line_no long, line string")
+    for _ in range(2):
+        upsert_ticket_messages(spark, sent, f"{root}/tickets", f"{root}/rejected/2")
+        got = read_ticket_messages(spark, f"{root}/tickets").collect()
+        assert sorted((r.line_no, r.violationCode) for r in got) == [(2, "07"), (5, "21")]
+    assert checkpointed == [[2], [2]]
