Telemetry: parse each payload once for all its columns

Symptom: archiving with telemetry in archive_schema_upgrade took more CPU time than all its other stages together.
Evidence: the stage that writes the second delivery took 37 CPU seconds, against 6 for the first one without telemetry, with as many records; its plan parsed the JSON text anew for every use of a telemetry member.
Fix: the decoded message and the telemetry members are columns of their own, from which all others are taken.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1107 -> 811 s, shuffle 2.40 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.73 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 5206 -> 2858 s, shuffle 13.18 -> 13.18 GB, spill 4.04 -> 4.04 GB, read 24.20 -> 22.65 GB, longest task 241 -> 43 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1180 -> 841 s, shuffle 2.40 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.73 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -66,25 +66,36 @@ def decode_payload(text: Column | str) -> Column:
     return _only_value(text, MESSAGE_SCHEMA)
 
 
-def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None, telemetry: bool = False) -> DataFrame:
     """Records with a payload column to flat six-field messages.
 
     ``keep`` names record columns to carry next to the message fields, such as
-    topic, partition and offset.
+    topic, partition and offset. ``telemetry`` adds the columns of ``TELEMETRY_SCHEMA``.
     """
     keep = keep or []
-    decoded = records.select(*keep, decode_payload(payload_text(value_col)).alias("_message"))
-    return decoded.select(*keep, *[F.col("_message")[name].alias(name) for name in MESSAGE_FIELDS])
+    fields = [F.col("_message")[name].alias(name) for name in MESSAGE_FIELDS]
+    if not telemetry:
+        return records.select(*keep, decode_payload(payload_text(value_col)).alias("_message")).select(*keep, *fields)
+    # What is parsed gets a column of its own: an expression used in several places would parse the text for each.
+    decoded = (records.select(*keep, payload_text(value_col).alias("_text")).withColumn("_message", decode_payload("_text"))
+               .withColumn("_members", telemetry_members("_text", F.col("_message"))))
+    return decoded.select(*keep, *fields, *decode_telemetry("_text", F.col("_members")))
 
 
-def decode_telemetry(text: Column | str) -> list[Column]:
+def telemetry_members(text: Column | str, message: Column) -> Column:
+    """The telemetry members of a JSON payload as a struct, null if its ``message`` is."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(F.when(message.isNotNull(), text), "source string, battery variant, altitude_m variant")
+
+
+def decode_telemetry(text: Column | str, members: Column | None = None) -> list[Column]:
     """The columns of ``TELEMETRY_SCHEMA`` of a JSON payload, read by exact key.
 
     ``source`` follows the text rules of :func:`decode_payload`. ``battery`` takes any JSON number, ``altitude_m`` one without
     fraction or exponent. Other values, numbers outside a column's range, missing members and payloads that are no object give null.
+    ``members`` is a column that already holds the :func:`telemetry_members` of the payload.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    found = F.from_json(F.when(decode_payload(text).isNotNull(), text), "source string, battery variant, altitude_m variant")
+    found = telemetry_members(text, decode_payload(text)) if members is None else members
     battery, altitude = found["battery"], found["altitude_m"]
     level = F.when(F.schema_of_variant(battery).rlike("^(BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"), F.try_variant_get(battery, "$", "double"))
     return [found["source"].alias("source"), F.when(F.abs(level) < float("inf"), level).alias("battery"),

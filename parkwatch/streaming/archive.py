@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parkwatch.functions.messages import decode_messages, decode_telemetry, payload_text
+from parkwatch.functions.messages import decode_messages
 from parkwatch.sources.table_sets import TableSet
 from parkwatch.sources.tables import ARCHIVE_TABLE
 from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, RECORDS_TABLE, TICKET_TOPIC, Transport, stream_topics
@@ -29,8 +29,7 @@ def archived(records: DataFrame) -> DataFrame:
 
 def archived_with_telemetry(records: DataFrame) -> DataFrame:
     """The archive's rows with the source, battery and altitude that newer drones send."""
-    rows = decode_messages(records.withColumn("_text", payload_text("value")), "_text", keep=["batch", "topic", "partition", "offset", "_text"])
-    return rows.select("*", *decode_telemetry("_text")).drop("_text")
+    return decode_messages(records, keep=["batch", "topic", "partition", "offset"], telemetry=True)
 
 
 def start_archive(spark: SparkSession, transport: Transport, topics: list[str], paths: StreamPaths, name: str,

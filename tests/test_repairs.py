@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from parkwatch.functions.messages import MESSAGE_FIELDS, decode_telemetry
+from parkwatch.functions.messages import MESSAGE_FIELDS, decode_messages, decode_telemetry
 from parkwatch.functions.repairs import complete_members
 from parkwatch.plans.jobs import write_violation_reports
 from parkwatch.plans.repair import QUARANTINE, read_rebuilt, rebuild_archive
@@ -12,8 +12,9 @@ from parkwatch.session import work_dir
 from parkwatch.sources.table_sets import TableSet
 from parkwatch.sources.tables import read_archive, read_telemetry
 from parkwatch.sources.topics import TICKET_TOPIC, Transport, publish
-from parkwatch.streaming.archive import start_unified_archive
+from parkwatch.streaming.archive import archived_with_telemetry, start_unified_archive
 from parkwatch.streaming.sinks import StreamPaths, run_to_end
+from tests.test_plans import plan_of
 
 
 def test_an_object_cut_anywhere_keeps_the_members_before_a_comma():
@@ -93,6 +94,18 @@ def test_telemetry_takes_numbers_in_range(spark):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == {i: want for i, (_, want) in enumerate(cases)}
 
 
+def test_archived_telemetry_is_parsed_once_and_equals_its_columns(spark):
+    # Payloads made up for this test, some of them damaged.
+    payloads = ['{"violationCode":"21","source":"fw","battery":1,"altitude_m":3}', '{"battery":0.5,"altitude_m":1.5}', "{}", '{"battery":1} x', "[1]", '{"battery":1', "", None]
+    records = spark.createDataFrame([(1, "t", 0, i, p) for i, p in enumerate(payloads)],
+                                    "batch long, topic string, partition int, offset long, value string")
+    found = archived_with_telemetry(records)
+    want = decode_messages(records, keep=["batch", "topic", "partition", "offset", "value"]).select("*", *decode_telemetry("value")).drop("value")
+    assert found.columns == want.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert plan_of(archived_with_telemetry(records.repartition(2))).count("from_json(StructField(source") == 1
+
+
 def test_an_archive_goes_on_with_telemetry(spark):
     root = work_dir(spark, "upgraded")
     topic, paths = Transport.files(f"{root}/topic"), StreamPaths(f"{root}/archive", f"{root}/checkpoint")
