Streams: read each trigger's records once, and join only spans that overlap

Symptom: from its second delivery on, the archive in archive_schema_upgrade read the new records twice and shuffled them a second time.
Evidence: the event log shows a second scan of the topic files for the range of offsets, and 33 MB of records shuffled for an anti-join with the spans taken before that removed nothing.
Fix: the spans of the new records, which are written anyway, are compared with those taken before; records are joined one by one only if the two overlap.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1107 -> 811 s, shuffle 2.40 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.73 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 5206 -> 2858 s, shuffle 13.18 -> 13.18 GB, spill 4.04 -> 4.04 GB, read 24.20 -> 22.65 GB, longest task 241 -> 43 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1180 -> 841 s, shuffle 2.40 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.73 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -42,6 +42,13 @@ def joined_spans(*spans: DataFrame) -> DataFrame:
     return _joined(together)
 
 
+def overlap(spans: DataFrame, others: DataFrame) -> bool:
+    """Whether two tables of spans share an offset. Spans of one table share none with each other."""
+    order = Window.partitionBy(*PARTITION).orderBy("first_offset", "last_offset")
+    together = spans.unionByName(others).withColumn("_reached", F.lag("last_offset").over(order))
+    return not together.where(F.col("_reached") >= F.col("first_offset")).isEmpty()
+
+
 def not_taken(records: DataFrame, spans: DataFrame) -> DataFrame:
     """The rows of ``records`` whose offset lies in no span."""
     low, high = F.floor(F.col("first_offset") / BLOCK), F.floor(F.col("last_offset") / BLOCK)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parkwatch.sources.table_sets import Tables, TableSet
 from parkwatch.sources.topics import MAX_RECORDS_PER_TRIGGER, distinct_records
-from parkwatch.streaming.offsets import LEDGER, SPANS, dealt, joined_spans, ledger_rows, not_taken, spans_of
+from parkwatch.streaming.offsets import LEDGER, SPANS, dealt, joined_spans, ledger_rows, not_taken, overlap, spans_of
 from parkwatch.streaming.sinks import StreamPaths, start_with_state_partitions, triggered
 
 TAKEN, BATCHES = "taken_spans", "ledger"
@@ -36,18 +36,21 @@ def take_records(tables: TableSet, records: DataFrame, outputs: dict[str, Callab
                  batch_records: int = MAX_RECORDS_PER_TRIGGER, preview: bool = False) -> None:
     """Write the outputs of those ``records`` that ``tables`` has not taken yet, and switch to them.
 
-    Outputs get the topic record columns and ``batch``.
+    Outputs get the columns of ``records`` and ``batch``. The source is read once; records are compared one by one with
+    what was taken only if their spans overlap it, as after a failure or where files repeat records.
     """
     old = tables.read(TAKEN, SPANS)
     last = tables.read(BATCHES, LEDGER).agg(F.max("batch")).first()[0] or 0
-    single = distinct_records(records)
-    new = (not_taken(single, old) if last else single).persist(StorageLevel.MEMORY_AND_DISK)
+    new = single = distinct_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    arrived = spans_of(single).select(*SPAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if last and overlap(old, arrived):
+            new = not_taken(single, old).persist(StorageLevel.MEMORY_AND_DISK)
         fresh = dealt(new, batch_records, last)
         if fresh is None:
             return
         added = {BATCHES: tables.write(BATCHES, ledger_rows(fresh).coalesce(1))}
-        replaced = {TAKEN: tables.write(TAKEN, joined_spans(old, spans_of(fresh)).select(*SPAN_COLUMNS).coalesce(1))}
+        replaced = {TAKEN: tables.write(TAKEN, joined_spans(old, arrived).select(*SPAN_COLUMNS).coalesce(1))}
         for name, output in outputs.items():
             if isinstance(output, Rewritten):
                 replaced[name] = tables.write(name, output.update(fresh, tables.read(name, output.schema)))
@@ -57,7 +60,8 @@ def take_records(tables: TableSet, records: DataFrame, outputs: dict[str, Callab
             if preview:
                 rows.show(truncate=False)
     finally:
-        new.unpersist()
+        for kept in (new, arrived, single):
+            kept.unpersist()
 
     def switched(now: Tables) -> Tables:
         return now | {name: [*now.get(name, []), folder] for name, folder in added.items()} | {name: [folder] for name, folder in replaced.items()}

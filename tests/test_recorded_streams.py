@@ -142,3 +142,20 @@ def test_spans_hold_exactly_the_offsets_taken(spark):
     asked = spark.createDataFrame([("t", 0, o) for o in range(9100)] + [("u", 1, 3), ("u", 2, 3)], schema)
     left = {tuple(r) for r in not_taken(asked, spans).collect()}
     assert left == {tuple(r) for r in asked.collect()} - set(taken)
+
+
+def test_new_records_are_read_once_and_repeated_ones_left_out(spark, paths):
+    tables, read = TableSet(spark, paths.output), spark.sparkContext.accumulator(0)
+
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    for offsets, held in ((range(10), 10), (range(10, 20), 20), (range(15, 25), 25), (range(5), 25)):
+        # Records made up for this test.
+        dump = spark.createDataFrame([("t", 0, o, "{}") for o in offsets], "topic string, partition int, offset long, value string")
+        take_records(tables, dump.withColumn("offset", F.udf(counted, "long")("offset")), {ARCHIVE_TABLE: archive.archived})
+        rows = tables.read(ARCHIVE_TABLE, "offset long").collect()
+        assert sorted(r.offset for r in rows) == list(range(held))
+        assert [tuple(r) for r in tables.read(TAKEN, SPANS).collect()] == [("t", 0, 0, held - 1)]
+    assert read.value == 35
