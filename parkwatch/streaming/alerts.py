@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parkwatch.functions.html import alert_body
 from parkwatch.functions.locations import location_key
-from parkwatch.functions.messages import decode_messages, decode_payload, encode_message, is_alert, payload_text
+from parkwatch.functions.messages import as_messages, decode_messages, decode_payload, encode_message, is_alert, payload_text
 from parkwatch.sources.topics import (ALERT_TOPIC, DRONE_TOPIC, RECORDS_TABLE, Transport, as_records, kafka_sink_options,
                                       stream_topics)
 from parkwatch.streaming.recorded import start_recorded
@@ -38,7 +38,7 @@ def alert_records(records: DataFrame) -> DataFrame:
     are numbered within each ``batch`` and partition, so that a repeated batch gives the same records.
     """
     drones = records.where(F.col("topic") == DRONE_TOPIC)
-    alerts = decode_messages(drones, keep=["batch", "partition", "offset", "timestamp"]).where(is_alert())
+    alerts = as_messages(drones, ["batch", "partition", "offset", "timestamp"]).where(is_alert())
     order = Window.partitionBy("batch", "partition").orderBy("offset")
     numbered = alerts.withColumn("_offset", F.col("batch") * OFFSETS_PER_BATCH + F.row_number().over(order) - 1)
     values = numbered.select("partition", "_offset", "timestamp", encode_message().alias("value"))

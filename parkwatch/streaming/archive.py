@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parkwatch.functions.messages import decode_messages
+from parkwatch.functions.messages import as_messages, decode_messages
 from parkwatch.sources.table_sets import TableSet
 from parkwatch.sources.tables import ARCHIVE_TABLE
 from parkwatch.sources.topics import ALERT_TOPIC, DRONE_TOPIC, RECORDS_TABLE, TICKET_TOPIC, Transport, stream_topics
@@ -24,7 +24,7 @@ MESSAGE_TOPICS = [TICKET_TOPIC, DRONE_TOPIC]
 
 def archived(records: DataFrame) -> DataFrame:
     """The archive's rows for ``records``."""
-    return decode_messages(records, keep=["batch", "topic", "partition", "offset"])
+    return as_messages(records, ["batch", "topic", "partition", "offset"])
 
 
 def archived_with_telemetry(records: DataFrame) -> DataFrame:
@@ -64,10 +64,11 @@ def start_fan_out(spark: SparkSession, transport: Transport, paths: StreamPaths,
     """Feed the unified archive and the alert topic from one read of both message topics.
 
     Both lie in one table set and change together, so that every alert is in the archive too. ``Transport.files``
-    over the output folder reads the alert topic.
+    over the output folder reads the alert topic. Messages are decoded as they arrive, once for both.
     """
     outputs = {ARCHIVE_TABLE: archived, RECORDS_TABLE: alert_records}
-    return start_recorded(stream_topics(spark, transport, MESSAGE_TOPICS), outputs, paths, "fan-out", trigger, preview)
+    messages = decode_messages(stream_topics(spark, transport, MESSAGE_TOPICS), keep=["topic", "partition", "offset", "timestamp"])
+    return start_recorded(messages, outputs, paths, "fan-out", trigger, preview)
 
 
 def batch_ledger(spark: SparkSession, archive: str) -> DataFrame:

@@ -159,3 +159,17 @@ def test_new_records_are_read_once_and_repeated_ones_left_out(spark, paths):
         assert sorted(r.offset for r in rows) == list(range(held))
         assert [tuple(r) for r in tables.read(TAKEN, SPANS).collect()] == [("t", 0, 0, held - 1)]
     assert read.value == 35
+
+
+def test_fan_out_parses_each_payload_once(spark, sf0001, paths, monkeypatch):
+    plans = []
+
+    def noted(records, outputs, *_):
+        plans.extend([records, *[output(records.withColumn("batch", F.lit(1))) for output in outputs.values()]])
+
+    monkeypatch.setattr(archive, "start_recorded", noted)
+    monkeypatch.setattr(archive, "stream_topics", lambda *_: records(spark, sf0001, TOPIC_RECORDS))
+    archive.start_fan_out(spark, Transport.files("unused"), paths)
+    arrived, *outputs = plans
+    parsed = [df._jdf.queryExecution().analyzed().toString().count("AS _message") for df in (arrived, *outputs)]
+    assert parsed == [1, 1, 1]
